@@ -100,7 +100,7 @@ def truncate_load(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     if table_exists(spark, name) and spark.table(name).schema.simpleString() == df.schema.simpleString():
-        df.write.insertInto(name, overwrite=True)
+        df.write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
         return spark.table(name)
     return create_table_as(df, name)
 

@@ -23,8 +23,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Write only the partitions present in the data on overwrite.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
