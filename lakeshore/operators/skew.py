@@ -1,0 +1,44 @@
+"""Equi-joins that stay balanced when a few keys hold a large share of rows.
+
+Hot keys are found with one aggregate over the join key of the larger
+side.  Their number is bounded by ``rows / threshold`` (at most a few
+hundred with the default threshold), so the hot-key list is small enough
+to broadcast.  Rows of hot keys on the larger side are spread over
+``salts`` sub-keys; the matching rows of the other side are copied to each
+sub-key.  Cold keys join exactly as a plain join would.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_HOT_KEYS = 1_000
+
+
+def hot_keys(keyed: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """Keys holding more than ``share`` of the rows (at most 1/share keys)."""
+    total = keyed.count()
+    threshold = max(1, int(total * share))
+    hot = keyed.groupBy(key).count().filter(F.col("count") > threshold).select(key)
+    return hot.limit(min(MAX_HOT_KEYS, int(1 / share) + 1))
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: Column,
+                salts: int = 16, share: float = 0.01) -> DataFrame:
+    """Inner join on ``big_key == small_key``; null keys never match.
+
+    The output equals ``big.join(small, big_key == small_key)``: every pair
+    of matching rows appears once.
+    """
+    b = big.withColumn("_jk", big_key).filter(F.col("_jk").isNotNull())
+    s = small.withColumn("_jk", small_key).filter(F.col("_jk").isNotNull())
+    hot = F.broadcast(hot_keys(b.select("_jk"), "_jk", share).withColumn("_hot", F.lit(True)))
+    b = b.join(hot, "_jk", "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns], F.spark_partition_id()),
+                                    F.lit(salts))).otherwise(F.lit(0)))
+    s = s.join(hot, "_jk", "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    return b.drop("_hot").join(s.drop("_hot"), ["_jk", "_salt"], "inner").drop("_jk", "_salt")
