@@ -68,3 +68,26 @@ def run_player_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def run_player_lines_rejected(spark: SparkSession, root: str) -> DataFrame:
     return player_rejects(parse_player_lines(read_table(configure(spark), root, "player_lines")))
+
+
+PLAYER_TOTALS_SQL = """
+WITH v0 AS (SELECT CASE WHEN coalesce(json_valid(line), false) THEN line END AS j0 FROM player_lines),
+v AS (SELECT CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j FROM v0),
+p AS (
+  SELECT json_extract_string(j, '$.PlayerName') AS "PlayerName", json_extract_string(j, '$.Age') AS "Age",
+         json_extract_string(j, '$.Team') AS team,
+         CAST(json_extract(j, '$.Previous3IPLBattingAvg') AS DOUBLE[]) AS "Previous3IPLBattingAvg",
+         unnest(CAST(json_extract(j, '$.Performance') AS JSON[])) AS m
+  FROM v WHERE j IS NOT NULL),
+q AS (
+  SELECT *, json_extract_string(m, '$.RunsScored') AS r, json_extract_string(m, '$.Wickets') AS w FROM p)
+SELECT "PlayerName", "Age", team, "Previous3IPLBattingAvg",
+       CAST(sum(TRY_CAST(r AS BIGINT)) AS BIGINT) AS "total_RunsScored",
+       CAST(sum(TRY_CAST(w AS BIGINT)) AS BIGINT) AS "total_Wickets"
+FROM q
+WHERE NOT coalesce(r IN ('NotBatted', 'NotBowled'), false) AND NOT coalesce(w IN ('NotBatted', 'NotBowled'), false)
+GROUP BY ALL"""
+
+PLAYER_REJECTED_SQL = """
+WITH v AS (SELECT line, CASE WHEN coalesce(json_valid(line), false) THEN line END AS j FROM player_lines)
+SELECT line FROM v WHERE NOT coalesce(json_type(j) = 'OBJECT', false)"""
