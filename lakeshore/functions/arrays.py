@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from lakeshore.functions.strings import ColumnLike, _col
 
 
+def _field_values(arr: ColumnLike, field: str) -> Column:
+    """The array of one field of an array of structs.
+
+    Written as a field access on the array (not a lambda), so the Parquet
+    scan reads only that field of the nested elements.
+    """
+    return (F.col(f"{arr}.{field}") if isinstance(arr, str) else arr.getField(field))
+
+
 def array_field_sum(arr: ColumnLike, field: str, cast: str | None = None) -> Column:
     """Sum of ``field`` over the array's elements, ignoring null values.
 
@@ -15,7 +24,7 @@ def array_field_sum(arr: ColumnLike, field: str, cast: str | None = None) -> Col
     ``cast`` every value is converted first and the running sum keeps that
     type (exact decimal sums need this).
     """
-    values = F.filter(F.transform(_col(arr), lambda e: e[field]), lambda v: v.isNotNull())
+    values = F.filter(_field_values(arr, field), lambda v: v.isNotNull())
     if cast:
         values = F.transform(values, lambda v: v.cast(cast))
         zero = F.lit(None).cast(cast)
@@ -26,7 +35,7 @@ def array_field_sum(arr: ColumnLike, field: str, cast: str | None = None) -> Col
 
 def array_field_join(arr: ColumnLike, field: str, sep: str = ",") -> Column:
     """Non-null values of ``field`` joined with ``sep`` in list order; null when none."""
-    values = F.filter(F.transform(_col(arr), lambda e: e[field]), lambda v: v.isNotNull())
+    values = F.filter(_field_values(arr, field), lambda v: v.isNotNull())
     return F.when(F.size(values) > 0, F.array_join(values, sep))
 
 

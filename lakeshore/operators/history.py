@@ -28,7 +28,11 @@ def generation_history(events: DataFrame) -> DataFrame:
     Redelivered events (same ``event_id``) count once.  ``gone`` is true
     when the generation has a delete or archive event.
     """
-    by_object = events.repartition(*OBJECT).dropDuplicates([*OBJECT, "event_id"])
+    # Copies of an event are equal rows, so removing equal rows removes
+    # redeliveries; grouping on whole rows needs no aggregation buffer.
+    needed = events.select("event_id", "event_type", *GENERATION, "content_ref", "size", "storage_class",
+                           "time_created", "event_time")
+    by_object = needed.repartition(*OBJECT).distinct()
     is_final = F.col("event_type") == FINALIZE
     final_time = F.when(is_final, F.col("event_time"))
     gens = by_object.groupBy(*GENERATION).agg(

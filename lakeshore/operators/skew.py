@@ -29,16 +29,17 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: Co
     """Inner join on ``big_key == small_key``; null keys never match.
 
     The output equals ``big.join(small, big_key == small_key)``: every pair
-    of matching rows appears once.
+    of matching rows appears once.  The hot keys (at most ``1/share`` of
+    them) are fetched once and used as a literal set.
     """
     b = big.withColumn("_jk", big_key).filter(F.col("_jk").isNotNull())
     s = small.withColumn("_jk", small_key).filter(F.col("_jk").isNotNull())
-    hot = F.broadcast(hot_keys(b.select("_jk"), "_jk", share).withColumn("_hot", F.lit(True)))
-    b = b.join(hot, "_jk", "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns], F.spark_partition_id()),
-                                    F.lit(salts))).otherwise(F.lit(0)))
-    s = s.join(hot, "_jk", "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-    return b.drop("_hot").join(s.drop("_hot"), ["_jk", "_salt"], "inner").drop("_jk", "_salt")
+    hot = [r[0] for r in hot_keys(b.select("_jk"), "_jk", share).collect()]
+    if not hot:
+        return b.join(s, "_jk", "inner").drop("_jk")
+    is_hot = F.col("_jk").isin(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns], F.spark_partition_id())
+    b = b.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+    s = s.withColumn("_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
+                                        .otherwise(F.array(F.lit(0)))))
+    return b.join(s, ["_jk", "_salt"], "inner").drop("_jk", "_salt")
