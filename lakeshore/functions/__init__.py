@@ -12,12 +12,15 @@ from lakeshore.functions.payloads import (
     bytes_to_text,
     is_json,
     is_json_object,
+    json_extract,
     json_normalise,
+    json_path,
     json_render,
 )
 from lakeshore.functions.strings import (
     after_first,
     before_first,
+    if_null,
     split_count,
     split_part,
     str_concat,
@@ -35,19 +38,22 @@ from lakeshore.functions.times import (
     iso_micros,
     millis_to_timestamp,
     range_bucket,
+    run_clock,
     time_format,
     time_parse,
+    time_subtract,
     time_trunc,
     utc_date,
     whole_days_between,
+    year_of,
 )
 
 __all__ = [
     "after_first", "array_access", "array_field_join", "array_field_sum", "array_length",
     "array_parse", "base64_to_bytes", "before_first", "bytes_to_text", "epoch_seconds",
-    "is_json", "is_json_object", "iso_micros", "json_normalise", "json_render",
+    "if_null", "is_json", "is_json_object", "json_extract", "json_path", "iso_micros", "json_normalise", "json_render",
     "millis_to_timestamp", "range_bucket", "split_count", "split_part", "str_concat",
     "str_contains", "str_format", "str_lower", "str_regex_replace", "str_replace",
     "str_upper", "strip_leading", "strip_trailing", "time_format", "time_parse",
-    "time_trunc", "utc_date", "whole_days_between",
+    "run_clock", "time_subtract", "time_trunc", "utc_date", "whole_days_between", "year_of",
 ]

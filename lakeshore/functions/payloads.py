@@ -37,3 +37,13 @@ def json_normalise(c: ColumnLike) -> Column:
 def json_render(*cols: ColumnLike) -> Column:
     """Render the given columns as one JSON object."""
     return F.to_json(F.struct(*[_col(c) for c in cols]))
+
+
+def json_extract(c: ColumnLike, schema: str) -> Column:
+    """Parse JSON text into a typed record, reading only the declared fields."""
+    return F.from_json(_col(c), schema)
+
+
+def json_path(c: ColumnLike, path: str) -> Column:
+    """The value at a JSON path as text (nested values as compact JSON)."""
+    return F.get_json_object(_col(c), path)

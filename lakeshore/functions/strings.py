@@ -86,3 +86,8 @@ def str_contains(c: ColumnLike, text: str) -> Column:
 def str_format(template: str, *cols: ColumnLike) -> Column:
     """printf-style rendering of values into text."""
     return F.format_string(template, *[_col(c) for c in cols])
+
+
+def if_null(c: ColumnLike, default: object) -> Column:
+    """The value, or ``default`` when it is null."""
+    return F.coalesce(_col(c), F.lit(default))

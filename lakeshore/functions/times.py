@@ -72,3 +72,24 @@ def range_bucket(c: ColumnLike, start: int, stop: int, step: int) -> Column:
         .when(x < F.lit(start), F.lit(0).cast("long"))
         .otherwise(F.least(F.floor((x - F.lit(start)) / F.lit(step)).cast("long") + 1, F.lit(n).cast("long")))
     )
+
+
+def year_of(c: ColumnLike) -> Column:
+    """Calendar year (UTC) of a date or timestamp."""
+    return F.year(_col(c))
+
+
+def time_subtract(c: ColumnLike, amount: int, unit: str) -> Column:
+    """The timestamp ``amount`` hours, minutes or days earlier; days on a date give a date."""
+    units = {"hour": "HOURS", "hours": "HOURS", "minute": "MINUTES", "minutes": "MINUTES",
+             "day": "DAYS", "days": "DAYS"}
+    if unit not in units:
+        raise ValueError(f"unit must be one of {sorted(units)}")
+    return _col(c) - F.expr(f"INTERVAL {int(amount)} {units[unit]}")
+
+
+def run_clock(as_of=None, kind: str = "timestamp") -> Column:
+    """The run's date or time: ``as_of`` when given (repeatable runs), else the current one."""
+    if as_of is not None:
+        return F.lit(as_of).cast(kind)
+    return F.current_timestamp() if kind == "timestamp" else F.current_date()

@@ -57,6 +57,12 @@ def replace_sentinel(df: DataFrame, cols: Sequence[str], old: str, new: str) ->
 # -------------------------------------------------------------------- filters
 
 
+def filter_compare(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Keep rows matching a comparison (``=``, ``>``, ``>=``, ``AND`` ...);
+    a null comparison drops the row."""
+    return df.filter(F.expr(predicate) if isinstance(predicate, str) else predicate)
+
+
 def filter_between(df: DataFrame, c: ColumnLike, lo: object, hi: object) -> DataFrame:
     """Inclusive range; reversed bounds match nothing."""
     return df.filter(_col(c).between(F.lit(lo), F.lit(hi)))
@@ -108,24 +114,22 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Colu
 
 def join_case_insensitive(left: DataFrame, right: DataFrame, left_key: str,
                           right_key: str | None = None, salts: int = 1) -> DataFrame:
-    """Many-to-many join on upper-cased keys (full Unicode case mapping).
+    """Many-to-many join on upper-cased keys (full Unicode case mapping, so
+    'ß' matches 'SS'); no trimming, and nulls never match.
 
-    With ``salts > 1`` a hot key is spread over that many tasks: each left
-    row goes to one salt bucket, and each right row is copied to all of
-    them, so no single task receives the whole of a very common key.
+    With ``salts > 1`` keys holding a large share of ``left`` are spread
+    over that many tasks (see ``lakeshore.operators.skew``).
     """
     right_key = right_key or left_key
     lk = F.upper(F.col(left_key))
     rk = F.upper(F.col(right_key))
-    if salts <= 1:
-        l2 = left.withColumn("_jk", lk)
-        r2 = right.withColumn("_jk", rk)
-        return l2.join(r2, "_jk", "inner").drop("_jk")
-    l2 = left.withColumn("_jk", lk).withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)))
-    r2 = (right.withColumn("_jk", rk)
-          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-    return l2.join(r2, ["_jk", "_salt"], "inner").drop("_jk", "_salt")
+    if salts > 1:
+        from lakeshore.operators.skew import salted_join
+
+        return salted_join(left, right, lk, rk, salts=salts)
+    l2 = left.withColumn("_jk", lk)
+    r2 = right.withColumn("_jk", rk)
+    return l2.join(r2, "_jk", "inner").drop("_jk")
 
 
 def left_join_unnest(df: DataFrame, array: str, predicate, alias: str = "elem") -> DataFrame:

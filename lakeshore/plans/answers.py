@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators import layout
-from lakeshore.operators.skew import salted_join
+from lakeshore.operators.relational import join_case_insensitive
 from lakeshore.session import configure, read_table, run_database
 
 RECENT_ANSWERS_FUNCTION = """
@@ -41,7 +41,7 @@ def answers_by_question_owner(answers: DataFrame, questions: DataFrame) -> DataF
     common name is spread over many tasks by the salted join.
     """
     q = questions.select(F.col("owner_display_name").alias("_q_owner"), "view_count", "title")
-    pairs = salted_join(answers, q, F.upper("owner_display_name"), F.upper("_q_owner"))
+    pairs = join_case_insensitive(answers, q, "owner_display_name", "_q_owner", salts=16)
     return pairs.select("id", "owner_display_name", "score", "view_count", "title")
 
 
