@@ -75,13 +75,17 @@ def run_answers_partition_by_id_range(spark: SparkSession, root: str) -> DataFra
     return table.select("id", "parent_id", "score", "bucket")
 
 
+# Reference SQL (DuckDB dialect).  DuckDB upper-cases 'ß' to 'ẞ'; Spark uses the
+# full mapping to 'SS', so the SQL maps it explicitly.
+
 RECENT_ANSWERS_SQL = """
 SELECT id, owner_display_name, score FROM answers
 WHERE creation_date >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND owner_display_name IS NOT NULL"""
 
 BY_QUESTION_OWNER_SQL = """
 SELECT a.id, a.owner_display_name, a.score, q.view_count, q.title
-FROM answers a JOIN questions q ON upper(a.owner_display_name) = upper(q.owner_display_name)
+FROM answers a JOIN questions q
+  ON replace(upper(a.owner_display_name), 'ẞ', 'SS') = replace(upper(q.owner_display_name), 'ẞ', 'SS')
 WHERE a.creation_date >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND a.owner_display_name IS NOT NULL"""
 
 ID_RANGE_SQL = """
@@ -89,3 +93,26 @@ SELECT id, parent_id, score,
        CASE WHEN id IS NULL THEN NULL WHEN id < 0 THEN 0
             ELSE least(CAST(floor(id / 10000) AS BIGINT) + 1, 10000000000) END AS bucket
 FROM answers"""
+
+
+def answers_owner_summary(answers: DataFrame) -> DataFrame:
+    """Answers, total score and distinct questions per owner name, ignoring case.
+
+    Names are upper-cased with full Unicode mapping and not trimmed;
+    answers without an owner form the null group.  The distinct count is
+    planned as a grouping on (owner, question) first, so a very common name
+    is spread over its questions before it is reduced.
+    """
+    return (answers.groupBy(F.upper("owner_display_name").alias("owner_key"))
+            .agg(F.count(F.lit(1)).alias("answers"), F.sum("score").alias("total_score"),
+                 F.countDistinct("parent_id").alias("questions")))
+
+
+def run_answers_owner_summary(spark: SparkSession, root: str) -> DataFrame:
+    return answers_owner_summary(read_table(configure(spark), root, "answers"))
+
+
+OWNER_SUMMARY_SQL = """
+SELECT replace(upper(owner_display_name), 'ẞ', 'SS') AS owner_key, count(*) AS answers, sum(score) AS total_score,
+       count(DISTINCT parent_id) AS questions
+FROM answers GROUP BY 1"""

@@ -179,3 +179,23 @@ FROM (SELECT cost,
                          THEN list_filter(labels, lambda x: x.key = 'cluster') ELSE [NULL] END) AS l
       FROM billing_export)
 GROUP BY 1"""
+
+
+def billing_by_project_net(billing: DataFrame) -> DataFrame:
+    """Cost with credits per invoice month and project name (null project is its own group).
+
+    One project may hold a large share of all charges; the partial
+    aggregate before the shuffle reduces each task's rows for it to one.
+    """
+    return _by(billing, [F.col("invoice.month").alias("month"),
+                         F.col("project.name").alias("project_name")], net=True)
+
+
+def run_billing_by_project_net(spark, root: str) -> DataFrame:
+    return billing_by_project_net(_billing(spark, root))
+
+
+BILLING_BY_PROJECT_NET_SQL = f"""
+SELECT invoice.month AS month, project.name AS project_name, sum(cost) + sum({_CREDITS}) AS total,
+       CAST(sum(CAST(cost AS DECIMAL(27,9))) + sum({_CREDITS_X}) AS DECIMAL(38,9)) AS total_exact
+FROM billing_export GROUP BY 1, 2 ORDER BY 1"""

@@ -325,3 +325,28 @@ INGEST_HOUR_SQL = """
 SELECT "timestamp", project,
        CAST(CAST("timestamp" AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY + INTERVAL 2 HOUR AS ingest_hour
 FROM download_records"""
+
+
+def downloads_by_system_family(records: DataFrame) -> DataFrame:
+    """Downloads per case-folded system name and Python minor version.
+
+    'Windows', 'windows' and 'WINDOWS' fold together; '3.10.12' and '3.10'
+    give '3.10', '2.7.18' gives '2.7'.  A missing system name or Python
+    version is its own group (null).
+    """
+    minor = F.regexp_extract(F.col("details.python"), r"^(\d+\.\d+)", 1)
+    return (records.select(F.lower("details.system.name").alias("system_family"),
+                           F.when(minor != "", minor).alias("python_minor"))
+            .groupBy("system_family", "python_minor")
+            .agg(F.count(F.lit(1)).alias("downloads")))
+
+
+def run_downloads_by_system_family(spark: SparkSession, root: str) -> DataFrame:
+    return downloads_by_system_family(_records(spark, root))
+
+
+BY_SYSTEM_FAMILY_SQL = """
+SELECT lower(details.system.name) AS system_family,
+       nullif(regexp_extract(details.python, '^(\\d+\\.\\d+)', 1), '') AS python_minor,
+       count(*) AS downloads
+FROM download_records GROUP BY 1, 2"""

@@ -136,3 +136,17 @@ def test_customer_platform_rule(spark):
     with pytest.raises(FileNotArrived):
         customer_daily_load(df, dt.date(2024, 2, 16), f"{db}.staging", f"{db}.customers")
     assert out.filter(F.col("segment") != "New").count() == 0
+
+
+def test_owner_join_uses_full_case_mapping(spark):
+    from lakeshore.plans.answers import answers_by_question_owner, answers_owner_summary
+
+    answers = spark.createDataFrame([(1, 10, "Straße", 5), (2, 11, "STRASSE", 1), (3, 12, "Kim ", 2), (4, 12, None, 3)],
+                                    "id bigint, parent_id bigint, owner_display_name string, score bigint")
+    questions = spark.createDataFrame([("strasse", 7, "t1"), ("Kim", 8, "t2"), (None, 9, "t3")],
+                                      "owner_display_name string, view_count bigint, title string")
+    pairs = sorted((r["id"], r["title"]) for r in answers_by_question_owner(answers, questions).collect())
+    assert pairs == [(1, "t1"), (2, "t1")]
+    summary = {r["owner_key"]: (r["answers"], r["total_score"], r["questions"])
+               for r in answers_owner_summary(answers).collect()}
+    assert summary == {"STRASSE": (2, 6, 2), "KIM ": (1, 2, 1), None: (1, 3, 1)}
