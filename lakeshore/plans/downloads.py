@@ -131,6 +131,23 @@ def downloads_etl(records: DataFrame, avro_path: str, rejects_path: str, jdbc_ur
     return avro_scan(records.sparkSession, avro_path)
 
 
+def write_by_country(records: DataFrame, avro_path: str, rejects_path: str, prefix: str = "3.10") -> DataFrame:
+    """Per-country counts written as Avro records ``agg_downloads``; qualifying
+    rows with a null key go to ``rejects_path``.  Returns the rows written."""
+    counts, rejects = downloads_by_country(records, prefix)
+    avro_sink(counts, avro_path, BY_COUNTRY_AVRO)
+    rejects.write.mode("errorifexists").parquet(rejects_path)
+    return avro_scan(records.sparkSession, avro_path)
+
+
+def append_by_os(records: DataFrame, jdbc_url: str, jdbc_table: str, os_name: str = "Windows") -> DataFrame:
+    """Per-system counts appended to a remote table created if absent.
+    Returns the rows appended."""
+    counts = downloads_by_os(records, os_name)
+    jdbc_sink(counts, jdbc_url, jdbc_table, BY_OS_COLUMN_TYPES)
+    return counts
+
+
 # ------------------------------------------------------------- table layouts
 
 
@@ -172,8 +189,8 @@ def run_downloads_first_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_downloads_by_country(spark: SparkSession, root: str) -> DataFrame:
-    counts, _ = downloads_by_country(_records(spark, root))
-    return counts
+    out = run_folder(spark, "downloads_by_country")
+    return write_by_country(_records(spark, root), f"{out}/avro", f"{out}/rejects")
 
 
 def run_downloads_by_os(spark: SparkSession, root: str) -> DataFrame:
