@@ -58,3 +58,32 @@ def test_invalid_messages_once_each(spark):
                               ("b", base, "2,2024-01-01 00:00:00.1\n"), ("c", base, "3,2024-01-01 00:00:00.1")])
     bad = events.invalid_messages(spark.read.parquet(folder), "2 hours")
     assert sorted(r["message_id"] for r in bad.collect()) == ["a", "b"]
+
+
+def test_replayed_batch_replaces_its_own_rows(spark):
+    from lakeshore.streaming.sinks import write_batch
+
+    db = run_database(spark, "replay_test")
+    table = f"{db}.out"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    write_batch(first, 0, table)
+    write_batch(spark.createDataFrame([(3, "c")], "id int, v string"), 1, table)
+    write_batch(first, 0, table)
+    write_batch(spark.createDataFrame([], "id int, v string"), 2, table)
+    assert sorted(tuple(r) for r in read_output(spark, table).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_policy_changes_restart_adds_nothing(spark, sf001):
+    from lakeshore.streaming import audit
+
+    db = run_database(spark, "policy_restart")
+    ck = run_folder(spark, "policy_restart_ck")
+    for _ in range(2):
+        stream = jobs.table_file_stream(spark, sf001, "audit_messages")
+        jobs.policy_change_job(stream, f"{db}.changes", f"{db}.rejects", ck).awaitTermination()
+    streamed = read_output(spark, f"{db}.changes").select(*audit.CHANGE_COLUMNS)
+    batch = audit.policy_changes(audit.decode_audit_messages(
+        spark.read.parquet(os.path.join(sf001, "audit_messages.parquet"))))
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+    decoded = audit.decode_audit_messages(spark.read.parquet(os.path.join(sf001, "audit_messages.parquet")))
+    assert read_output(spark, f"{db}.rejects").count() == audit.rejected_messages(decoded).count()
