@@ -47,23 +47,50 @@ def udaf_group_reduce(df: DataFrame, keys: Sequence[str],
                       state_schema: str) -> DataFrame:
     """Reduce all values of each key with user code, in two phases.
 
-    ``create`` turns some raw rows of one key into a partial state (key
-    columns plus state columns, as ``state_schema``); ``merge`` combines
-    partial states of one key into one, and must accept its own output.
-    Like Spark's own partial aggregation, the first phase runs on each
-    Arrow batch before the shuffle, so only small partial states reach the
-    task that merges a key, however many rows the key holds.
+    ``create`` receives raw rows of one or more keys and returns partial
+    states (key columns plus state columns, as ``state_schema``) for each
+    key it saw; ``merge`` receives partial states of one or more keys and
+    combines them per key, and must accept its own output.
+
+    Like Spark's own partial aggregation, ``create`` runs on each Arrow
+    batch before the shuffle, so only small partial states reach the task
+    that merges a key, however many rows the key holds.  After the shuffle
+    the states are sorted by key and streamed to ``merge`` batch by batch;
+    only the states of the one key that spans two batches are carried over.
     """
     key_list = list(keys)
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if len(pdf):
-                parts = [create(g) for _, g in pdf.groupby(key_list, dropna=False, sort=False)]
-                yield pd.concat(parts, ignore_index=True)
+                yield create(pdf)
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            last = _same_key(pdf, key_list, len(pdf) - 1)
+            done, carry = pdf[~last], pdf[last]
+            if len(done):
+                yield merge(done)
+        if carry is not None and len(carry):
+            yield merge(carry)
 
     partial = df.mapInPandas(combine, state_schema)
-    return partial.groupBy(*key_list).applyInPandas(merge, state_schema)
+    ordered = partial.repartition(*key_list).sortWithinPartitions(*key_list)
+    return ordered.mapInPandas(finish, state_schema)
+
+
+def _same_key(pdf: pd.DataFrame, keys: list[str], row: int) -> pd.Series:
+    """Rows whose key equals row ``row``'s key, nulls comparing equal."""
+    mask = pd.Series(True, index=pdf.index)
+    for k in keys:
+        value = pdf[k].iloc[row]
+        mask &= pdf[k].isna() if pd.isna(value) else (pdf[k] == value)
+    return mask
 
 
 def sql_over_frame(spark: SparkSession, sql: str, args: dict | None = None, **frames: DataFrame) -> DataFrame:

@@ -83,17 +83,21 @@ def user_row_map(census: DataFrame) -> DataFrame:
 TOP_SCHEMA = "symbol string, quantity bigint, file_name string, line_no bigint"
 
 
-def _top3(pdf: pd.DataFrame) -> pd.DataFrame:
+def top3_per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The three rows of largest absolute quantity of every symbol present
+    (ties by file, then line).  Serves both phases: raw trades and partial
+    results have the same columns."""
     ordered = pdf.assign(_abs=pdf["quantity"].abs()).sort_values(
-        ["_abs", "file_name", "line_no"], ascending=[False, True, True])
-    return ordered.head(3)[["symbol", "quantity", "file_name", "line_no"]]
+        ["symbol", "_abs", "file_name", "line_no"], ascending=[True, False, True, True])
+    return ordered.groupby("symbol", dropna=False, sort=False).head(3)[
+        ["symbol", "quantity", "file_name", "line_no"]]
 
 
 def user_group_reduce(lines: DataFrame) -> DataFrame:
     """The three trades of largest absolute quantity per symbol (ties by file, line)."""
     trades = classify_trade_lines(lines).filter(F.col("reason").isNull()).select(
         "symbol", F.col("signed_qty").alias("quantity"), "file_name", "line_no")
-    return udaf_group_reduce(trades, ["symbol"], _top3, _top3, TOP_SCHEMA)
+    return udaf_group_reduce(trades, ["symbol"], top3_per_symbol, top3_per_symbol, TOP_SCHEMA)
 
 
 def run_user_flat_map(spark: SparkSession, root: str) -> DataFrame:

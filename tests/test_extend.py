@@ -25,11 +25,28 @@ def test_group_reduce_matches_whole_group_reduction(spark, sf001):
 
     trades = (classify_trade_lines(read_table(spark, sf001, "trade_lines")).filter("reason is null")
               .select("symbol", F.col("signed_qty").alias("quantity"), "file_name", "line_no").toPandas())
-    expected = pd.concat([extensions._top3(g) for _, g in trades.groupby("symbol")], ignore_index=True)
+    expected = pd.concat([extensions.top3_per_symbol(g) for _, g in trades.groupby("symbol")], ignore_index=True)
     key = ["symbol", "file_name", "line_no"]
     assert got.sort_values(key).reset_index(drop=True)[key].equals(expected.sort_values(key).reset_index(drop=True)[key])
 
 
+def test_group_reduce_carries_keys_across_batches(spark):
+    from lakeshore.operators.extend import udaf_group_reduce
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = [(k, q, "f", i) for i, (k, q) in enumerate(
+            [(None, 5)] * 4 + [("a", i) for i in range(40)] + [("b", -100), ("b", 3)] + [("c", 1)] * 20)]
+        df = spark.createDataFrame(rows, extensions.TOP_SCHEMA).repartition(3)
+        got = udaf_group_reduce(df, ["symbol"], extensions.top3_per_symbol, extensions.top3_per_symbol,
+                                extensions.TOP_SCHEMA).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert int(got["symbol"].isna().sum()) == 3
+    assert got.dropna(subset=["symbol"]).groupby("symbol").size().to_dict() == {"a": 3, "b": 2, "c": 3}
+    assert sorted(got[got["symbol"] == "a"]["quantity"]) == [37, 38, 39]
+
+
 def test_row_map_labels(spark):
     assert [extensions.sex_label(v) for v in ["male", " M", "F", "Female", "x", None]] == [
         "Male", "Male", "Female", "Female", None, None]
