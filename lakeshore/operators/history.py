@@ -1,14 +1,16 @@
 """Object generations from storage notifications: history, liveness, restore, purge.
 
-All steps are keyed by object (bucket, name).  The notifications are
-hash-partitioned on that key once; de-duplication, the per-generation
-aggregate and the per-object window all reuse that partitioning, so the
-whole history costs a single shuffle.
+Every step is an aggregate that combines rows map-side before its shuffle,
+or a join adaptive execution can split: redeliveries collapse in a
+distinct, events collapse per generation, and an object's highest
+generation is a grouped maximum joined back to its generations.  An object
+with a very large number of generations therefore never lands whole in
+one task, as it would in a per-object window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.operators.tables import append_rows, create_table_as
@@ -30,9 +32,8 @@ def generation_history(events: DataFrame) -> DataFrame:
     """
     # Copies of an event are equal rows, so removing equal rows removes
     # redeliveries; grouping on whole rows needs no aggregation buffer.
-    needed = events.select("event_id", "event_type", *GENERATION, "content_ref", "size", "storage_class",
-                           "time_created", "event_time")
-    by_object = needed.repartition(*OBJECT).distinct()
+    by_object = events.select("event_id", "event_type", *GENERATION, "content_ref", "size", "storage_class",
+                              "time_created", "event_time").distinct()
     is_final = F.col("event_type") == FINALIZE
     final_time = F.when(is_final, F.col("event_time"))
     gens = by_object.groupBy(*GENERATION).agg(
@@ -46,8 +47,10 @@ def generation_history(events: DataFrame) -> DataFrame:
 
 def with_liveness(history: DataFrame) -> DataFrame:
     """Add ``is_live``: the object's highest generation, unless it is gone."""
-    top = F.max("generation").over(Window.partitionBy(*OBJECT))
-    return history.withColumn("is_live", (F.col("generation") == top) & ~F.col("gone"))
+    top = history.groupBy(*OBJECT).agg(F.max("generation").alias("_top"))
+    return (history.join(top, OBJECT, "inner")
+            .withColumn("is_live", (F.col("generation") == F.col("_top")) & ~F.col("gone"))
+            .drop("_top"))
 
 
 def version_list(history: DataFrame) -> DataFrame:

@@ -30,8 +30,10 @@ class KeyViolation(Exception):
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys occurring more than once: key, ``copies`` and distinct ``versions``.
 
-    One shuffle on the key; rows equal in every column count as one version
-    (nulls compare equal).
+    Rows equal in every column count as one version (nulls compare equal).
+    Equal rows are combined map-side before the first shuffle and only
+    distinct rows move in the second, so a key with very many copies never
+    sends its raw rows to one task.
     """
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (per_row.groupBy(*key)
