@@ -136,16 +136,16 @@ def test_file_listing_includes_hidden_files(spark, sf001):
 
 
 def test_stats_snapshot_rerun_adds_nothing(spark, sf001):
+    probe = run_database(spark, "stats_probe")
     for name in ["questions", "answers"]:
-        spark.sql("CREATE DATABASE IF NOT EXISTS stats_probe")
-        read_table(spark, sf001, name).write.mode("overwrite").saveAsTable(f"stats_probe.{name}")
+        read_table(spark, sf001, name).write.mode("overwrite").saveAsTable(f"{probe}.{name}")
     db = run_database(spark, "stats_test")
     as_of = dt.date(2024, 4, 1)
-    first = stats_snapshot_selected(spark, "stats_probe,missing", as_of, f"{db}.stats", run_folder(spark, "s1"))
-    again = stats_snapshot_selected(spark, "stats_probe", as_of, f"{db}.stats", run_folder(spark, "s2"))
+    first = stats_snapshot_selected(spark, f"{probe},missing", as_of, f"{db}.stats", run_folder(spark, "s1"))
+    again = stats_snapshot_selected(spark, probe, as_of, f"{db}.stats", run_folder(spark, "s2"))
     assert first.count() == again.count() == spark.table(f"{db}.stats").count() == 2
     counts = {r["table_name"]: r["record_count"] for r in again.collect()}
     assert counts == {"questions": read_table(spark, sf001, "questions").count(),
                       "answers": read_table(spark, sf001, "answers").count()}
-    none = stats_snapshot_selected(spark, " stats_probe", as_of, f"{db}.stats", run_folder(spark, "s3"))
+    none = stats_snapshot_selected(spark, f" {probe}", as_of, f"{db}.stats", run_folder(spark, "s3"))
     assert none.count() == 0
