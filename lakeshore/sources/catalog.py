@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.sources.listing import file_listing
+from lakeshore.sources.listing import file_listings
 
 STATS_DDL = ("dataset_name STRING, table_name STRING, stats_collect_date DATE, record_count BIGINT, "
              "last_modified_time TIMESTAMP, size_in_gb DOUBLE")
@@ -47,9 +47,8 @@ def table_stats(spark: SparkSession, dataset: str, as_of: dt.date) -> DataFrame:
         spark.table(f"`{dataset}`.`{t}`").agg(F.count(F.lit(1)).alias("record_count")).select(
             F.lit(dataset).alias("dataset_name"), F.lit(t).alias("table_name"), "record_count")
         for t in tables])
-    files = reduce(DataFrame.unionByName, [
-        file_listing(spark, _location(spark, f"`{dataset}`.`{t}`")).withColumn("table_name", F.lit(t))
-        for t in tables])
+    files = file_listings(spark, {t: _location(spark, f"`{dataset}`.`{t}`") for t in tables}).withColumnRenamed(
+        "label", "table_name")
     data_files = files.filter(~F.regexp_extract("path", r"([^/]*)$", 1).rlike(r"^[_.]"))
     sizes = data_files.groupBy("table_name").agg(
         F.max("modification_time").alias("last_modified_time"),

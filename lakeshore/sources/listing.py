@@ -10,7 +10,7 @@ included, unlike Spark's file sources, which skip names starting with
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -50,23 +50,44 @@ def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from pyarrow import fs
 
     for batch in batches:
-        for folder in batch["folder"]:
+        for label, folder in zip(batch["label"], batch["folder"]):
             filesystem, path = _filesystem(folder)
-            yield _rows(filesystem.get_file_info(fs.FileSelector(path, recursive=True)))
+            found = _rows(filesystem.get_file_info(fs.FileSelector(path, recursive=True)))
+            if len(found):
+                yield found.assign(label=label)
 
 
-def file_listing(spark: SparkSession, root: str) -> DataFrame:
-    """One row per regular file under ``root`` at any depth: path, size, modification time."""
+def _prefix(root: str, path: str) -> str:
+    return root[: len(root) - len(path)] if root.endswith(path) else ""
+
+
+def file_listings(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
+    """Files under several roots at once: label, path, size, modification time.
+
+    Each root's direct children are listed on the driver (one call per
+    root); every sub-folder is then walked by a task, all in one Spark job.
+    """
     from pyarrow import fs
 
-    filesystem, path = _filesystem(root)
-    top = filesystem.get_file_info(fs.FileSelector(path, recursive=False))
-    local = spark.createDataFrame(_rows(top), FILE_SCHEMA)
-    folders = [i.path for i in top if i.type == fs.FileType.Directory]
+    top_rows, folders = [], []
+    for label, root in roots.items():
+        filesystem, path = _filesystem(root)
+        top = filesystem.get_file_info(fs.FileSelector(path, recursive=False))
+        top_rows.append(_rows(top).assign(label=label))
+        prefix = _prefix(root, path)
+        folders += [(label, prefix + i.path) for i in top if i.type == fs.FileType.Directory]
+    schema = "label string, " + FILE_SCHEMA
+    cols = ["label", "path", "size", "modification_time"]
+    listed = spark.createDataFrame(pd.concat(top_rows, ignore_index=True)[cols] if top_rows else
+                                   pd.DataFrame(columns=cols), schema)
     if not folders:
-        return local
-    prefix = root[: len(root) - len(path)] if root.endswith(path) else ""
-    folder_df = spark.createDataFrame([(prefix + f,) for f in folders], "folder string")
-    walked = folder_df.repartition(min(len(folders), spark.sparkContext.defaultParallelism * 4)) \
-        .mapInPandas(_walk, FILE_SCHEMA)
-    return local.unionByName(walked).select(F.col("path"), F.col("size"), F.col("modification_time"))
+        return listed
+    folder_df = spark.createDataFrame(folders, "label string, folder string")
+    walked = folder_df.repartition(min(len(folders), spark.sparkContext.defaultParallelism * 2)).mapInPandas(
+        lambda it: (b[cols] for b in _walk(it)), schema)
+    return listed.unionByName(walked)
+
+
+def file_listing(spark: SparkSession, root: str) -> DataFrame:
+    """One row per regular file under ``root`` at any depth: path, size, modification time."""
+    return file_listings(spark, {"": root}).drop("label")
