@@ -69,6 +69,7 @@ def test_exact_array_sum_keeps_decimal_scale(spark):
 
 
 def test_payload_decoding_rejects_bad_base64_and_utf8(spark):
+    # Made-up payloads for the test, two of them deliberately corrupt.
     good = base64.b64encode("é{}".encode()).decode()
     bad_utf8 = base64.b64encode(b"\xff\xfe").decode()
     df = spark.createDataFrame([(good,), ("%%%",), (bad_utf8,), (None,)], "d string")

@@ -17,6 +17,7 @@ def _events(spark, rows):
 
 
 def test_liveness_restore_and_redeliveries(spark):
+    # Made-up storage notifications for the test.
     rows = [
         ("e1", "OBJECT_FINALIZE", "b", "x", 1, "STANDARD", 10, "c1", T0, T0),
         ("e1", "OBJECT_FINALIZE", "b", "x", 1, "STANDARD", 10, "c1", T0, T0),

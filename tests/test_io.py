@@ -32,6 +32,7 @@ def test_text_scan_skips_each_files_header(spark):
 
 
 def test_jsonl_scan_splits_records_and_rejects(spark):
+    # Made-up JSON lines for the test; one is deliberately cut short.
     folder = run_folder(spark, "jsonl_test")
     os.makedirs(folder, exist_ok=True)
     with open(f"{folder}/a.json", "w") as fh:
@@ -42,6 +43,7 @@ def test_jsonl_scan_splits_records_and_rejects(spark):
 
 
 def test_typed_csv_fails_fast_on_a_bad_line(spark):
+    # A made-up CSV file for the test with one deliberately bad value.
     folder = run_folder(spark, "csv_test")
     os.makedirs(folder, exist_ok=True)
     with open(f"{folder}/a.csv", "w") as fh:

@@ -34,6 +34,7 @@ def test_billing_credits_are_added_once_per_row(spark):
 
 
 def test_trade_sign_rules_and_rejects(spark):
+    # Made-up trade lines for the test, some deliberately malformed.
     head = '"TRADE_DATE","SYMBOL","SECURITY_NAME","CLIENT_REF","BUY_SELL","QUANTITY","PRICE"'
 
     def line(sym, side, qty):
@@ -53,6 +54,7 @@ def test_trade_sign_rules_and_rejects(spark):
 
 
 def test_player_matches_marked_not_played_are_dropped_whole(spark):
+    # Made-up player records for the test; the last one is deliberately cut short.
     lines = [
         '{"PlayerName": "A", "Age": 31, "Team": "T", "Previous3IPLBattingAvg": [1.5], "Performance": ['
         '{"MatchNo": "1", "RunsScored": "30", "Wickets": "1"}, {"MatchNo": "2", "RunsScored": 50, "Wickets": "NotBowled"},'
@@ -69,6 +71,7 @@ def test_player_matches_marked_not_played_are_dropped_whole(spark):
 
 
 def test_audit_reasons(spark):
+    # Made-up audit entries and addresses for the test, some deliberately broken.
     ok = ('{"protoPayload": {"authenticationInfo": {"principalEmail": "o\'neil@x"}, '
           '"methodName": "google.cloud.svc.v2.JobService.InsertJob"}, "severity": "INFO", "timestamp": "t"}')
     short = ('{"protoPayload": {"authenticationInfo": {"principalEmail": "a"}, '
@@ -124,6 +127,7 @@ def test_census_key_violations_count_copies_and_versions(spark):
 
 
 def test_customer_platform_rule(spark):
+    # Made-up customers for the test.
     from lakeshore.plans.customers import FileNotArrived, customer_daily_load
 
     rows = [("customer_data/2024-02-15.csv", i, f"n{i}", f"e{i}", dt.date(2024, 2, 1), src)
@@ -139,6 +143,7 @@ def test_customer_platform_rule(spark):
 
 
 def test_owner_join_uses_full_case_mapping(spark):
+    # Made-up owner names for the test.
     from lakeshore.plans.answers import answers_by_question_owner, answers_owner_summary
 
     answers = spark.createDataFrame([(1, 10, "Straße", 5), (2, 11, "STRASSE", 1), (3, 12, "Kim ", 2), (4, 12, None, 3)],
