@@ -75,7 +75,7 @@ def run_answers_partition_by_id_range(spark: SparkSession, root: str) -> DataFra
     return table.select("id", "parent_id", "score", "bucket")
 
 
-# Reference SQL (DuckDB dialect).  DuckDB upper-cases 'ß' to 'ẞ'; Spark uses the
+# Equivalent SQL (DuckDB dialect).  DuckDB upper-cases 'ß' to 'ẞ'; Spark uses the
 # full mapping to 'SS', so the SQL maps it explicitly.
 
 RECENT_ANSWERS_SQL = """

@@ -133,7 +133,7 @@ def run_api_payload_landing(spark: SparkSession, root: str) -> DataFrame:
     return api_payload_landing(_lines(spark, root), "line", run_folder(spark, "api_payloads"))
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------------- equivalent SQL (DuckDB dialect)
 
 _CLASSIFIED_SQL = """
 WITH v AS (

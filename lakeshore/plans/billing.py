@@ -134,7 +134,7 @@ def run_billing_by_label(spark, root: str) -> DataFrame:
     return billing_by_label(_billing(spark, root), "cluster")
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------------- equivalent SQL (DuckDB dialect)
 # Each states the same result over the raw ``billing_export`` table.
 
 BILLING_LINES_SQL = """

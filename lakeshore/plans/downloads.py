@@ -277,7 +277,7 @@ def run_downloads_etl_from_avro(spark: SparkSession, avro_records: str, jdbc_url
                          jdbc_url, "downloads_by_os")
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------------- equivalent SQL (DuckDB dialect)
 # Each states the same result over the raw ``download_records`` table.
 
 MIN_MAX_TIME_SQL = """

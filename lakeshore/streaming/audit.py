@@ -51,7 +51,7 @@ def carries_payload(messages: DataFrame) -> DataFrame:
     return messages.filter(F.col("data").isNotNull() & (F.length("data") > 0))
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------------- equivalent SQL (DuckDB dialect)
 
 POLICY_CHANGES_SQL = """
 WITH d AS (SELECT try(decode(try(from_base64(data)))) AS t FROM audit_messages),
