@@ -95,8 +95,10 @@ def audit_log_load(lines: DataFrame, table: str, counts_path: str, rejects_path:
 
 
 def valid_json_bodies(bodies: DataFrame, column: str) -> DataFrame:
-    """Bodies that parse as any JSON value, unchanged (key order kept)."""
-    return bodies.filter(F.try_parse_json(F.col(column)).isNotNull()).select(F.col(column).alias("body"))
+    """Bodies that parse as any JSON value, as written (key order kept) but
+    without surrounding white space, so each lands as exactly one line."""
+    return bodies.filter(F.try_parse_json(F.col(column)).isNotNull()).select(
+        F.regexp_replace(F.col(column), r"^\s+|\s+$", "").alias("body"))
 
 
 def api_payload_landing(bodies: DataFrame, column: str, path: str) -> DataFrame:
@@ -167,4 +169,5 @@ AUDIT_REJECTED_SQL = _CLASSIFIED_SQL + """
 SELECT line, reason FROM c WHERE reason IS NOT NULL"""
 
 API_PAYLOAD_SQL = """
-SELECT line AS body FROM audit_log_lines WHERE coalesce(json_valid(line), false) AND trim(line) <> ''"""
+SELECT trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS body FROM audit_log_lines
+WHERE coalesce(json_valid(line), false) AND trim(line) <> ''"""

@@ -61,3 +61,12 @@ def test_salted_join_equals_plain_join(spark, sf001):
     plain = answers.join(questions, F.upper(answers.owner_display_name) == F.upper(questions.q))
     cols = ["id", "title"]
     assert sorted(salted.select(*cols).collect()) == sorted(plain.select(*cols).collect())
+
+
+def test_row_map_matches_plain_python(spark, sf001):
+    census = read_table(spark, sf001, "census_records").select("trid", "sex", "income_bracket").toPandas()
+    kept = census[census["sex"].map(extensions.has_sex_label)]
+    expected = sorted(zip(kept["trid"], kept["sex"].map(extensions.sex_label),
+                          kept["income_bracket"].map(extensions.over_50k)))
+    got = sorted(tuple(r) for r in extensions.run_user_row_map(spark, sf001).collect())
+    assert got == expected

@@ -87,3 +87,13 @@ def test_policy_changes_restart_adds_nothing(spark, sf001):
     assert sorted(streamed.collect()) == sorted(batch.collect())
     decoded = audit.decode_audit_messages(spark.read.parquet(os.path.join(sf001, "audit_messages.parquet")))
     assert read_output(spark, f"{db}.rejects").count() == audit.rejected_messages(decoded).count()
+
+
+def test_triggered_export_is_the_whole_table(spark, sf001):
+    ledger = jobs.run_stream_triggered_export(spark, sf001).collect()
+    questions = spark.read.parquet(os.path.join(sf001, "questions.parquet"))
+    assert len(ledger) >= 1
+    for row in ledger:
+        exported = spark.read.option("header", True).schema(questions.schema).csv(row["export_path"])
+        assert row["row_count"] == questions.count() == exported.count()
+        assert exported.select("id").exceptAll(questions.select("id")).count() == 0
