@@ -2,7 +2,8 @@
 
 Parquet tables enforce none of these, so the checks run as Spark jobs over a
 staged copy of the batch before anything reaches the target: a batch is
-either appended whole or not at all.
+either appended whole or not at all.  A target bucketed by its key is read
+without a shuffle when the batch's keys are checked against it.
 """
 
 from __future__ import annotations

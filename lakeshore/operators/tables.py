@@ -19,11 +19,14 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def create_table(spark: SparkSession, name: str, schema_ddl: str, mode: str = "if_absent",
-                 partitioned_by: Sequence[str] = (), properties: dict[str, str] | None = None) -> None:
+                 partitioned_by: Sequence[str] = (), properties: dict[str, str] | None = None,
+                 bucketed_by: tuple[Sequence[str], int] | None = None) -> None:
     """Create an empty typed Parquet table.
 
     ``mode`` is ``"create"`` (fail if it exists), ``"replace"`` (drop first)
-    or ``"if_absent"`` (keep an existing table).
+    or ``"if_absent"`` (keep an existing table).  ``bucketed_by`` =
+    (columns, n) hash-buckets the rows by those columns, so joins and
+    lookups on them read the table without shuffling it.
     """
     if mode not in ("create", "replace", "if_absent"):
         raise ValueError(f"unknown mode {mode!r}")
@@ -31,6 +34,9 @@ def create_table(spark: SparkSession, name: str, schema_ddl: str, mode: str = "i
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     guard = "IF NOT EXISTS " if mode == "if_absent" else ""
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+    if bucketed_by:
+        cols, n = bucketed_by
+        parts += f" CLUSTERED BY ({', '.join(cols)}) INTO {int(n)} BUCKETS"
     props = ""
     if properties:
         props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"

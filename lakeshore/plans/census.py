@@ -45,14 +45,16 @@ class CensusLoad:
     violations: DataFrame | None
 
 
-def census_clean_load(records: DataFrame, table: str) -> CensusLoad:
+def census_clean_load(records: DataFrame, table: str, buckets: int = 16) -> CensusLoad:
     """Clean the rows and insert them into the keyed ``table`` (created if absent).
 
     The insert is all-or-nothing: any repeated, existing or null key refuses
-    the batch, and the offending keys come back in ``violations``.
+    the batch, and the offending keys come back in ``violations``.  The
+    table is bucketed by ``trid``, so checking a batch against the keys
+    already stored shuffles only the batch, never the table.
     """
     spark = records.sparkSession
-    create_table(spark, table, TABLE_DDL, mode="if_absent")
+    create_table(spark, table, TABLE_DDL, mode="if_absent", bucketed_by=(["trid"], buckets))
     rows = census_clean(records)
     try:
         keyed_insert(rows, table, key=["trid"], not_null=["age"])

@@ -70,12 +70,3 @@ def run_database(spark: SparkSession, label: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder.
-
-    The result survives the loss of any executor, unlike a cached or
-    locally checkpointed frame.
-    """
-    return df.checkpoint(eager=True)

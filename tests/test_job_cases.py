@@ -155,3 +155,15 @@ def test_owner_join_uses_full_case_mapping(spark):
     summary = {r["owner_key"]: (r["answers"], r["total_score"], r["questions"])
                for r in answers_owner_summary(answers).collect()}
     assert summary == {"STRASSE": (2, 6, 2), "KIM ": (1, 2, 1), None: (1, 3, 1)}
+
+
+def test_census_load_into_bucketed_keyed_table(spark):
+    schema = ("trid bigint, age double, workclass string, education string, marital_status string, "
+              "occupation string, relationship string, sex string, native_country string, income_bracket string")
+    rows = [(i, 30.0 + i, "Private", "a", "m", "b", "c", "M", "d", "x") for i in range(20)]
+    db = run_database(spark, "census_test")
+    first = census.census_clean_load(spark.createDataFrame(rows, schema), f"{db}.census", buckets=4)
+    assert first.loaded and spark.table(f"{db}.census").count() == 20
+    again = census.census_clean_load(spark.createDataFrame(rows[:3], schema), f"{db}.census", buckets=4)
+    assert not again.loaded and {r["reason"] for r in again.violations.collect()} == {"existing_key"}
+    assert spark.table(f"{db}.census").count() == 20
