@@ -199,3 +199,28 @@ BILLING_BY_PROJECT_NET_SQL = f"""
 SELECT invoice.month AS month, project.name AS project_name, sum(cost) + sum({_CREDITS}) AS total,
        CAST(sum(CAST(cost AS DECIMAL(27,9))) + sum({_CREDITS_X}) AS DECIMAL(38,9)) AS total_exact
 FROM billing_export GROUP BY 1, 2 ORDER BY 1"""
+
+
+def billing_credits_by_type(billing: DataFrame) -> DataFrame:
+    """Credit amounts per invoice month and credit type.
+
+    Credits are unnested here because the credit is the unit being
+    reported; rows without credits contribute nothing, and credits with a
+    null amount count in ``credits`` but not in the sums.
+    """
+    credits = billing.select(F.col("invoice.month").alias("month"), F.explode("credits").alias("c"))
+    return credits.groupBy("month", F.col("c.type").alias("credit_type")).agg(
+        F.count(F.lit(1)).alias("credits"),
+        F.sum("c.amount").alias("amount"),
+        F.sum(exact("c.amount")).cast(TOTAL_EXACT).alias("amount_exact"))
+
+
+def run_billing_credits_by_type(spark, root: str) -> DataFrame:
+    return billing_credits_by_type(_billing(spark, root))
+
+
+BILLING_CREDITS_BY_TYPE_SQL = """
+SELECT month, c.type AS credit_type, count(*) AS credits, sum(c.amount) AS amount,
+       CAST(sum(CAST(c.amount AS DECIMAL(27,9))) AS DECIMAL(38,9)) AS amount_exact
+FROM (SELECT invoice.month AS month, unnest(credits) AS c FROM billing_export)
+GROUP BY 1, 2"""

@@ -144,3 +144,17 @@ o AS (SELECT bucket, name, max(generation) AS hi FROM h GROUP BY 1, 2)
 SELECT h.bucket, h.name, h.generation, h.is_live
 FROM h JOIN o ON h.bucket = o.bucket AND h.name = o.name
 WHERE NOT (h.time_created < TIMESTAMPTZ '2023-01-01 00:00:00+00' AND h.generation < o.hi)"""
+
+
+def storage_by_class(live: DataFrame) -> DataFrame:
+    """Live objects and their bytes per bucket and storage class (class text as given)."""
+    return live.groupBy("bucket", "storage_class").agg(
+        F.count(F.lit(1)).alias("objects"), F.sum("size").alias("bytes"))
+
+
+def run_object_storage_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return storage_by_class(h.live_objects(_history(spark, root)))
+
+
+STORAGE_BY_CLASS_SQL = _HISTORY_SQL + """
+SELECT bucket, storage_class, count(*) AS objects, sum(size) AS bytes FROM h WHERE is_live GROUP BY 1, 2"""
