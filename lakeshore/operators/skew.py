@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 1_000
 
 
-def hot_keys(keyed: DataFrame, key: str, share: float = 0.01) -> DataFrame:
-    """Keys holding more than ``share`` of the rows (at most 1/share keys)."""
+def hot_keys(keyed: DataFrame, key: str, share: float = 0.01, min_rows: int = 100_000) -> DataFrame:
+    """Keys holding more than ``share`` of the rows and more than ``min_rows``
+    rows (so at most 1/share keys)."""
     total = keyed.count()
-    threshold = max(1, int(total * share))
+    threshold = max(min_rows, int(total * share))
     hot = keyed.groupBy(key).count().filter(F.col("count") > threshold).select(key)
     return hot.limit(min(MAX_HOT_KEYS, int(1 / share) + 1))
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: Column,
-                salts: int = 16, share: float = 0.01) -> DataFrame:
+                salts: int = 16, share: float = 0.01, min_rows: int = 100_000) -> DataFrame:
     """Inner join on ``big_key == small_key``; null keys never match.
 
     The output equals ``big.join(small, big_key == small_key)``: every pair
@@ -34,7 +35,7 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: Co
     """
     b = big.withColumn("_jk", big_key).filter(F.col("_jk").isNotNull())
     s = small.withColumn("_jk", small_key).filter(F.col("_jk").isNotNull())
-    hot = [r[0] for r in hot_keys(b.select("_jk"), "_jk", share).collect()]
+    hot = [r[0] for r in hot_keys(b.select("_jk"), "_jk", share, min_rows).collect()]
     if not hot:
         return b.join(s, "_jk", "inner").drop("_jk")
     is_hot = F.col("_jk").isin(hot)

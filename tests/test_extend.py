@@ -57,7 +57,8 @@ def test_row_map_labels(spark):
 def test_salted_join_equals_plain_join(spark, sf001):
     answers = read_table(spark, sf001, "answers")
     questions = read_table(spark, sf001, "questions").select(F.col("owner_display_name").alias("q"), "title")
-    salted = salted_join(answers, questions, F.upper("owner_display_name"), F.upper("q"), salts=8, share=0.001)
+    salted = salted_join(answers, questions, F.upper("owner_display_name"), F.upper("q"), salts=8, share=0.001,
+                         min_rows=1)
     plain = answers.join(questions, F.upper(answers.owner_display_name) == F.upper(questions.q))
     cols = ["id", "title"]
     assert sorted(salted.select(*cols).collect()) == sorted(plain.select(*cols).collect())
