@@ -110,3 +110,36 @@ def run_user_row_map(spark: SparkSession, root: str) -> DataFrame:
 
 def run_user_group_reduce(spark: SparkSession, root: str) -> DataFrame:
     return user_group_reduce(read_table(configure(spark), root, "trade_lines"))
+
+
+# ------------------------------------------- equivalent SQL (DuckDB dialect)
+
+USER_FLAT_MAP_SQL = """
+SELECT file_name, line_no, CAST(g.i AS INTEGER) AS field_no, p[2 * g.i] AS value
+FROM (SELECT file_name, line_no, string_split(line, '"') AS p FROM trade_lines
+      WHERE line_no <> 1 AND line IS NOT NULL) t,
+     LATERAL (SELECT unnest(range(1, len(t.p) // 2 + 1)) AS i) g
+WHERE len(t.p) >= 12"""
+
+USER_ROW_MAP_SQL = """
+WITH c AS (
+  SELECT trid, lower(trim(sex)) AS s, rtrim(replace(lower(trim(income_bracket)), ' ', '_'), '.') AS v
+  FROM census_records)
+SELECT trid, CASE WHEN s IN ('m', 'male') THEN 'Male' ELSE 'Female' END AS sex,
+       CASE WHEN v IN ('>50k', 'over_50k', 'above_50k') THEN true
+            WHEN v IN ('<=50k', 'under_50k', 'below_50k') THEN false END AS over_50k
+FROM c WHERE s IN ('m', 'male', 'f', 'female')"""
+
+USER_GROUP_REDUCE_SQL = """
+WITH d AS (
+  SELECT file_name, line_no, string_split(line, '"') AS p FROM trade_lines WHERE line_no <> 1),
+f AS (
+  SELECT file_name, line_no, p[4] AS symbol, p[10] AS side, replace(p[12], ',', '') AS q, len(p) AS n FROM d),
+t AS (
+  SELECT symbol, CASE WHEN side = 'BUY' THEN CAST(q AS BIGINT) ELSE -CAST(q AS BIGINT) END AS quantity,
+         file_name, line_no
+  FROM f
+  WHERE n >= 12 AND (regexp_full_match(q, '[0-9]+') OR (side = 'BUY' AND regexp_full_match(q, '-[0-9]+'))))
+SELECT symbol, quantity, file_name, line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY abs(quantity) DESC, file_name, line_no) AS rn FROM t)
+WHERE rn <= 3"""
