@@ -23,6 +23,13 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Stream state (windows, de-duplication keys) in RocksDB: state larger
+    # than memory stays off the JVM heap, and checkpoints ship only the
+    # changes of each micro-batch.  A restarted query keeps the provider
+    # recorded in its checkpoint.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
