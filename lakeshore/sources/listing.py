@@ -65,14 +65,17 @@ def file_listings(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
     """Files under several roots at once: label, path, size, modification time.
 
     Each root's direct children are listed on the driver (one call per
-    root); every sub-folder is then walked by a task, all in one Spark job.
+    root; a root that is a single file lists as itself); every sub-folder
+    is then walked by a task, all in one Spark job.
     """
     from pyarrow import fs
 
     top_rows, folders = [], []
     for label, root in roots.items():
         filesystem, path = _filesystem(root)
-        top = filesystem.get_file_info(fs.FileSelector(path, recursive=False))
+        info = filesystem.get_file_info(path)
+        top = [info] if info.type == fs.FileType.File else filesystem.get_file_info(
+            fs.FileSelector(path, recursive=False))
         top_rows.append(_rows(top).assign(label=label))
         prefix = _prefix(root, path)
         folders += [(label, prefix + i.path) for i in top if i.type == fs.FileType.Directory]
