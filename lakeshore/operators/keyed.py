@@ -74,7 +74,7 @@ def keyed_insert(df: DataFrame, target: str, key: Sequence[str], not_null: Seque
     """
     spark = df.sparkSession
     staging = run_folder(spark, "keyed_insert_staging")
-    df.write.mode("overwrite").parquet(staging)
+    df.write.parquet(staging)
     staged = spark.read.parquet(staging)
     violations = constraint_violations(staged, target, key, not_null, max_lengths)
     if not violations.isEmpty():

@@ -128,7 +128,7 @@ def delete_where(spark: SparkSession, name: str, predicate: Column | str,
     table = spark.table(name)
     survivors = table.filter(~F.coalesce(pred, F.lit(False)))
     staging = run_folder(spark, "delete_staging")
-    survivors.write.mode("overwrite").parquet(staging)
+    survivors.write.parquet(staging)
     (spark.read.parquet(staging).select(*table.columns)
      .write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True))
 

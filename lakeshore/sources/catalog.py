@@ -72,7 +72,7 @@ def replace_snapshot(spark: SparkSession, stats: DataFrame, table: str, as_of: d
     computing never leaves the day empty.  Snapshots of other days stay.
     """
     ensure_stats_table(spark, table)
-    stats.select(*STATS_COLUMNS).write.mode("overwrite").parquet(staging)
+    stats.select(*STATS_COLUMNS).write.parquet(staging)
     staged = spark.read.parquet(staging)
     for ds in datasets:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION "

@@ -24,6 +24,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FILE_SCHEMA = "path string, size bigint, modification_time timestamp"
 
 
+def filesystem_of(root: str):
+    """The pyarrow file system holding ``root`` and the path within it."""
+    return _filesystem(root)
+
+
 def _filesystem(root: str):
     from pyarrow import fs
 

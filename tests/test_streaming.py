@@ -97,3 +97,18 @@ def test_triggered_export_is_the_whole_table(spark, sf001):
         exported = spark.read.option("header", True).schema(questions.schema).csv(row["export_path"])
         assert row["row_count"] == questions.count() == exported.count()
         assert exported.select("id").exceptAll(questions.select("id")).count() == 0
+
+
+def test_export_replay_keeps_earlier_files(spark, sf001):
+    db = run_database(spark, "export_replay")
+    spark.read.parquet(os.path.join(sf001, "questions.parquet")).write.saveAsTable(f"{db}.questions")
+    exports, ck = run_folder(spark, "exports"), run_folder(spark, "export_ck")
+    stream = jobs.table_file_stream(spark, sf001, "audit_messages")
+    jobs.triggered_export_job(stream, f"{db}.questions", exports, f"{db}.ledger", ck).awaitTermination()
+    first = sorted(os.listdir(exports))
+    # A fresh checkpoint replays the same batch: the completed export is reused, not rewritten.
+    jobs.triggered_export_job(jobs.table_file_stream(spark, sf001, "audit_messages"), f"{db}.questions", exports,
+                              f"{db}.ledger", run_folder(spark, "export_ck2")).awaitTermination()
+    assert sorted(os.listdir(exports)) == first
+    assert {r["export_path"] for r in read_output(spark, f"{db}.ledger").collect()} == {
+        os.path.join(exports, first[0])}
