@@ -4,6 +4,7 @@ owner join, and range partitioning of answers by id."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def answers_by_question_owner(answers: DataFrame, questions: DataFrame) -> DataF
 
 
 def _answers_view(spark: SparkSession, root: str) -> str:
-    view = "lakeshore_answers"
+    view = f"answers_{uuid.uuid4().hex[:12]}"
     read_table(spark, root, "answers").createOrReplaceTempView(view)
     return view
 

@@ -151,3 +151,14 @@ def test_stats_snapshot_rerun_adds_nothing(spark, sf001):
                       "answers": read_table(spark, sf001, "answers").count()}
     none = stats_snapshot_selected(spark, f" {probe}", as_of, f"{db}.stats", run_folder(spark, "s3"))
     assert none.count() == 0
+
+
+def test_command_line_runs_a_job(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from lakeshore.__main__ import JOBS, main
+
+    assert "billing_by_month_net" in JOBS
+    out = run_folder(spark, "cli_test")
+    assert main(["run", "billing_by_month", "--root", sf001, "--out", out]) == 0
+    assert pq.read_table(out).num_rows == spark.read.parquet(out).count() > 0
