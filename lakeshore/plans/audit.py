@@ -19,6 +19,12 @@ from lakeshore.sinks.files import json_lines_sink, text_sink
 
 ENTRY_COLUMNS = ["user", "job_type", "info_type", "timestamp"]
 
+# Method names containing this text come in the long dotted form
+# ``<marker>.<service>.<version>.<Service>.<Method>`` and are shortened.
+LONG_METHOD_MARKER = "google.cloud"
+# Characters stripped from the end of every lower-cased job type.
+TRAILING_STRIP = "job"
+
 
 def parse_object(text: Column) -> Column:
     """The text as a VARIANT when it is a JSON object, else null."""
@@ -36,10 +42,10 @@ def job_type_of(method: Column) -> Column:
     A name containing 'google.cloud' keeps its dot-separated parts 4 and 5;
     the result is lower-cased and loses every trailing 'j', 'o' and 'b'.
     """
-    short = F.when(method.contains("google.cloud"),
+    short = F.when(method.contains(LONG_METHOD_MARKER),
                    F.concat_ws(".", split_part(method, ".", 4), split_part(method, ".", 5))
                    ).otherwise(method)
-    return strip_trailing(F.lower(short), "job")
+    return strip_trailing(F.lower(short), TRAILING_STRIP)
 
 
 def classify_audit_lines(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -55,7 +61,7 @@ def classify_audit_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     )
     method = F.col("_method")
     missing = method.isNull() | F.col("user").isNull() | F.col("info_type").isNull() | F.col("timestamp").isNull()
-    short = method.contains("google.cloud") & (split_count(method, ".") < 6)
+    short = method.contains(LONG_METHOD_MARKER) & (split_count(method, ".") < 6)
     reason = (F.when(F.col("_bad_json"), F.lit("invalid_json"))
               .when(missing, F.lit("missing_field"))
               .when(short, F.lit("short_method")))
