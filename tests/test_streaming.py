@@ -112,3 +112,24 @@ def test_export_replay_keeps_earlier_files(spark, sf001):
     assert sorted(os.listdir(exports)) == first
     assert {r["export_path"] for r in read_output(spark, f"{db}.ledger").collect()} == {
         os.path.join(exports, first[0])}
+
+
+def test_rows_within_the_delay_are_counted_after_later_ones(spark):
+    base = dt.datetime(2024, 1, 1)
+    folder = run_folder(spark, "late_input")
+    # Made-up messages for the test: a late row inside the delay, then one far too late.
+    _messages(spark, folder, [("1", base, "1,2024-01-01 00:01:40.0")])
+    db = run_database(spark, "late_test")
+    table, ck = f"{db}.counts", run_folder(spark, "late_ck")
+
+    def run():
+        jobs.window_count_job(table_stream(spark, folder, SCHEMA), table, ck, delay="10 seconds").awaitTermination()
+
+    run()
+    _messages(spark, folder, [("2", base, "2,2024-01-01 00:01:35.0"), ("3", base, "3,2024-01-01 00:00:10.0")])
+    run()
+    _messages(spark, folder, [("4", base, "4,2024-01-01 00:05:00.0")])
+    run()
+    got = {r["window_start"]: r["event_count"] for r in read_output(spark, table).collect()}
+    assert got[base + dt.timedelta(seconds=95)] == 1 and got[base + dt.timedelta(seconds=100)] == 1
+    assert base + dt.timedelta(seconds=10) not in got
