@@ -83,7 +83,10 @@ def version_purge(history: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def store_history(history: DataFrame, table: str) -> DataFrame:
-    return create_table_as(history.select(*HISTORY_COLUMNS), table)
+    """Store a history table partitioned by bucket, so a purge rewrites only
+    the buckets it touches."""
+    return create_table_as(history.select(*HISTORY_COLUMNS).hint("rebalance", "bucket"), table,
+                           partitioned_by=["bucket"])
 
 
 def append_restored(restored: DataFrame, table: str, restored_at) -> None:
@@ -97,10 +100,20 @@ def append_restored(restored: DataFrame, table: str, restored_at) -> None:
 def rewrite_purged(table: str, requests: DataFrame) -> DataFrame:
     """Rewrite a stored history table without the requested generations.
 
-    Survivors are staged in the shared folder first, since a table cannot
-    be overwritten while it is being read.
+    Only the bucket partitions named by a request are rewritten.  Their
+    survivors are staged in the shared folder first (a table cannot be
+    overwritten while it is being read), then each affected partition is
+    replaced by name; every other partition is left as it is.
     """
     spark = requests.sparkSession
+    stored = spark.table(table)
+    affected = requests.select("bucket").distinct()
     staging = run_folder(spark, "history_purge")
-    version_purge(spark.table(table), requests).write.parquet(staging)
-    return create_table_as(spark.read.parquet(staging), table)
+    version_purge(stored.join(affected, "bucket", "left_semi"), requests).write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    cols = ", ".join(f"`{c}`" for c in stored.columns if c != "bucket")
+    # One entry per affected bucket partition: catalog-sized, not data.
+    for (bucket,) in affected.collect():
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (bucket = :b) "
+                  f"SELECT {cols} FROM {{src}} WHERE bucket = :b", args={"b": bucket}, src=staged)
+    return spark.table(table)

@@ -45,3 +45,26 @@ def test_lifecycle_age_boundaries(spark):
     live = h.live_objects(h.generation_history(_events(spark, rows)))
     plan = {r["name"]: (r["age_days"], r["target_class"]) for r in lifecycle_plan(live, as_of).collect()}
     assert plan == {"o1": (365, "NEARLINE"), "o2": (800, "NEARLINE"), "o4": (730, "COLDLINE")}
+
+
+def test_purge_rewrites_only_the_buckets_it_touches(spark):
+    from pyspark.sql import functions as F
+
+    from lakeshore.session import run_database
+
+    rows = [(f"e{b}{g}", "OBJECT_FINALIZE", b, "x", g, "STANDARD", g, f"c{g}", T0, T0)
+            for b in ["b1", "b2"] for g in (1, 2, 3)]
+    db = run_database(spark, "purge_test")
+    table = f"{db}.history"
+    h.store_history(h.generation_history(_events(spark, rows)), table)
+
+    def files(bucket):
+        return {r[0] for r in spark.table(table).filter(F.col("bucket") == bucket)
+                .select(F.input_file_name()).distinct().collect()}
+
+    before = files("b2")
+    requests = spark.createDataFrame([("b1", "x", 1), ("b1", "x", 2)], "bucket string, name string, generation bigint")
+    h.rewrite_purged(table, requests)
+    assert files("b2") == before
+    left = sorted((r["bucket"], r["generation"]) for r in spark.table(table).collect())
+    assert left == [("b1", 3), ("b2", 1), ("b2", 2), ("b2", 3)]
