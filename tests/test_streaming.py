@@ -133,3 +133,26 @@ def test_rows_within_the_delay_are_counted_after_later_ones(spark):
     got = {r["window_start"]: r["event_count"] for r in read_output(spark, table).collect()}
     assert got[base + dt.timedelta(seconds=95)] == 1 and got[base + dt.timedelta(seconds=100)] == 1
     assert base + dt.timedelta(seconds=10) not in got
+
+
+def test_file_load_resumes_with_the_next_file(spark, sf001):
+    nation = spark.read.parquet(os.path.join(sf001, "nation.parquet"))
+    landing, notices = run_folder(spark, "landing"), run_folder(spark, "notices")
+    db = run_database(spark, "file_load_test")
+    ck = run_folder(spark, "file_load_ck")
+    schema = "event_id string, event_type string, bucket string, name string"
+
+    def land(name, event_id):
+        nation.coalesce(1).write.option("header", True).csv(f"{landing}/{name}")
+        spark.createDataFrame([(event_id, "OBJECT_FINALIZE", "bkt", name)], schema).write.mode("append").parquet(notices)
+
+    def run():
+        jobs.file_load_job(table_stream(spark, notices, schema), {"bkt": landing}, db, f"{db}.targets",
+                           ck).awaitTermination()
+        return {r["target"]: r["row_count"] for r in jobs.loaded_targets(spark, f"{db}.targets").collect()}
+
+    land("in/nation.csv", "e1")
+    assert run() == {"in/nation": nation.count()}
+    assert run() == {"in/nation": nation.count()}
+    land("in/nation.v2.csv", "e2")
+    assert run() == {"in/nation": 2 * nation.count()}
