@@ -95,3 +95,22 @@ def test_table_options_round_trip(spark, records):
     layout.set_table_options(spark, name, {layout.EXPIRATION_DAYS: 60})
     got = {r[0]: r[1] for r in layout.table_options(spark, name, [layout.DESCRIPTION, layout.EXPIRATION_DAYS]).collect()}
     assert got == {layout.DESCRIPTION: "it's a test", layout.EXPIRATION_DAYS: "60"}
+
+
+def test_ingest_time_loads_append_hour_partitions(spark, records):
+    db = run_database(spark, "ingest_test")
+    name = f"{db}.by_ingest"
+    days = [dt.date(2024, 1, 5), dt.date(2024, 1, 6)]
+    for day in days:
+        batch = records.filter(F.to_date("timestamp") == F.lit(day))
+        loaded_at = dt.datetime.combine(day, dt.time(0)) + dt.timedelta(days=1, hours=2, minutes=17)
+        layout.partition_by_ingest_time(batch, loaded_at, name, expiration_days=3, require_filter=True)
+    with pytest.raises(layout.PartitionFilterRequired):
+        layout.scan_partitioned(spark, name)
+    hours = sorted(r[0] for r in layout.scan_partitioned(spark, name, dt.datetime(2024, 1, 1), on="ingest_hour")
+                   .select("ingest_hour").distinct().collect())
+    assert hours == [dt.datetime(2024, 1, 6, 2), dt.datetime(2024, 1, 7, 2)]
+    options = {r[0]: r[1] for r in layout.table_options(spark, name, [layout.EXPIRATION_DAYS]).collect()}
+    assert options == {layout.EXPIRATION_DAYS: "3"}
+    expected = records.filter(F.to_date("timestamp").isin(*days)).count()
+    assert layout.scan_partitioned(spark, name, dt.datetime(2024, 1, 1), on="ingest_hour").count() == expected
