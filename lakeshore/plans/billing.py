@@ -15,7 +15,7 @@ independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.arrays import array_field_join, array_field_sum
@@ -104,33 +104,33 @@ def billing_by_label(billing: DataFrame, key: str = "cluster") -> DataFrame:
 
 # ------------------------------------------------------------------ runners
 
-def _billing(spark, root: str) -> DataFrame:
+def _billing(spark: SparkSession, root: str) -> DataFrame:
     from lakeshore.session import configure, read_table
 
     return read_table(configure(spark), root, "billing_export")
 
 
-def run_billing_lines(spark, root: str) -> DataFrame:
+def run_billing_lines(spark: SparkSession, root: str) -> DataFrame:
     return billing_lines(_billing(spark, root))
 
 
-def run_billing_by_month(spark, root: str) -> DataFrame:
+def run_billing_by_month(spark: SparkSession, root: str) -> DataFrame:
     return billing_by_month(_billing(spark, root))
 
 
-def run_billing_by_month_net(spark, root: str) -> DataFrame:
+def run_billing_by_month_net(spark: SparkSession, root: str) -> DataFrame:
     return billing_by_month_net(_billing(spark, root))
 
 
-def run_billing_by_service(spark, root: str) -> DataFrame:
+def run_billing_by_service(spark: SparkSession, root: str) -> DataFrame:
     return billing_by_service(_billing(spark, root))
 
 
-def run_billing_by_service_net(spark, root: str) -> DataFrame:
+def run_billing_by_service_net(spark: SparkSession, root: str) -> DataFrame:
     return billing_by_service_net(_billing(spark, root))
 
 
-def run_billing_by_label(spark, root: str) -> DataFrame:
+def run_billing_by_label(spark: SparkSession, root: str) -> DataFrame:
     return billing_by_label(_billing(spark, root), "cluster")
 
 
@@ -191,7 +191,7 @@ def billing_by_project_net(billing: DataFrame) -> DataFrame:
                          F.col("project.name").alias("project_name")], net=True)
 
 
-def run_billing_by_project_net(spark, root: str) -> DataFrame:
+def run_billing_by_project_net(spark: SparkSession, root: str) -> DataFrame:
     return billing_by_project_net(_billing(spark, root))
 
 
@@ -215,7 +215,7 @@ def billing_credits_by_type(billing: DataFrame) -> DataFrame:
         F.sum(exact("c.amount")).cast(TOTAL_EXACT).alias("amount_exact"))
 
 
-def run_billing_credits_by_type(spark, root: str) -> DataFrame:
+def run_billing_credits_by_type(spark: SparkSession, root: str) -> DataFrame:
     return billing_credits_by_type(_billing(spark, root))
 
 
