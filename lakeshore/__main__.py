@@ -70,6 +70,16 @@ JOBS = {
 }
 
 
+def describe(name: str) -> str:
+    """First docstring line of the job: the runner's own, else the job function it runs."""
+    run = JOBS[name]
+    doc = run.__doc__
+    if not doc:
+        job = getattr(sys.modules[run.__module__], name, None)
+        doc = job.__doc__ if callable(job) else None
+    return doc.strip().splitlines()[0] if doc else ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m lakeshore", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -81,7 +91,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(sorted(JOBS)))
+        width = max(len(n) for n in JOBS)
+        print("\n".join(f"{n:<{width}}  {describe(n)}" for n in sorted(JOBS)))
         return 0
     from pyspark.sql import SparkSession
 

@@ -53,6 +53,7 @@ def _answers_view(spark: SparkSession, root: str) -> str:
 
 
 def run_recent_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Answers created on or after 2024-03-01 that have an owner, through the SQL table function."""
     configure(spark)
     fn = define_recent_answers(spark, _answers_view(spark, root))
     return recent_answers(spark, dt.datetime(2024, 3, 1), fn)
@@ -69,6 +70,7 @@ ID_RANGE = (0, 100_000_000_000_000, 10_000)
 
 
 def run_answers_partition_by_id_range(spark: SparkSession, root: str) -> DataFrame:
+    """Store the answers partitioned by id ranges of 10,000 and read them back with the range number."""
     configure(spark)
     db = run_database(spark, "answers")
     table = layout.partition_by_range(read_table(spark, root, "answers"), "id", *ID_RANGE,

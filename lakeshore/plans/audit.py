@@ -134,6 +134,7 @@ def run_audit_job_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_audit_lines_rejected(spark: SparkSession, root: str) -> DataFrame:
+    """Audit lines that cannot be parsed into an entry, with the reason."""
     return audit_rejects(classify_audit_lines(_lines(spark, root)))
 
 

@@ -198,6 +198,7 @@ def run_downloads_by_os(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_downloads_partition_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Store the downloads partitioned by UTC month and read them back with the month."""
     db = run_database(spark, "downloads")
     table = layout.partition_by_time(_records(spark, root), "timestamp", "month", f"{db}.downloads_by_month")
     return table.select(*SHOWN, "bucket")
@@ -211,10 +212,12 @@ def _day_table(spark: SparkSession, root: str) -> str:
 
 
 def run_downloads_partition_day_cluster_country(spark: SparkSession, root: str) -> DataFrame:
+    """Store the downloads by UTC day, sorted by country within each day, and read them back."""
     return spark.table(_day_table(spark, root)).select(*SHOWN, "day")
 
 
 def run_downloads_cluster_by_project(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the downloads clustered by project and country, and read them back."""
     db = run_database(spark, "downloads")
     table = layout.cluster_by(_records(spark, root), ["project", "country_code"], f"{db}.downloads_clustered")
     return table.select(*SHOWN)
@@ -225,6 +228,7 @@ PRUNE_UPPER = dt.datetime(2024, 2, 20, 23, 59, 59, 999999)
 
 
 def run_downloads_pruned_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Downloads between 2024-02-10 and 2024-02-20 read from the month-partitioned table."""
     db = run_database(spark, "downloads")
     name = f"{db}.downloads_by_month"
     layout.partition_by_time(_records(spark, root), "timestamp", "month", name)
@@ -235,12 +239,14 @@ EXPIRY_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
 
 
 def run_downloads_expire_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Drop day partitions older than 30 days at 2024-04-01 and report what remains."""
     name = _day_table(spark, root)
     layout.expire_partitions(spark, name, 30, EXPIRY_AS_OF)
     return rows_per_day(spark.table(name))
 
 
 def run_downloads_require_partition_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Downloads of 2024-03-01 read from a day-partitioned table that requires a partition bound."""
     name = _day_table(spark, root)
     layout.require_partition_filter(spark, name)
     day = dt.date(2024, 3, 1)
@@ -249,6 +255,7 @@ def run_downloads_require_partition_filter(spark: SparkSession, root: str) -> Da
 
 
 def run_downloads_table_options(spark: SparkSession, root: str) -> DataFrame:
+    """Set and change the day-partitioned table's options and report them."""
     name = _day_table(spark, root)
     layout.set_table_options(spark, name, {
         layout.DESCRIPTION: "Package downloads by day",
@@ -264,6 +271,7 @@ RELOAD_DAY = dt.date(2024, 2, 29)
 
 
 def run_downloads_delete_day(spark: SparkSession, root: str) -> DataFrame:
+    """Reload 2024-02-29 into the day-partitioned downloads table and report rows per day."""
     name = _day_table(spark, root)
     reload_day(_records(spark, root), name, RELOAD_DAY)
     return rows_per_day(spark.table(name))

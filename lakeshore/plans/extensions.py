@@ -101,14 +101,17 @@ def user_group_reduce(lines: DataFrame) -> DataFrame:
 
 
 def run_user_flat_map(spark: SparkSession, root: str) -> DataFrame:
+    """Each trade data line split into one row per quoted field, by user code."""
     return user_flat_map(read_table(configure(spark), root, "trade_lines"))
 
 
 def run_user_row_map(spark: SparkSession, root: str) -> DataFrame:
+    """Census rows with a recognisable sex label, normalised by user code."""
     return user_row_map(read_table(configure(spark), root, "census_records"))
 
 
 def run_user_group_reduce(spark: SparkSession, root: str) -> DataFrame:
+    """The three largest trades per symbol, reduced by user code in two phases."""
     return user_group_reduce(read_table(configure(spark), root, "trade_lines"))
 
 

@@ -45,10 +45,12 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_object_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """The live objects of each bucket, from the storage notifications."""
     return h.live_objects(_history(spark, root))
 
 
 def run_version_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every generation of every object, with the live one marked."""
     return h.version_list(_history(spark, root))
 
 
@@ -75,6 +77,7 @@ def purge_old_requests(history: DataFrame, before: dt.datetime) -> DataFrame:
 
 
 def run_version_restore(spark: SparkSession, root: str) -> DataFrame:
+    """New generations restoring the lowest generation of objects that have several."""
     history = _history(spark, root)
     db = run_database(spark, "objects")
     table = f"{db}.object_history"
@@ -92,6 +95,7 @@ PURGE_BEFORE = dt.datetime(2023, 1, 1, 0, 0, 0)
 
 
 def run_version_purge(spark: SparkSession, root: str) -> DataFrame:
+    """The object history after purging old, superseded generations."""
     history = _history(spark, root)
     db = run_database(spark, "objects")
     table = f"{db}.object_history"
@@ -153,6 +157,7 @@ def storage_by_class(live: DataFrame) -> DataFrame:
 
 
 def run_object_storage_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Live objects and bytes per bucket and storage class, from the storage notifications."""
     return storage_by_class(h.live_objects(_history(spark, root)))
 
 

@@ -67,6 +67,7 @@ def run_player_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_player_lines_rejected(spark: SparkSession, root: str) -> DataFrame:
+    """Player lines that are not JSON objects."""
     return player_rejects(parse_player_lines(read_table(configure(spark), root, "player_lines")))
 
 

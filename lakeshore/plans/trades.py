@@ -63,6 +63,7 @@ def run_trade_net_quantity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_trade_lines_rejected(spark: SparkSession, root: str) -> DataFrame:
+    """Trade lines that give no symbol and signed quantity, with the reason."""
     return trade_rejects(classify_trade_lines(read_table(configure(spark), root, "trade_lines")))
 
 
