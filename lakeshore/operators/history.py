@@ -45,22 +45,35 @@ def generation_history(events: DataFrame) -> DataFrame:
         *GENERATION, "_f.content_ref", "_f.size", "_f.storage_class", "_f.time_created", "gone")
 
 
-def with_liveness(history: DataFrame) -> DataFrame:
-    """Add ``is_live``: the object's highest generation, unless it is gone."""
-    top = history.groupBy(*OBJECT).agg(F.max("generation").alias("_top"))
+def highest_generations(events: DataFrame) -> DataFrame:
+    """Each object's highest generation with a finalize event, straight from
+    the notifications: a maximum is unaffected by redeliveries, so this needs
+    no de-duplication and reads only four columns."""
+    return (events.filter(F.col("event_type") == FINALIZE)
+            .groupBy(*OBJECT).agg(F.max("generation").alias("_top")))
+
+
+def with_liveness(history: DataFrame, top: DataFrame | None = None) -> DataFrame:
+    """Add ``is_live``: the object's highest generation, unless it is gone.
+
+    ``top`` (bucket, name, _top) may come from ``highest_generations``;
+    otherwise it is computed from ``history``.
+    """
+    if top is None:
+        top = history.groupBy(*OBJECT).agg(F.max("generation").alias("_top"))
     return (history.join(top, OBJECT, "inner")
             .withColumn("is_live", (F.col("generation") == F.col("_top")) & ~F.col("gone"))
             .drop("_top"))
 
 
-def version_list(history: DataFrame) -> DataFrame:
-    return with_liveness(history).select(
+def version_list(history: DataFrame, top: DataFrame | None = None) -> DataFrame:
+    return with_liveness(history, top).select(
         *GENERATION, "content_ref", "size", "time_created", "is_live")
 
 
-def live_objects(history: DataFrame) -> DataFrame:
+def live_objects(history: DataFrame, top: DataFrame | None = None) -> DataFrame:
     """The current generation of every live object."""
-    return with_liveness(history).filter("is_live").select(
+    return with_liveness(history, top).filter("is_live").select(
         *GENERATION, "storage_class", "size", "content_ref", "time_created")
 
 

@@ -44,21 +44,27 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return h.generation_history(read_table(configure(spark), root, "object_events"))
 
 
+def _live(spark: SparkSession, root: str) -> DataFrame:
+    events = read_table(configure(spark), root, "object_events")
+    return h.live_objects(h.generation_history(events), h.highest_generations(events))
+
+
 def run_object_inventory(spark: SparkSession, root: str) -> DataFrame:
     """The live objects of each bucket, from the storage notifications."""
-    return h.live_objects(_history(spark, root))
+    return _live(spark, root)
 
 
 def run_version_list(spark: SparkSession, root: str) -> DataFrame:
     """Every generation of every object, with the live one marked."""
-    return h.version_list(_history(spark, root))
+    events = read_table(configure(spark), root, "object_events")
+    return h.version_list(h.generation_history(events), h.highest_generations(events))
 
 
 LIFECYCLE_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
 
 
 def run_lifecycle_plan(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle_plan(h.live_objects(_history(spark, root)), LIFECYCLE_AS_OF)
+    return lifecycle_plan(_live(spark, root), LIFECYCLE_AS_OF)
 
 
 def restore_lowest_requests(history: DataFrame) -> DataFrame:
@@ -158,7 +164,7 @@ def storage_by_class(live: DataFrame) -> DataFrame:
 
 def run_object_storage_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Live objects and bytes per bucket and storage class, from the storage notifications."""
-    return storage_by_class(h.live_objects(_history(spark, root)))
+    return storage_by_class(_live(spark, root))
 
 
 STORAGE_BY_CLASS_SQL = _HISTORY_SQL + """
