@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,3 +78,32 @@ def run_database(spark: SparkSession, label: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Task slots of the cluster, or the shuffle setting when the session has no context."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n`` (unchanged when None).
+
+    A streaming query copies the session settings when it starts and keeps
+    the partition count of its state in its checkpoint, so setting it only
+    around ``start()`` fixes the query's state partitions without changing
+    the session for anything else.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

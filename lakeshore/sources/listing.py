@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.session import parallelism
+
 # Ship this module's task code by value, so executors need not have the
 # library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -91,18 +93,11 @@ def file_listings(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
     if not folders:
         return listed
     folder_df = spark.createDataFrame(folders, "label string, folder string")
-    walked = folder_df.repartition(min(len(folders), _parallelism(spark) * 2)).mapInPandas(
+    walked = folder_df.repartition(min(len(folders), parallelism(spark) * 2)).mapInPandas(
         lambda it: (b[cols] for b in _walk(it)), schema)
     return listed.unionByName(walked)
 
 
-def _parallelism(spark: SparkSession) -> int:
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def file_listing(spark: SparkSession, root: str) -> DataFrame:
     """One row per regular file under ``root`` at any depth: path, size, modification time."""
     return file_listings(spark, {"": root}).drop("label")

@@ -156,3 +156,12 @@ def test_file_load_resumes_with_the_next_file(spark, sf001):
     assert run() == {"in/nation": nation.count()}
     land("in/nation.v2.csv", "e2")
     assert run() == {"in/nation": 2 * nation.count()}
+
+
+def test_state_partitions_do_not_change_the_session(spark):
+    from lakeshore.session import shuffle_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with shuffle_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
