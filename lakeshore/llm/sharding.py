@@ -62,13 +62,16 @@ def hilbert_index(steps: list[Column], bits: int) -> Column:
     return F.transform(F.array(F.aggregate(turns, place, turn) if bits > 1 else place), interleave)[0]
 
 
+def steps_below(value: Column, bounds: list[float]) -> Column:
+    """How many bounds lie below a value; none below a missing one."""
+    return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]).cast("array<double>"), lambda bound: bound < value))
+
+
 def curve_cells(docs: DataFrame, dimensions: Mapping[str, Column], bits: int = BITS) -> Column:
     """The Hilbert index of each document's cell; a missing value counts as the smallest."""
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
     bounds = docs.agg(*[F.percentile_approx(x, shares, ACCURACY) for x in dimensions.values()]).first()
-    steps = [F.size(F.filter(F.array(*[F.lit(float(b)) for b in found]), lambda b, x=x: b < x)) if found else F.lit(0)
-             for x, found in zip(dimensions.values(), bounds, strict=True)]
-    return hilbert_index(steps, bits)
+    return hilbert_index([steps_below(x, found or []) for x, found in zip(dimensions.values(), bounds, strict=True)], bits)
 
 
 def shard_along_curve(docs: DataFrame, shards: int, dimensions: Mapping[str, Column] | None = None,
