@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from lakeshore.llm.storage import Workspace
 
 
-def _to_smallest(edges: DataFrame, outward: bool) -> DataFrame:
+def _to_smallest(edges: DataFrame, outward: bool, work: Workspace) -> DataFrame:
     """Link neighbours of each node to the smallest id around it.
 
     ``outward`` moves the larger neighbours only (over all neighbours);
     otherwise the smaller neighbours and the node itself move.  The minimum
-    is combined before its shuffle, and the join back to the edges can be
-    split by adaptive execution, so a node with very many neighbours never
-    gathers in one task.
+    is combined before its shuffle and written, so that adaptive execution
+    can split the join back to the edges: a node with very many neighbours
+    never gathers in one task.
     """
     if outward:
         around = edges.select("node", "peer").union(edges.select(F.col("peer"), F.col("node"))).toDF("node", "peer")
     else:
         around = edges
-    least = around.groupBy("node").agg(F.least(F.min("peer"), F.col("node")).alias("least"))
+    least = work.keep(around.groupBy("node").agg(F.least(F.min("peer"), F.col("node")).alias("least")))
     moved = around.join(least, "node")
     if outward:
         moved = moved.where(F.col("peer") > F.col("node")).select(F.col("peer").alias("node"), F.col("least").alias("peer"))
@@ -48,6 +48,6 @@ def components(edges: DataFrame, work: Workspace) -> DataFrame:
         if state == sums or not state[0]:
             return now.withColumnRenamed("peer", "component")
         sums = state
-        after = work.keep(_to_smallest(_to_smallest(now, outward=True), outward=False))
+        after = work.keep(_to_smallest(work.keep(_to_smallest(now, True, work)), False, work))
         work.drop(now)
         now = after

@@ -85,25 +85,25 @@ def shard_along_curve(docs: DataFrame, shards: int, dimensions: Mapping[str, Col
 
     Missing values sort first.  Repeated rows get slots of their own.  With
     fewer documents than shards some shards stay empty.  Columns named shard
-    or slot are replaced; all others pass through.
+    or slot, or beginning with curve_, are replaced; all others pass through.
     """
     work = Workspace(docs.sparkSession, "sharding")
-    docs = docs.drop("shard", "slot")
+    docs = docs.drop("shard", "slot", *[c for c in docs.columns if c.startswith("curve_")])
     placed = docs.withColumns({
         "curve_cell": curve_cells(docs, dimensions or document_dimensions(), bits),
         "curve_place": F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(2**53)})
     cells = placed.groupBy("curve_cell").agg(F.count("*").alias("n"))
     cells = work.keep(cells.select(  # one row per cell of the grid at most
-        F.col("curve_cell").alias("cell"), F.ceil(F.col("n") / RUN_ROWS).alias("runs"), "n",
-        (F.sum("n").over(Window.orderBy("curve_cell")) - F.col("n")).alias("cell_before")))
+        "curve_cell", "n", F.ceil(F.col("n") / RUN_ROWS).alias("curve_runs"),
+        (F.sum("n").over(Window.orderBy("curve_cell")) - F.col("n")).alias("curve_first")))
     rows = cells.agg(F.sum("n")).first()[0] or 1
-    in_runs = (placed.join(F.broadcast(cells.drop("n")), F.col("curve_cell") == F.col("cell"))
-               .withColumn("curve_run", F.floor(F.col("curve_place") * F.col("runs"))))
-    runs = in_runs.groupBy("cell", "curve_run", "cell_before").agg(F.count("*").alias("n"))
-    runs = work.keep(runs.select("cell", "curve_run", (F.col("cell_before") - F.col("n") + F.sum("n").over(
-        Window.partitionBy("cell").orderBy("curve_run"))).alias("curve_before")))
-    number = F.row_number().over(Window.partitionBy("cell", "curve_run").orderBy("curve_place", "doc_id"))
-    return (in_runs.join(runs, ["cell", "curve_run"])
+    in_runs = (placed.join(F.broadcast(cells.drop("n")), "curve_cell")
+               .withColumn("curve_run", F.floor(F.col("curve_place") * F.col("curve_runs"))))
+    runs = in_runs.groupBy("curve_cell", "curve_run", "curve_first").agg(F.count("*").alias("n"))
+    runs = work.keep(runs.select("curve_cell", "curve_run", (F.col("curve_first") - F.col("n") + F.sum("n").over(
+        Window.partitionBy("curve_cell").orderBy("curve_run"))).alias("curve_before")))
+    number = F.row_number().over(Window.partitionBy("curve_cell", "curve_run").orderBy("curve_place", "doc_id"))
+    return (in_runs.join(runs, ["curve_cell", "curve_run"])
             .withColumn("curve_position", F.col("curve_before") + number - 1)
             .withColumn("shard", F.expr(f"cast(curve_position * {shards} div {rows} AS int)"))
             .withColumn("slot", F.expr(f"curve_position - (shard * {rows}L + {shards - 1}) div {shards}"))
