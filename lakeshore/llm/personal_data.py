@@ -107,8 +107,9 @@ def trusted_labels(fields: DataFrame, work: Workspace, rounds: int = ROUNDS, sup
         labels = pairs.groupBy("label").agg(F.sum("score").alias("support"), F.avg("score").alias("confidence"))
         labels = work.keep(labels.where((F.col("support") >= support) & (F.col("confidence") >= confidence)))
         if step < rounds - 1:
-            vouched = (first.join(labels, "label").groupBy("value")
-                       .agg((1 - F.exp(F.sum(F.log(1.000001 - F.col("confidence"))))).alias("vouched")))
+            vouched = work.keep(  # so that the join below can split a value that stands under very many labels
+                first.join(labels, "label").groupBy("value")
+                .agg((1 - F.exp(F.sum(F.log(1.000001 - F.col("confidence"))))).alias("vouched")))
             pairs = first.join(vouched, "value", "left").select(
                 "label", "value", F.greatest("score", F.coalesce("vouched", F.lit(0.0))).alias("score"))
     return labels.select("label")
