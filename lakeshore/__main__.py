@@ -47,7 +47,7 @@ JOBS = {
     "trade_lines_rejected": trades.run_trade_lines_rejected,
     "player_totals": players.run_player_totals,
     "player_lines_rejected": players.run_player_lines_rejected,
-    "census_clean_load": census.run_census_clean_load,
+    "census_clean_load": census.load_census_or_fail,
     "census_key_violations": census.run_census_key_violations,
     "customer_daily_load": customers.run_customer_daily_load,
     "object_inventory": objects.run_object_inventory,

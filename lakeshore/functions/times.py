@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeshore.functions.strings import ColumnLike, _col
+from lakeshore.session import utc
 
 UNITS = ("year", "month", "day", "hour")
 
@@ -70,7 +71,7 @@ def range_bucket(c: ColumnLike, start: int, stop: int, step: int) -> Column:
     return (
         F.when(x.isNull(), F.lit(None).cast("long"))
         .when(x < F.lit(start), F.lit(0).cast("long"))
-        .otherwise(F.least(F.floor((x - F.lit(start)) / F.lit(step)).cast("long") + 1, F.lit(n).cast("long")))
+        .otherwise(F.least(F.call_function("div", x - F.lit(start), F.lit(step)) + 1, F.lit(n).cast("long")))
     )
 
 
@@ -91,5 +92,5 @@ def time_subtract(c: ColumnLike, amount: int, unit: str) -> Column:
 def run_clock(as_of=None, kind: str = "timestamp") -> Column:
     """The run's date or time: ``as_of`` when given (repeatable runs), else the current one."""
     if as_of is not None:
-        return F.lit(as_of).cast(kind)
+        return F.lit(utc(as_of)).cast(kind)
     return F.current_timestamp() if kind == "timestamp" else F.current_date()

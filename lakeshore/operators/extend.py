@@ -56,7 +56,7 @@ def udaf_group_reduce(df: DataFrame, keys: Sequence[str],
     batch before the shuffle, so only small partial states reach the task
     that merges a key, however many rows the key holds.  After the shuffle
     the states are sorted by key and streamed to ``merge`` batch by batch;
-    only the states of the one key that spans two batches are carried over.
+    a key that spans batches carries one merged state from each to the next.
     """
     key_list = list(keys)
 
@@ -73,11 +73,11 @@ def udaf_group_reduce(df: DataFrame, keys: Sequence[str],
             if not len(pdf):
                 continue
             last = _same_key(pdf, key_list, len(pdf) - 1)
-            done, carry = pdf[~last], pdf[last]
+            done, carry = pdf[~last], merge(pdf[last])
             if len(done):
                 yield merge(done)
         if carry is not None and len(carry):
-            yield merge(carry)
+            yield carry
 
     partial = df.mapInPandas(combine, state_schema)
     ordered = partial.repartition(*key_list).sortWithinPartitions(*key_list)

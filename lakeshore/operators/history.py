@@ -1,20 +1,20 @@
 """Object generations from storage notifications: history, liveness, restore, purge.
 
 Every step is an aggregate that combines rows map-side before its shuffle,
-or a join adaptive execution can split: redeliveries collapse in a
-distinct, events collapse per generation, and an object's highest
-generation is a grouped maximum joined back to its generations.  An object
-with a very large number of generations therefore never lands whole in
-one task, as it would in a per-object window.
+or a join adaptive execution can split: events and their redeliveries
+collapse per generation, and an object's highest generation is a grouped
+maximum joined back to its generations.  An object with a very large number
+of generations therefore never lands whole in one task, as it would in a
+per-object window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.tables import append_rows, create_table_as
-from lakeshore.session import run_folder
+from lakeshore.session import run_folder, setting, utc
 
 FINALIZE = "OBJECT_FINALIZE"
 GONE = ("OBJECT_DELETE", "OBJECT_ARCHIVE")
@@ -27,16 +27,13 @@ HISTORY_COLUMNS = ["bucket", "name", "generation", "content_ref", "size", "stora
 def generation_history(events: DataFrame) -> DataFrame:
     """One row per generation that has a finalize event.
 
-    Redelivered events (same ``event_id``) count once.  ``gone`` is true
-    when the generation has a delete or archive event.
+    ``gone`` is true when the generation has a delete or archive event.
+    Everything taken from the events is a maximum, which a redelivered event
+    cannot change.
     """
-    # Copies of an event are equal rows, so removing equal rows removes
-    # redeliveries; grouping on whole rows needs no aggregation buffer.
-    by_object = events.select("event_id", "event_type", *GENERATION, "content_ref", "size", "storage_class",
-                              "time_created", "event_time").distinct()
     is_final = F.col("event_type") == FINALIZE
     final_time = F.when(is_final, F.col("event_time"))
-    gens = by_object.groupBy(*GENERATION).agg(
+    gens = events.groupBy(*GENERATION).agg(
         F.max(is_final.cast("int")).alias("_has_final"),
         F.coalesce(F.max(F.col("event_type").isin(*GONE).cast("int")), F.lit(0)).cast("boolean").alias("gone"),
         F.max_by(F.struct("content_ref", "size", "storage_class", "time_created"), final_time).alias("_f"),
@@ -80,12 +77,13 @@ def live_objects(history: DataFrame, top: DataFrame | None = None) -> DataFrame:
 def version_restore(history: DataFrame, requests: DataFrame) -> DataFrame:
     """New generations copying the requested ones, numbered after each object's highest.
 
-    ``requests`` holds (bucket, name, generation) of the generations to restore.
+    ``requests`` holds (bucket, name, generation) of the generations to
+    restore; several of one object are numbered in their old order.
     """
     top = history.groupBy(*OBJECT).agg(F.max("generation").alias("_top"))
     chosen = history.join(requests.select(*GENERATION), GENERATION, "left_semi")
     return chosen.join(top, OBJECT, "inner").select(
-        "bucket", "name", (F.col("_top") + 1).alias("generation"),
+        "bucket", "name", (F.col("_top") + F.row_number().over(Window.partitionBy(*OBJECT).orderBy("generation"))).alias("generation"),
         F.col("generation").alias("restored_from"), "content_ref", "size",
         "storage_class", "time_created")
 
@@ -105,7 +103,7 @@ def store_history(history: DataFrame, table: str) -> DataFrame:
 def append_restored(restored: DataFrame, table: str, restored_at) -> None:
     """Append restored generations to a stored history table."""
     rows = restored.select("bucket", "name", "generation", "content_ref", "size", "storage_class",
-                           F.lit(restored_at).cast("timestamp").alias("time_created"),
+                           F.lit(utc(restored_at)).cast("timestamp").alias("time_created"),
                            F.lit(False).alias("gone"))
     append_rows(rows, table)
 
@@ -113,20 +111,21 @@ def append_restored(restored: DataFrame, table: str, restored_at) -> None:
 def rewrite_purged(table: str, requests: DataFrame) -> DataFrame:
     """Rewrite a stored history table without the requested generations.
 
-    Only the bucket partitions named by a request are rewritten.  Their
-    survivors are staged in the shared folder first (a table cannot be
-    overwritten while it is being read), then each affected partition is
-    replaced by name; every other partition is left as it is.
+    Only the bucket partitions that a request names are rewritten, all in one
+    write.  Their survivors are staged in the shared folder first, since a
+    table cannot be overwritten while it is being read.  A bucket that loses
+    all its generations is dropped.
     """
     spark = requests.sparkSession
     stored = spark.table(table)
     affected = requests.select("bucket").distinct()
     staging = run_folder(spark, "history_purge")
     version_purge(stored.join(affected, "bucket", "left_semi"), requests).write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    cols = ", ".join(f"`{c}`" for c in stored.columns if c != "bucket")
-    # One entry per affected bucket partition: catalog-sized, not data.
-    for (bucket,) in affected.collect():
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (bucket = :b) "
-                  f"SELECT {cols} FROM {{src}} WHERE bucket = :b", args={"b": bucket}, src=staged)
+    staged = spark.read.schema(stored.schema).parquet(staging)
+    emptied = affected.join(staged, "bucket", "left_anti")
+    # One entry per emptied bucket partition: catalog-sized, not data.
+    for (bucket,) in emptied.join(stored, "bucket", "left_semi").collect():
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (bucket = :b)", args={"b": bucket})
+    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        staged.select(*stored.columns).write.insertInto(table, overwrite=True)
     return spark.table(table)

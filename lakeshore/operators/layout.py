@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.times import range_bucket
+from lakeshore.session import utc
 
 SOURCE = "lakeshore.partition.source"
 UNIT = "lakeshore.partition.unit"
@@ -79,7 +81,7 @@ def partition_by_ingest_time(df: DataFrame, loaded_at: Column | dt.datetime, nam
     ``loaded_at`` is the load time: a literal for a single load, or a column
     when one write stands for several loads.
     """
-    when = F.lit(loaded_at) if isinstance(loaded_at, dt.datetime) else loaded_at
+    when = F.lit(utc(loaded_at)) if isinstance(loaded_at, dt.datetime) else loaded_at
     out = _rebalanced(df.withColumn(column, F.date_trunc("hour", when)), [column])
     props = {COLUMN: column, UNIT: "hour"}
     if expiration_days is not None:
@@ -98,19 +100,23 @@ def cluster_by(df: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
 
     Range partitioning on the keys gives files with (mostly) disjoint key
     ranges, so Parquet min/max statistics let a filter on the leading key
-    skip most files.  Nulls sort first.
+    skip most files.  Nulls sort first.  A hash of the row is the last range
+    key, so rows of one very common key spread over several files.
     """
-    out = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in cols]).sortWithinPartitions(
-        *[F.col(c).asc_nulls_first() for c in cols])
+    order = [F.col(c).asc_nulls_first() for c in cols]
+    out = df.repartitionByRange(*order, F.xxhash64(*df.columns)).sortWithinPartitions(*order)
     return _save(out, name, [], {"lakeshore.cluster": ",".join(cols)})
 
 
 def partition_and_cluster(df: DataFrame, source: str, cols: Sequence[str], name: str,
                           column: str = "day") -> DataFrame:
-    """Store ``df`` partitioned by UTC day of ``source``, clustered by ``cols`` within each day."""
+    """Store ``df`` partitioned by UTC day of ``source``, clustered by ``cols`` within each day.
+
+    Rows of one very common key spread over several files, as in ``cluster_by``.
+    """
     keyed = df.withColumn(column, F.to_date(F.col(source)))
     order = [F.col(column), *[F.col(c).asc_nulls_first() for c in cols]]
-    out = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    out = keyed.repartitionByRange(*order, F.xxhash64(*df.columns)).sortWithinPartitions(*order)
     return _save(out, name, [column], {SOURCE: source, UNIT: "day", COLUMN: column,
                                        "lakeshore.cluster": ",".join(cols)})
 
@@ -148,7 +154,7 @@ def _properties(spark: SparkSession, name: str) -> dict[str, str]:
 
 
 def _bound(value: object, unit: str, as_date: bool) -> Column:
-    start = F.date_trunc(unit, F.lit(value).cast("timestamp"))
+    start = F.date_trunc(unit, F.lit(utc(value)).cast("timestamp"))
     return F.to_date(start) if as_date else start
 
 
@@ -161,24 +167,24 @@ def scan_partitioned(spark: SparkSession, name: str, lower: object = None, upper
     column, rows are filtered exactly and the bounds are also translated to
     the partition column, so only partitions that can hold matches are read.
     Reversed bounds give no rows.  A table marked as requiring a partition
-    filter rejects a read without any bound.
+    filter rejects a read without a bound on one of these two columns.
     """
     props = _properties(spark, name)
     part_col = props.get(COLUMN)
     source = props.get(SOURCE)
     unit = props.get(UNIT)
     on = on or source or part_col
-    if lower is None and upper is None:
-        if props.get(REQUIRE_FILTER, "false").lower() == "true":
-            raise PartitionFilterRequired(
-                f"{name} requires a filter on {part_col}" + (f" or {source}" if source else ""))
+    unbounded = lower is None and upper is None
+    if (unbounded or on not in (part_col, source)) and props.get(REQUIRE_FILTER, "false").lower() == "true":
+        raise PartitionFilterRequired(f"{name} requires a filter on {part_col}" + (f" or {source}" if source else ""))
+    if unbounded:
         return spark.table(name)
     table = spark.table(name)
     cond = F.lit(True)
     if lower is not None:
-        cond = cond & (F.col(on) >= F.lit(lower))
+        cond = cond & (F.col(on) >= F.lit(utc(lower)))
     if upper is not None:
-        cond = cond & (F.col(on) <= F.lit(upper))
+        cond = cond & (F.col(on) <= F.lit(utc(upper)))
     if on == source and part_col and unit:
         as_date = dict(table.dtypes).get(part_col) == "date"
         if lower is not None:
@@ -197,25 +203,24 @@ def pruned_scan(spark: SparkSession, name: str, lower: object, upper: object) ->
 # ---------------------------------------------------------------- retention
 
 
-def expire_partitions(spark: SparkSession, name: str, days: int, as_of: dt.datetime) -> list[str]:
-    """Drop, with their files, the day partitions with start + ``days`` <= ``as_of``.
+def expire_partitions(spark: SparkSession, name: str, as_of: dt.datetime, days: int | None = None) -> list[str]:
+    """Drop, with their files, the partitions whose start plus ``days`` is not after ``as_of``.
 
-    Returns the dropped partition specs.  Partition names are catalog
-    metadata (one entry per day), so listing them on the driver is cheap.
+    The period is the table's own ``partition_expiration_days`` unless given;
+    a table without one keeps everything.  Works for hour, day, month and
+    year partitions.  Returns the starts of the dropped partitions.
+    Partition names are catalog metadata, so the driver can list them.
     """
     props = _properties(spark, name)
-    part_col = props.get(COLUMN, "day")
-    cutoff = as_of - dt.timedelta(days=days)
+    days = int(props[EXPIRATION_DAYS]) if days is None and props.get(EXPIRATION_DAYS) else days
+    part_col = props.get(COLUMN)
+    if days is None or part_col is None or UNIT not in props:
+        return []
+    cutoff = utc(as_of) - dt.timedelta(days=days)
     expired = []
-    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
-        spec = row[0]
-        value = dict(p.split("=", 1) for p in spec.split("/")).get(part_col)
-        if value is None or value == "__HIVE_DEFAULT_PARTITION__":
-            continue
-        start = dt.datetime.fromisoformat(value.replace("%3A", ":")[:19])
-        if start.tzinfo is None and as_of.tzinfo is not None:
-            start = start.replace(tzinfo=as_of.tzinfo)
-        if start <= cutoff:
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        value = unquote(dict(p.split("=", 1) for p in spec.split("/"))[part_col])
+        if value != "__HIVE_DEFAULT_PARTITION__" and utc(dt.datetime.fromisoformat(value)) <= cutoff:
             expired.append(value)
     if expired:
         specs = ", ".join(f"PARTITION ({part_col} = '{v}')" for v in expired)

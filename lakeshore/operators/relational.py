@@ -112,23 +112,14 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Colu
     return left.join(right, on, "inner")
 
 
-def join_case_insensitive(left: DataFrame, right: DataFrame, left_key: str,
-                          right_key: str | None = None, salts: int = 1) -> DataFrame:
+def join_case_insensitive(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
     """Many-to-many join on upper-cased keys (full Unicode case mapping, so
     'ß' matches 'SS'); no trimming, and nulls never match.
 
-    With ``salts > 1`` keys holding a large share of ``left`` are spread
-    over that many tasks (see ``lakeshore.operators.skew``).
+    Adaptive execution splits the partitions of very common keys.
     """
-    right_key = right_key or left_key
-    lk = F.upper(F.col(left_key))
-    rk = F.upper(F.col(right_key))
-    if salts > 1:
-        from lakeshore.operators.skew import salted_join
-
-        return salted_join(left, right, lk, rk, salts=salts)
-    l2 = left.withColumn("_jk", lk)
-    r2 = right.withColumn("_jk", rk)
+    l2 = left.withColumn("_jk", F.upper(F.col(left_key)))
+    r2 = right.withColumn("_jk", F.upper(F.col(right_key or left_key)))
     return l2.join(r2, "_jk", "inner").drop("_jk")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import layout
 from lakeshore.operators.relational import join_case_insensitive
-from lakeshore.session import configure, read_table, run_database
+from lakeshore.session import configure, read_table, run_database, utc
 
 RECENT_ANSWERS_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(cutoff TIMESTAMP)
@@ -32,17 +32,17 @@ def define_recent_answers(spark: SparkSession, answers_view: str, name: str = "r
 
 
 def recent_answers(spark: SparkSession, cutoff: dt.datetime, name: str = "recent_answers") -> DataFrame:
-    return spark.sql(f"SELECT * FROM {name}(:cutoff)", args={"cutoff": cutoff})
+    return spark.sql(f"SELECT * FROM {name}(:cutoff)", args={"cutoff": utc(cutoff)})
 
 
 def answers_by_question_owner(answers: DataFrame, questions: DataFrame) -> DataFrame:
     """Every (answer, question) pair whose owner names are equal when upper-cased.
 
-    Full Unicode case mapping, no trimming; nulls never match.  A very
-    common name is spread over many tasks by the salted join.
+    Full Unicode case mapping, no trimming; nulls never match.  Adaptive
+    execution spreads a very common name over many tasks.
     """
     q = questions.select(F.col("owner_display_name").alias("_q_owner"), "view_count", "title")
-    pairs = join_case_insensitive(answers, q, "owner_display_name", "_q_owner", salts=16)
+    pairs = join_case_insensitive(answers, q, "owner_display_name", "_q_owner")
     return pairs.select("id", "owner_display_name", "score", "view_count", "title")
 
 
@@ -56,13 +56,13 @@ def run_recent_answers(spark: SparkSession, root: str) -> DataFrame:
     """Answers created on or after 2024-03-01 that have an owner, through the SQL table function."""
     configure(spark)
     fn = define_recent_answers(spark, _answers_view(spark, root))
-    return recent_answers(spark, dt.datetime(2024, 3, 1), fn)
+    return recent_answers(spark, dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), fn)
 
 
 def run_answers_by_question_owner(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     fn = define_recent_answers(spark, _answers_view(spark, root))
-    return answers_by_question_owner(recent_answers(spark, dt.datetime(2024, 1, 1), fn),
+    return answers_by_question_owner(recent_answers(spark, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), fn),
                                      read_table(spark, root, "questions"))
 
 

@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.functions.payloads import is_json, read_fields
 from lakeshore.functions.strings import split_count, split_part, strip_trailing
 from lakeshore.operators.tables import truncate_load
 from lakeshore.session import configure, read_table, run_database, run_folder
@@ -26,12 +27,6 @@ LONG_METHOD_MARKER = "google.cloud"
 TRAILING_STRIP = "job"
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a VARIANT when it is a JSON object, else null."""
-    v = F.try_parse_json(text)
-    return F.when(F.ltrim(text).startswith("{"), v)
-
-
 def _field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
@@ -50,15 +45,13 @@ def job_type_of(method: Column) -> Column:
 
 def classify_audit_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Every line with its parsed entry fields and a reject ``reason`` (null when accepted)."""
-    v = parse_object(F.col(column))
-    parsed = lines.select(
-        F.col(column).alias("line"),
+    parsed = read_fields(lines, [F.col(column).alias("line")], column, lambda v: [
         v.isNull().alias("_bad_json"),
         _field(v, "$.protoPayload.methodName").alias("_method"),
         _field(v, "$.protoPayload.authenticationInfo.principalEmail").alias("user"),
         _field(v, "$.severity").alias("info_type"),
         _field(v, "$.timestamp").alias("timestamp"),
-    )
+    ])
     method = F.col("_method")
     missing = method.isNull() | F.col("user").isNull() | F.col("info_type").isNull() | F.col("timestamp").isNull()
     short = method.contains(LONG_METHOD_MARKER) & (split_count(method, ".") < 6)
@@ -101,10 +94,11 @@ def audit_log_load(lines: DataFrame, table: str, counts_path: str, rejects_path:
 
 
 def valid_json_bodies(bodies: DataFrame, column: str) -> DataFrame:
-    """Bodies that parse as any JSON value, as written (key order kept) but
-    without surrounding white space, so each lands as exactly one line."""
-    return bodies.filter(F.try_parse_json(F.col(column)).isNotNull()).select(
-        F.regexp_replace(F.col(column), r"^\s+|\s+$", "").alias("body"))
+    """Bodies that are one JSON value, as written (key order kept) but without
+    surrounding white space and with spaces for line breaks between their
+    parts, so each lands as exactly one line."""
+    return bodies.filter(is_json(column)).select(
+        F.regexp_replace(F.regexp_replace(F.col(column), r"^\s+|\s+$", ""), r"[\r\n]+", " ").alias("body"))
 
 
 def api_payload_landing(bodies: DataFrame, column: str, path: str) -> DataFrame:

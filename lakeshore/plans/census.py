@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.keyed import KeyViolation, duplicate_keys, keyed_insert
 from lakeshore.operators.relational import replace_sentinel, truthy
-from lakeshore.operators.tables import create_table
+from lakeshore.operators.tables import create_table, create_table_as
 from lakeshore.session import configure, read_table, run_database
 
 COLUMNS = ["trid", "age", "workclass", "education", "marital_status", "occupation",
@@ -49,7 +49,8 @@ def census_clean_load(records: DataFrame, table: str, buckets: int = 16) -> Cens
     """Clean the rows and insert them into the keyed ``table`` (created if absent).
 
     The insert is all-or-nothing: any repeated, existing or null key refuses
-    the batch, and the offending keys come back in ``violations``.  The
+    the batch.  The repeated keys are then stored in ``<table>_violations``
+    and all breaches come back in ``violations``.  The
     table is bucketed by ``trid``, so checking a batch against the keys
     already stored shuffles only the batch, never the table.
     """
@@ -60,6 +61,7 @@ def census_clean_load(records: DataFrame, table: str, buckets: int = 16) -> Cens
         keyed_insert(rows, table, key=["trid"], not_null=["age"])
         return CensusLoad(rows, True, None)
     except KeyViolation as breach:
+        create_table_as(census_key_violations(rows), f"{table}_violations")
         return CensusLoad(rows, False, breach.violations)
 
 
@@ -69,6 +71,16 @@ def run_census_clean_load(spark: SparkSession, root: str) -> DataFrame:
     return census_clean_load(read_table(spark, root, "census_records"), f"{db}.census").rows
 
 
+def load_census_or_fail(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the census rows and insert them into a keyed table; fail when it refuses them."""
+    configure(spark)
+    table = f"{run_database(spark, 'census')}.census"
+    load = census_clean_load(read_table(spark, root, "census_records"), table)
+    if load.violations is not None:
+        raise KeyViolation(f"nothing was loaded; the repeated keys are in {table}_violations", load.violations)
+    return load.rows
+
+
 def run_census_key_violations(spark: SparkSession, root: str) -> DataFrame:
     return census_key_violations(census_clean(read_table(configure(spark), root, "census_records")))
 

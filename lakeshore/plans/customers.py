@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,31 +25,33 @@ class FileNotArrived(Exception):
     """The expected input did not arrive before the wait ran out."""
 
 
-def wait_for_rows(rows: DataFrame, timeout_s: float = 0.0, poll_s: float = 300.0) -> None:
-    """Wait until ``rows`` is non-empty, checking every ``poll_s`` seconds.
+def wait_for_rows(open_rows: Callable[[], DataFrame], timeout_s: float = 0.0, poll_s: float = 300.0) -> DataFrame:
+    """Wait until the input holds rows, checking every ``poll_s`` seconds, and return it.
 
-    Each check is a Spark job that stops at the first row found.
+    The input is opened anew for each check, because Spark lists the files of
+    a table only once, when it is opened.  Each check stops at the first row.
     """
     deadline = time.monotonic() + timeout_s
-    while rows.isEmpty():
+    while (rows := open_rows()).isEmpty():
         if time.monotonic() >= deadline:
             raise FileNotArrived("the expected input has not arrived")
         time.sleep(min(poll_s, max(0.0, deadline - time.monotonic())))
+    return rows
 
 
 def day_file(run_date: dt.date) -> str:
     return f"customer_data/{run_date.isoformat()}.csv"
 
 
-def customer_daily_load(signups: DataFrame, run_date: dt.date, staging: str, target: str,
+def customer_daily_load(open_signups: Callable[[], DataFrame], run_date: dt.date, staging: str, target: str,
                         timeout_s: float = 0.0, poll_s: float = 300.0) -> DataFrame:
     """Stage one day's customer file, then replace the customer table.
 
     ``platform`` is 'Web' for data source exactly 'WEB', else 'Mobile';
-    ``segment`` is 'New'.
+    ``segment`` is 'New'.  ``open_signups`` opens the sign-up rows as they
+    are now; the load waits up to ``timeout_s`` seconds for the day's file.
     """
-    todays = signups.filter(F.col("source_file") == day_file(run_date))
-    wait_for_rows(todays, timeout_s, poll_s)
+    todays = wait_for_rows(lambda: open_signups().filter(F.col("source_file") == day_file(run_date)), timeout_s, poll_s)
     staged = create_table_as(todays, staging)
     result = staged.select(
         "customer_id", "email", "join_date",
@@ -77,7 +80,7 @@ RUN_DATE = dt.date(2024, 2, 15)
 def run_customer_daily_load(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     db = run_database(spark, "customers")
-    return customer_daily_load(read_table(spark, root, "signup_rows"), RUN_DATE,
+    return customer_daily_load(lambda: read_table(spark, root, "signup_rows"), RUN_DATE,
                                f"{db}.customer_staging", f"{db}.customers")
 
 

@@ -223,8 +223,8 @@ def run_downloads_cluster_by_project(spark: SparkSession, root: str) -> DataFram
     return table.select(*SHOWN)
 
 
-PRUNE_LOWER = dt.datetime(2024, 2, 10, 0, 0, 0)
-PRUNE_UPPER = dt.datetime(2024, 2, 20, 23, 59, 59, 999999)
+PRUNE_LOWER = dt.datetime(2024, 2, 10, 0, 0, 0, tzinfo=dt.timezone.utc)
+PRUNE_UPPER = dt.datetime(2024, 2, 20, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
 
 
 def run_downloads_pruned_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -235,13 +235,13 @@ def run_downloads_pruned_scan(spark: SparkSession, root: str) -> DataFrame:
     return layout.pruned_scan(spark, name, PRUNE_LOWER, PRUNE_UPPER).select(*SHOWN)
 
 
-EXPIRY_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
+EXPIRY_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def run_downloads_expire_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Drop day partitions older than 30 days at 2024-04-01 and report what remains."""
     name = _day_table(spark, root)
-    layout.expire_partitions(spark, name, 30, EXPIRY_AS_OF)
+    layout.expire_partitions(spark, name, EXPIRY_AS_OF, days=30)
     return rows_per_day(spark.table(name))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.times import whole_days_between
 from lakeshore.operators import history as h
-from lakeshore.session import configure, read_table, run_database, run_folder
+from lakeshore.session import configure, read_table, run_database, run_folder, utc
 
 # Lifecycle rules: (priority, storage class it applies to, minimum age in
 # days, action, target class).  A delete rule has no target class.
@@ -30,7 +30,7 @@ def lifecycle_plan(live: DataFrame, as_of: dt.datetime, rules=DEFAULT_RULES) ->
     """
     spark = live.sparkSession
     rule_df = spark.createDataFrame(list(rules), RULE_SCHEMA)
-    aged = live.withColumn("age_days", whole_days_between("time_created", F.lit(as_of).cast("timestamp")))
+    aged = live.withColumn("age_days", whole_days_between("time_created", F.lit(utc(as_of)).cast("timestamp")))
     matched = aged.join(F.broadcast(rule_df), "storage_class", "inner").filter(
         F.col("age_days") >= F.col("min_age_days"))
     best = matched.groupBy("bucket", "name").agg(
@@ -60,7 +60,7 @@ def run_version_list(spark: SparkSession, root: str) -> DataFrame:
     return h.version_list(h.generation_history(events), h.highest_generations(events))
 
 
-LIFECYCLE_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
+LIFECYCLE_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def run_lifecycle_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +78,7 @@ def purge_old_requests(history: DataFrame, before: dt.datetime) -> DataFrame:
     """Purge requests for generations created before ``before`` that are not their object's highest."""
     top = history.groupBy(*h.OBJECT).agg(F.max("generation").alias("_top"))
     return (history.join(top, h.OBJECT).filter(
-        (F.col("time_created") < F.lit(before).cast("timestamp")) & (F.col("generation") < F.col("_top")))
+        (F.col("time_created") < F.lit(utc(before)).cast("timestamp")) & (F.col("generation") < F.col("_top")))
         .select(*h.GENERATION))
 
 
@@ -97,7 +97,7 @@ def run_version_restore(spark: SparkSession, root: str) -> DataFrame:
     return staged.select("bucket", "name", "generation", "restored_from", "content_ref", "size")
 
 
-PURGE_BEFORE = dt.datetime(2023, 1, 1, 0, 0, 0)
+PURGE_BEFORE = dt.datetime(2023, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def run_version_purge(spark: SparkSession, root: str) -> DataFrame:

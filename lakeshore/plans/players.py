@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import has_any_token
+from lakeshore.functions.payloads import read_fields
 from lakeshore.operators.tables import truncate_load
-from lakeshore.plans.audit import parse_object
 from lakeshore.session import configure, read_table, run_database, run_folder
 
 NOT_PLAYED = ["NotBatted", "NotBowled"]
@@ -23,16 +23,14 @@ KEYS = ["PlayerName", "Age", "team", "Previous3IPLBattingAvg"]
 
 def parse_player_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Player records with typed fields, and ``_ok`` false for lines that are not JSON objects."""
-    v = parse_object(F.col(column))
-    return lines.select(
-        F.col(column).alias("line"),
+    return read_fields(lines, [F.col(column).alias("line")], column, lambda v: [
         v.isNotNull().alias("_ok"),
         F.try_variant_get(v, "$.PlayerName", "string").alias("PlayerName"),
         F.try_variant_get(v, "$.Age", "string").alias("Age"),
         F.try_variant_get(v, "$.Team", "string").alias("team"),
         F.try_variant_get(v, "$.Previous3IPLBattingAvg", "array<double>").alias("Previous3IPLBattingAvg"),
         F.try_variant_get(v, "$.Performance", MATCH_TYPE).alias("Performance"),
-    )
+    ])
 
 
 def player_totals_from(parsed: DataFrame) -> DataFrame:

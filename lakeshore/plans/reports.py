@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from lakeshore.operators.tables import append_or_create, create_table_as, truncate_load
 from lakeshore.sinks.files import csv_sink
 from lakeshore.sources.files import csv_scan_typed
+from lakeshore.session import utc
 
 EMISSIONS_SCHEMA = StructType(
     [StructField(c, StringType(), True) for c in
@@ -70,7 +71,7 @@ def policy_bindings(documents: DataFrame, column: str = "bindings") -> DataFrame
 def policy_snapshot(bindings: DataFrame, as_of: dt.datetime, table: str) -> DataFrame:
     """Append one row per binding, stamped with ``as_of`` as text, keeping
     earlier snapshots.  Returns the rows of this snapshot."""
-    stamp = F.date_format(F.lit(as_of).cast("timestamp"), SNAPSHOT_FORMAT)
+    stamp = F.date_format(F.lit(utc(as_of)).cast("timestamp"), SNAPSHOT_FORMAT)
     rows = bindings.select("role", F.sort_array("members").alias("members"), stamp.alias("snapshot_time"))
     append_or_create(rows, table)
     return bindings.sparkSession.table(table).filter(F.col("snapshot_time") == stamp)

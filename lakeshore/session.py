@@ -8,17 +8,22 @@ fresh sub-folder there, so two runs never share files.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SCRATCH = "lakeshore.scratch"  # property that marks the databases of single runs
+
 # SQL settings a job relies on.  All are runtime settings, so they can be
 # applied to a session that is already running.
 RUNTIME_SETTINGS = {
     # Day, month and hour boundaries are UTC everywhere.
     "spark.sql.session.timeZone": "UTC",
+    # A repeated key does not make JSON invalid; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Let adaptive execution coalesce small shuffle partitions, split skewed
     # join partitions and switch to broadcast joins once real sizes are known.
     "spark.sql.adaptive.enabled": "true",
@@ -71,10 +76,28 @@ def run_database(spark: SparkSession, label: str) -> str:
     """
     folder = run_folder(spark, label)
     name = "ls_" + folder.rsplit("/", 1)[-1].replace("-", "_").lower()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{folder}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{folder}' WITH DBPROPERTIES ('{SCRATCH}' = 'true')")
     return name
 
 
+def is_scratch(spark: SparkSession, database: str) -> bool:
+    """Whether a database was made by ``run_database`` for one run."""
+    described = spark.sql(f"DESCRIBE DATABASE EXTENDED `{database}`").where("info_name = 'Properties'").first()
+    return described is not None and f"({SCRATCH},true)" in described["info_value"]
+
+
+def utc(value):
+    """A date-time without a zone as UTC, whatever zone the driver runs in; other values unchanged."""
+    return value.replace(tzinfo=dt.timezone.utc) if isinstance(value, dt.datetime) and value.tzinfo is None else value
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any store that Spark reads is a folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -89,6 +112,20 @@ def parallelism(spark: SparkSession) -> int:
 
 
 @contextmanager
+def setting(spark: SparkSession, key: str, value: object):
+    """Run a block with one SQL setting changed (unchanged when ``value`` is None)."""
+    before = spark.conf.get(key, None)
+    if value is not None:
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def shuffle_partitions(spark: SparkSession, n: int | None):
     """Run a block with ``spark.sql.shuffle.partitions`` set to ``n`` (unchanged when None).
 
@@ -97,13 +134,4 @@ def shuffle_partitions(spark: SparkSession, n: int | None):
     around ``start()`` fixes the query's state partitions without changing
     the session for anything else.
     """
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(int(n)))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    return setting(spark, "spark.sql.shuffle.partitions", n)

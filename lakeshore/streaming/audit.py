@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.functions.payloads import base64_to_bytes
+from lakeshore.functions.payloads import base64_to_bytes, parse_json_object
 
 CHANGE_COLUMNS = ["Actvity_Time", "Resource_Name", "Actvity_Type", "Activity_done_by", "Change_in_IAM_policies"]
 
@@ -16,7 +16,7 @@ def decode_audit_messages(messages: DataFrame) -> DataFrame:
     a present payload cannot be decoded or parsed."""
     raw = base64_to_bytes(F.col("data"))
     text = F.try_validate_utf8(raw.cast("string"))
-    entry = F.when(F.ltrim(text).startswith("{"), F.try_parse_json(text))
+    entry = parse_json_object(text)
     reason = (F.when(F.col("data").isNull(), F.lit(None))
               .when(raw.isNull(), F.lit("invalid_base64"))
               .when(text.isNull(), F.lit("invalid_utf8"))

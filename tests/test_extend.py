@@ -5,7 +5,6 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from lakeshore.operators.skew import salted_join
 from lakeshore.plans import extensions
 from lakeshore.session import read_table
 
@@ -54,16 +53,6 @@ def test_row_map_labels(spark):
         True, True, False, False, None]
 
 
-def test_salted_join_equals_plain_join(spark, sf001):
-    answers = read_table(spark, sf001, "answers")
-    questions = read_table(spark, sf001, "questions").select(F.col("owner_display_name").alias("q"), "title")
-    salted = salted_join(answers, questions, F.upper("owner_display_name"), F.upper("q"), salts=8, share=0.001,
-                         min_rows=1)
-    plain = answers.join(questions, F.upper(answers.owner_display_name) == F.upper(questions.q))
-    cols = ["id", "title"]
-    assert sorted(salted.select(*cols).collect()) == sorted(plain.select(*cols).collect())
-
-
 def test_row_map_matches_plain_python(spark, sf001):
     census = read_table(spark, sf001, "census_records").select("trid", "sex", "income_bracket").toPandas()
     kept = census[census["sex"].map(extensions.has_sex_label)]

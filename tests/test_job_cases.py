@@ -135,10 +135,10 @@ def test_customer_platform_rule(spark):
     df = spark.createDataFrame(rows, "source_file string, customer_id bigint, name string, email string, "
                                      "join_date date, data_source string")
     db = run_database(spark, "customers_test")
-    out = customer_daily_load(df, dt.date(2024, 2, 15), f"{db}.staging", f"{db}.customers")
+    out = customer_daily_load(lambda: df, dt.date(2024, 2, 15), f"{db}.staging", f"{db}.customers")
     assert [r["platform"] for r in out.orderBy("customer_id").collect()] == ["Web"] + ["Mobile"] * 6
     with pytest.raises(FileNotArrived):
-        customer_daily_load(df, dt.date(2024, 2, 16), f"{db}.staging", f"{db}.customers")
+        customer_daily_load(lambda: df, dt.date(2024, 2, 16), f"{db}.staging", f"{db}.customers")
     assert out.filter(F.col("segment") != "New").count() == 0
 
 

@@ -58,8 +58,8 @@ def test_expiry_is_idempotent(spark, records):
     name = f"{db}.by_day"
     layout.partition_and_cluster(records, "timestamp", ["country_code"], name)
     as_of = dt.datetime(2024, 4, 1)
-    first = layout.expire_partitions(spark, name, 30, as_of)
-    assert first and layout.expire_partitions(spark, name, 30, as_of) == []
+    first = layout.expire_partitions(spark, name, as_of, days=30)
+    assert first and layout.expire_partitions(spark, name, as_of, days=30) == []
     days = [r[0] for r in spark.table(name).select("day").distinct().collect()]
     assert min(days) > (as_of - dt.timedelta(days=30)).date()
 

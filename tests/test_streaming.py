@@ -32,12 +32,12 @@ def test_window_counts_restart_without_double_counting(spark):
     db = run_database(spark, "stream_test")
     table, ck = f"{db}.counts", run_folder(spark, "stream_test_ck")
     stream = table_stream(spark, folder, SCHEMA)
-    jobs.window_count_job(stream, table, ck, delay="10 seconds").awaitTermination()
+    jobs.window_count_job(stream, table, ck, 4, delay="10 seconds").awaitTermination()
     assert read_output(spark, table).count() == 0
     # A later message moves the watermark past both windows.
     _messages(spark, folder, [("7", base, "7,2024-01-01 00:01:00.0")])
-    jobs.window_count_job(table_stream(spark, folder, SCHEMA), table, ck, delay="10 seconds").awaitTermination()
-    jobs.window_count_job(table_stream(spark, folder, SCHEMA), table, ck, delay="10 seconds").awaitTermination()
+    jobs.window_count_job(table_stream(spark, folder, SCHEMA), table, ck, 4, delay="10 seconds").awaitTermination()
+    jobs.window_count_job(table_stream(spark, folder, SCHEMA), table, ck, 4, delay="10 seconds").awaitTermination()
     got = sorted((r["window_start"], r["event_count"]) for r in read_output(spark, table).collect())
     assert got == [(base, 3), (base + dt.timedelta(seconds=5), 1)]
     rendered = events.render_window(read_output(spark, table)).orderBy("window_count").collect()
@@ -123,7 +123,7 @@ def test_rows_within_the_delay_are_counted_after_later_ones(spark):
     table, ck = f"{db}.counts", run_folder(spark, "late_ck")
 
     def run():
-        jobs.window_count_job(table_stream(spark, folder, SCHEMA), table, ck, delay="10 seconds").awaitTermination()
+        jobs.window_count_job(table_stream(spark, folder, SCHEMA), table, ck, 4, delay="10 seconds").awaitTermination()
 
     run()
     _messages(spark, folder, [("2", base, "2,2024-01-01 00:01:35.0"), ("3", base, "3,2024-01-01 00:00:10.0")])
