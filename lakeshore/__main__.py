@@ -14,6 +14,7 @@ import argparse
 import sys
 
 from lakeshore.plans import answers, audit, billing, census, customers, downloads, extensions, objects, players, trades
+from lakeshore.streaming import access
 from lakeshore.streaming import jobs as streams
 
 JOBS = {
@@ -50,6 +51,9 @@ JOBS = {
     "census_clean_load": census.load_census_or_fail,
     "census_key_violations": census.run_census_key_violations,
     "customer_daily_load": customers.run_customer_daily_load,
+    "customer_master_load": customers.run_customer_master_load,
+    "billing_daily_spend": billing.run_billing_daily_spend,
+    "downloads_by_country_month": downloads.run_downloads_by_country_month,
     "object_inventory": objects.run_object_inventory,
     "object_storage_by_class": objects.run_object_storage_by_class,
     "version_list": objects.run_version_list,
@@ -64,6 +68,8 @@ JOBS = {
     "user_row_map": extensions.run_user_row_map,
     "user_group_reduce": extensions.run_user_group_reduce,
     "stream_messages_rejected": streams.run_stream_messages_rejected,
+    "policy_access_state": access.run_policy_access_state,
+    "policy_changes_by_role": access.run_policy_changes_by_role,
     "stream_policy_changes": streams.run_stream_policy_changes,
     "stream_triggered_export": streams.run_stream_triggered_export,
     "stream_file_ledger": streams.run_stream_file_ledger,

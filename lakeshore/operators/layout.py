@@ -231,3 +231,21 @@ def expire_partitions(spark: SparkSession, name: str, as_of: dt.datetime, days:
 def require_partition_filter(spark: SparkSession, name: str, required: bool = True) -> None:
     """Mark a table so that unbounded reads through ``scan_partitioned`` fail."""
     set_table_options(spark, name, {REQUIRE_FILTER: required})
+
+
+def sweep_expired(spark: SparkSession, names: Sequence[str], as_of: dt.datetime) -> DataFrame:
+    """Remove from each table the partitions its own setting no longer keeps, and report what went and what stayed.
+
+    One row per table: its name, ``expiration_days`` (null where unset, and
+    then everything stays), partitions and rows removed and kept.  A second
+    sweep at the same time removes nothing.
+    """
+    report = []
+    for name in names:
+        before, rows = spark.sql(f"SHOW PARTITIONS {name}").count(), spark.table(name).count()
+        gone = len(expire_partitions(spark, name, as_of))
+        kept = spark.table(name).count() if gone else rows
+        days = _properties(spark, name).get(EXPIRATION_DAYS)
+        report.append((name.rsplit(".", 1)[-1], days and int(days), gone, before - gone, rows - kept, kept))
+    return spark.createDataFrame(report, "table_name string, expiration_days int, partitions_removed bigint, "
+                                         "partitions_kept bigint, rows_removed bigint, rows_kept bigint")

@@ -15,7 +15,7 @@ independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.arrays import array_field_join, array_field_sum
@@ -224,3 +224,37 @@ SELECT month, c.type AS credit_type, count(*) AS credits, sum(c.amount) AS amoun
        CAST(sum(CAST(c.amount AS DECIMAL(27,9))) AS DECIMAL(38,9)) AS amount_exact
 FROM (SELECT invoice.month AS month, unnest(credits) AS c FROM billing_export)
 GROUP BY 1, 2"""
+
+
+# ------------------------------------------------------------- daily spending
+
+
+def billing_daily_spend(billing: DataFrame) -> DataFrame:
+    """Each project's cost after credits per UTC day in US dollars, and over the seven days to that day.
+
+    A charge is converted at its own rate (units of its currency per dollar);
+    charges without a positive rate are left out.  Days without charges have
+    no row and add nothing to the seven-day cost.  The window runs over daily
+    sums, so a project with very many charges stays small.
+    """
+    credits = F.coalesce(array_field_sum("credits", "amount"), F.lit(0.0))
+    daily = (billing.where("currency_conversion_rate > 0")
+             .groupBy(F.col("project.id").alias("project_id"), F.to_date("usage_start_time").alias("day"))
+             .agg(F.sum((F.col("cost") + credits) / F.col("currency_conversion_rate")).alias("cost_usd")))
+    week = Window.partitionBy("project_id").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    return daily.withColumn("cost_usd_7d", F.sum("cost_usd").over(week))
+
+
+def run_billing_daily_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spending of every project in US dollars beside its last seven days."""
+    return billing_daily_spend(_billing(spark, root))
+
+
+BILLING_DAILY_SPEND_SQL = """
+WITH d AS (
+  SELECT project.id AS project_id, CAST(usage_start_time AT TIME ZONE 'UTC' AS DATE) AS day,
+         sum((cost + coalesce(list_sum(list_transform(credits, lambda c: c.amount)), 0)) / currency_conversion_rate) AS cost_usd
+  FROM billing_export WHERE currency_conversion_rate > 0 GROUP BY 1, 2)
+SELECT project_id, day, cost_usd, (SELECT sum(e.cost_usd) FROM d e
+       WHERE e.project_id IS NOT DISTINCT FROM d.project_id AND e.day BETWEEN d.day - 6 AND d.day) AS cost_usd_7d
+FROM d"""

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import case_when
-from lakeshore.operators.tables import append_or_create, create_table_as
-from lakeshore.session import configure, read_table, run_database
+from lakeshore.operators.tables import append_or_create, create_table_as, table_exists
+from lakeshore.session import configure, read_table, run_database, run_folder
 from lakeshore.sources.files import csv_scan_inferred
 
 
@@ -61,6 +61,67 @@ def customer_daily_load(open_signups: Callable[[], DataFrame], run_date: dt.date
     return create_table_as(result, target)
 
 
+PLATFORM = {"WEB": "Web"}
+MASTER_COLUMNS = ["customer_id", "email", "join_date", "platform", "first_day", "last_day", "day_count"]
+
+
+def customer_master_load(open_signups: Callable[[], DataFrame], run_date: dt.date, table: str,
+                         timeout_s: float = 86_400.0, poll_s: float = 300.0) -> DataFrame:
+    """Merge customer files into one lasting table with a single row per customer.
+
+    Waits for the file of ``run_date`` and leaves the table unchanged if it
+    never arrives.  Then every file after the last one merged, up to that
+    day, is taken in; a day that was merged before changes nothing.
+
+    A customer's details come from the last file holding them; of several
+    rows there, the one that sorts first by email, join date and platform
+    (nulls last) counts.
+    """
+    wait_for_rows(lambda: open_signups().where(F.col("source_file") == day_file(run_date)), timeout_s, poll_s)
+    signups = open_signups()
+    spark = signups.sparkSession
+    exists = table_exists(spark, table)
+    done = spark.table(table).agg(F.max("last_day")).first()[0] if exists else None
+    day = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})\.csv$", 1))
+    new = signups.withColumn("day", day).where(F.col("day") <= F.lit(run_date))
+    new = new if done is None else new.where(F.col("day") > F.lit(done))
+    platform = case_when("data_source", PLATFORM, "Mobile")
+    details = F.struct(F.col("email").isNull().alias("no_email"), "email", F.col("join_date").isNull().alias("no_date"),
+                       "join_date", platform.alias("platform"))
+    daily = new.groupBy("customer_id", "day").agg(F.min(details).alias("d"))
+    states = daily.select("customer_id", "d.email", "d.join_date", "d.platform", F.col("day").alias("first_day"),
+                          F.col("day").alias("last_day"), F.lit(1).cast("long").alias("day_count"))
+    if exists:
+        states = spark.table(table).select(*MASTER_COLUMNS).union(states)
+    latest = F.max_by(F.struct("email", "join_date", "platform"), "last_day")
+    merged = states.groupBy("customer_id").agg(latest.alias("d"), F.min("first_day").alias("first_day"),
+                                               F.max("last_day").alias("last_day"), F.sum("day_count").alias("day_count"))
+    # Staged, because a table cannot be replaced while it is being read.
+    staging = run_folder(spark, "customer_master")
+    merged.select("customer_id", "d.*", "first_day", "last_day", "day_count").write.parquet(staging)
+    return create_table_as(spark.read.parquet(staging), table)
+
+
+def run_customer_master_load(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all customer files into one table, in two runs of which the second builds on the first."""
+    configure(spark)
+    table = f"{run_database(spark, 'customers')}.customer_master"
+    last = read_table(spark, root, "signup_rows").agg(F.max("source_file")).first()[0]
+    for day in (RUN_DATE, dt.date.fromisoformat(last[-14:-4])):
+        merged = customer_master_load(lambda: read_table(spark, root, "signup_rows"), day, table, timeout_s=0)
+    return merged
+
+
+CUSTOMER_MASTER_SQL = """
+WITH r AS (
+  SELECT customer_id, CAST(regexp_extract(source_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS day, email, join_date,
+         CASE WHEN data_source = 'WEB' THEN 'Web' ELSE 'Mobile' END AS platform
+  FROM signup_rows),
+f AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY day DESC, email NULLS LAST, join_date NULLS LAST, platform) AS n FROM r),
+s AS (SELECT customer_id, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS day_count FROM r GROUP BY 1)
+SELECT customer_id, email, join_date, platform, first_day, last_day, day_count FROM f JOIN s USING (customer_id) WHERE n = 1"""
+
+
 def sheet_append(spark: SparkSession, paths: str | list[str], table: str, as_text: bool = True) -> DataFrame:
     """Append spreadsheet CSV exports to ``table``, keeping its earlier rows.
 

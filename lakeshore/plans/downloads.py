@@ -375,3 +375,31 @@ SELECT lower(details.system.name) AS system_family,
        nullif(regexp_extract(details.python, '^(\\d+\\.\\d+)', 1), '') AS python_minor,
        count(*) AS downloads
 FROM download_records GROUP BY 1, 2"""
+
+
+# ----------------------------------------------------- countries and months
+
+
+def downloads_by_country_month(spark: SparkSession, table: str, first: dt.date | None = None,
+                               last: dt.date | None = None) -> DataFrame:
+    """Downloads per UTC month and country from a month-partitioned table.
+
+    With ``first`` or ``last`` (any day of a month, both months included) only
+    the partitions of those months are read.
+    """
+    start = first and dt.datetime(first.year, first.month, 1, tzinfo=dt.timezone.utc)
+    end = last and dt.datetime(last.year, last.month, 1, tzinfo=dt.timezone.utc)
+    stored = layout.scan_partitioned(spark, table, start, end, on="bucket")
+    return stored.groupBy(F.to_date("bucket").alias("month"), "country_code").agg(F.count("*").alias("downloads"))
+
+
+def run_downloads_by_country_month(spark: SparkSession, root: str) -> DataFrame:
+    """Store the downloads by UTC month and count them per month and country."""
+    name = f"{run_database(spark, 'downloads')}.downloads_by_month"
+    layout.partition_by_time(_records(spark, root), "timestamp", "month", name)
+    return downloads_by_country_month(spark, name)
+
+
+BY_COUNTRY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', timestamp AT TIME ZONE 'UTC') AS DATE) AS month, country_code, count(*) AS downloads
+FROM download_records GROUP BY 1, 2"""

@@ -3,7 +3,7 @@ triggered by audit messages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions.payloads import base64_to_bytes, parse_json_object
@@ -28,19 +28,23 @@ def _text(path: str):
     return F.try_variant_get(F.col("entry"), path, "string")
 
 
-def policy_changes(decoded: DataFrame) -> DataFrame:
-    """One row per message whose entry holds every field of a policy change."""
+def policy_change_fields() -> list[Column]:
+    """The text fields of a policy change, in the order of CHANGE_COLUMNS, over decoded messages."""
     # The deltas as compact JSON text in their original key order.
     deltas = F.when(F.col("entry").isNotNull(), F.get_json_object(
         "_text", "$.protoPayload.serviceData.policyDelta.bindingDeltas"))
-    rows = decoded.select(
+    return [
         _text("$.timestamp").alias("Actvity_Time"),
         _text("$.protoPayload.resourceName").alias("Resource_Name"),
         _text("$.protoPayload.methodName").alias("Actvity_Type"),
         _text("$.protoPayload.authenticationInfo.principalEmail").alias("Activity_done_by"),
         deltas.alias("Change_in_IAM_policies"),
-    )
-    return rows.dropna(how="any")
+    ]
+
+
+def policy_changes(decoded: DataFrame) -> DataFrame:
+    """One row per message whose entry holds every field of a policy change."""
+    return decoded.select(*policy_change_fields()).dropna(how="any")
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
