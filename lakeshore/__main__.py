@@ -11,9 +11,10 @@ otherwise); an existing output fails the run.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
-from lakeshore.plans import answers, audit, billing, census, customers, downloads, extensions, objects, players, trades
+from lakeshore.plans import answers, audit, billing, census, customers, downloads, extensions, growth, objects, players, trades
 from lakeshore.streaming import access
 from lakeshore.streaming import jobs as streams
 
@@ -50,6 +51,7 @@ JOBS = {
     "player_lines_rejected": players.run_player_lines_rejected,
     "census_clean_load": census.load_census_or_fail,
     "census_key_violations": census.run_census_key_violations,
+    "table_growth": growth.run_table_growth,
     "customer_daily_load": customers.run_customer_daily_load,
     "customer_master_load": customers.run_customer_master_load,
     "billing_daily_spend": billing.run_billing_daily_spend,
@@ -95,6 +97,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--root", required=True, help="folder holding the input tables")
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    run.add_argument("--database", help="existing database whose tables earlier runs left and this run builds on")
+    run.add_argument("--checkpoint", help="folder with a stream's progress; the same one resumes it")
     args = parser.parse_args(argv)
     if args.command == "list":
         width = max(len(n) for n in JOBS)
@@ -103,7 +107,10 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"lakeshore {args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.root)
+    lasting = {name: value for name in ("database", "checkpoint") if (value := getattr(args, name))}
+    if unknown := lasting.keys() - inspect.signature(JOBS[args.job]).parameters:
+        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
+    result = JOBS[args.job](spark, args.root, **lasting)
     writer = result.write.mode("errorifexists").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", True)

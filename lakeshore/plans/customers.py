@@ -102,10 +102,10 @@ def customer_master_load(open_signups: Callable[[], DataFrame], run_date: dt.dat
     return create_table_as(spark.read.parquet(staging), table)
 
 
-def run_customer_master_load(spark: SparkSession, root: str) -> DataFrame:
+def run_customer_master_load(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Merge all customer files into one table, in two runs of which the second builds on the first."""
     configure(spark)
-    table = f"{run_database(spark, 'customers')}.customer_master"
+    table = f"{database or run_database(spark, 'customers')}.customer_master"
     last = read_table(spark, root, "signup_rows").agg(F.max("source_file")).first()[0]
     for day in (RUN_DATE, dt.date.fromisoformat(last[-14:-4])):
         merged = customer_master_load(lambda: read_table(spark, root, "signup_rows"), day, table, timeout_s=0)
@@ -138,9 +138,9 @@ def sheet_append(spark: SparkSession, paths: str | list[str], table: str, as_tex
 RUN_DATE = dt.date(2024, 2, 15)
 
 
-def run_customer_daily_load(spark: SparkSession, root: str) -> DataFrame:
+def run_customer_daily_load(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     configure(spark)
-    db = run_database(spark, "customers")
+    db = database or run_database(spark, "customers")
     return customer_daily_load(lambda: read_table(spark, root, "signup_rows"), RUN_DATE,
                                f"{db}.customer_staging", f"{db}.customers")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.tables import create_table
-from lakeshore.session import run_folder, setting
+from lakeshore.session import configure, read_table, run_database, run_folder, setting
 
 SNAPSHOT_DDL = "table_name STRING, record_count BIGINT, stats_collect_date DATE"
 
@@ -36,3 +36,14 @@ def table_growth(spark: SparkSession, store: str) -> DataFrame:
     return (spark.table(store).select("table_name", "stats_collect_date", "record_count")
             .withColumn("previous_count", F.lag("record_count").over(runs))
             .withColumn("added_count", F.col("record_count") - F.col("previous_count")))
+
+
+def run_table_growth(spark: SparkSession, root: str, database: str | None = None, run_date: dt.date | None = None) -> DataFrame:
+    """Count the tables of a folder, store the counts beside those of earlier runs, and report the growth."""
+    configure(spark)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatus(folder)
+    names = sorted(x.getPath().getName().removesuffix(".parquet") for x in files if x.getPath().getName().endswith(".parquet"))
+    store = f"{database or run_database(spark, 'growth')}.table_counts"
+    record_counts(spark, {name: read_table(spark, root, name) for name in names}, run_date or dt.datetime.now(dt.timezone.utc).date(), store)
+    return table_growth(spark, store)

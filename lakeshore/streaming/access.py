@@ -88,24 +88,26 @@ def changes_by_role(changes: DataFrame) -> DataFrame:
         F.count_if(F.col("action") == "ADD").alias("additions"), F.count_if(F.col("action") == "REMOVE").alias("removals"))
 
 
-def _stored_changes(spark: SparkSession, root: str) -> str:
-    db = run_database(spark, "access")
+def _stored_changes(spark: SparkSession, root: str, database: str | None, checkpoint: str | None) -> str:
+    db = database or run_database(spark, "access")
     access_change_job(table_file_stream(spark, root, "policy_deliveries"), f"{db}.changes", f"{db}.rejects",
-                      run_folder(spark, "access_checkpoint")).awaitTermination()
+                      checkpoint or run_folder(spark, "access_checkpoint")).awaitTermination()
     return f"{db}.changes"
 
 
-def run_policy_access_state(spark: SparkSession, root: str) -> DataFrame:
+def run_policy_access_state(spark: SparkSession, root: str, database: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
     """Who holds which role on which resource, replayed from the stream of delivered policy changes."""
     configure(spark)
-    changes = _stored_changes(spark, root)
+    changes = _stored_changes(spark, root, database, checkpoint)
     return update_access_state(spark, changes, f"{changes.split('.')[0]}.access_state")
 
 
-def run_policy_changes_by_role(spark: SparkSession, root: str) -> DataFrame:
+def run_policy_changes_by_role(spark: SparkSession, root: str, database: str | None = None,
+                               checkpoint: str | None = None) -> DataFrame:
     """Role additions and removals per day from the stream of delivered policy changes."""
     configure(spark)
-    return changes_by_role(spark.table(_stored_changes(spark, root)))
+    return changes_by_role(spark.table(_stored_changes(spark, root, database, checkpoint)))
 
 
 _CHANGES_SQL = """
