@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.tables import append_rows, create_table_as
-from lakeshore.session import run_folder, setting, utc
+from lakeshore.session import setting, staged, utc
 
 FINALIZE = "OBJECT_FINALIZE"
 GONE = ("OBJECT_DELETE", "OBJECT_ARCHIVE")
@@ -119,13 +119,12 @@ def rewrite_purged(table: str, requests: DataFrame) -> DataFrame:
     spark = requests.sparkSession
     stored = spark.table(table)
     affected = requests.select("bucket").distinct()
-    staging = run_folder(spark, "history_purge")
-    version_purge(stored.join(affected, "bucket", "left_semi"), requests).write.parquet(staging)
-    staged = spark.read.schema(stored.schema).parquet(staging)
-    emptied = affected.join(staged, "bucket", "left_anti")
-    # One entry per emptied bucket partition: catalog-sized, not data.
-    for (bucket,) in emptied.join(stored, "bucket", "left_semi").collect():
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (bucket = :b)", args={"b": bucket})
-    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        staged.select(*stored.columns).write.insertInto(table, overwrite=True)
+    survivors = version_purge(stored.join(affected, "bucket", "left_semi"), requests)
+    with staged(survivors, "history_purge") as kept, setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        emptied = affected.join(kept, "bucket", "left_anti").join(stored, "bucket", "left_semi").collect()
+        kept.select(*stored.columns).write.insertInto(table, overwrite=True)
+        # One entry per emptied bucket partition: catalog-sized, not data.
+        for (bucket,) in emptied:
+            name = bucket.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (bucket = '{name}')")
     return spark.table(table)

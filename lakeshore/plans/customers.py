@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import case_when
 from lakeshore.operators.tables import append_or_create, create_table_as, table_exists
-from lakeshore.session import configure, read_table, run_database, run_folder
+from lakeshore.session import configure, read_table, run_database, staged
 from lakeshore.sources.files import csv_scan_inferred
 
 
@@ -97,9 +97,8 @@ def customer_master_load(open_signups: Callable[[], DataFrame], run_date: dt.dat
     merged = states.groupBy("customer_id").agg(latest.alias("d"), F.min("first_day").alias("first_day"),
                                                F.max("last_day").alias("last_day"), F.sum("day_count").alias("day_count"))
     # Staged, because a table cannot be replaced while it is being read.
-    staging = run_folder(spark, "customer_master")
-    merged.select("customer_id", "d.*", "first_day", "last_day", "day_count").write.parquet(staging)
-    return create_table_as(spark.read.parquet(staging), table)
+    with staged(merged.select("customer_id", "d.*", "first_day", "last_day", "day_count"), "customer_master") as rows:
+        return create_table_as(rows, table)
 
 
 def run_customer_master_load(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.tables import create_table
-from lakeshore.session import configure, read_table, run_database, run_folder, setting
+from lakeshore.session import configure, read_table, run_database, setting, staged
 
 SNAPSHOT_DDL = "table_name STRING, record_count BIGINT, stats_collect_date DATE"
 
@@ -24,10 +24,9 @@ def record_counts(spark: SparkSession, tables: Mapping[str, DataFrame], run_date
     create_table(spark, store, SNAPSHOT_DDL, mode="if_absent", partitioned_by=["stats_collect_date"])
     counts = reduce(DataFrame.union, [rows.agg(F.count("*").alias("record_count")).select(F.lit(name).alias("table_name"), "record_count")
                                       for name, rows in tables.items()])
-    staging = run_folder(spark, "table_counts")
-    counts.withColumn("stats_collect_date", F.lit(run_date)).write.parquet(staging)
-    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        spark.read.parquet(staging).select(*spark.table(store).columns).write.insertInto(store, overwrite=True)
+    with (staged(counts.withColumn("stats_collect_date", F.lit(run_date)), "table_counts") as rows,
+          setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")):
+        rows.select(*spark.table(store).columns).write.insertInto(store, overwrite=True)
 
 
 def table_growth(spark: SparkSession, store: str) -> DataFrame:

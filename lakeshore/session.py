@@ -68,6 +68,24 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/lakeshore/{safe}-{uuid.uuid4().hex[:12]}"
 
 
+def _files_of(spark: SparkSession, path: str):
+    """A path and its file system, in any store that Spark reaches."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str):
+    """Rows written to a run folder of their own and read back; the folder goes when the block ends."""
+    spark, folder = rows.sparkSession, run_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        target, files = _files_of(spark, folder)
+        files.delete(target, True)
+
+
 def run_database(spark: SparkSession, label: str) -> str:
     """Create a fresh database whose managed tables live in a run folder.
 
@@ -93,8 +111,7 @@ def utc(value):
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path in any store that Spark reads is a folder."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    target, files = _files_of(spark, path)
     return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 

@@ -68,3 +68,14 @@ def test_purge_rewrites_only_the_buckets_it_touches(spark):
     assert files("b2") == before
     left = sorted((r["bucket"], r["generation"]) for r in spark.table(table).collect())
     assert left == [("b1", 3), ("b2", 1), ("b2", 2), ("b2", 3)]
+
+
+def test_purge_drops_a_bucket_that_loses_everything(spark):
+    from lakeshore.session import run_database
+
+    schema = "bucket string, name string, generation bigint, content_ref string, size bigint, storage_class string, time_created timestamp, gone boolean"
+    rows = spark.createDataFrame([(b, "x", g, "c", 1, "S", T0, False) for b, g in (("a'b", 1), ("c", 1), ("c", 2), ("d", 1))], schema)
+    table = f"{run_database(spark, 'purge')}.history"
+    h.store_history(rows, table)
+    left = h.rewrite_purged(table, rows.where("bucket = \"a'b\" OR (bucket = 'c' AND generation = 1)"))
+    assert sorted((r["bucket"], r["generation"]) for r in left.collect()) == [("c", 2), ("d", 1)]
