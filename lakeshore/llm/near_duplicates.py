@@ -181,6 +181,8 @@ def similarity_join(docs: DataFrame, ngram: int = NGRAM, threshold: float = THRE
         .join(classes.withColumnRenamed("node", "first_id"), "first_id", "left")
         .select("text_a", "text_b", "copies", F.coalesce("links", F.lit(0)).alias("links"),
                 F.coalesce("component", "first_id").alias("class_id")))
+    for used in (texts, clusters, found, classes):
+        work.drop(used)
     return (signed.select("doc_id", F.expr("if(n_grams > 0, text_a, null)").alias("text_a"), "text_b")
             .join(per_text, ["text_a", "text_b"], "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
