@@ -23,8 +23,8 @@ NGRAM = 5
 THRESHOLD = 0.8
 RECALL = 0.998         # of pairs exactly at the threshold; more similar pairs are found more surely
 MAX_HASHES = 192       # hash functions a signature may use
-BLOCK_DOCS = 1000      # distinct texts compared with each other in one task
-BLOCK_NGRAMS = 2_000_000
+BLOCK_DOCS = 400         # distinct texts of a block; a task compares two blocks
+BLOCK_NGRAMS = 1_000_000
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -107,7 +107,7 @@ def links_within(ngram: int, threshold: float):
         order = np.argsort(column, kind="stable")
         column, owner = column[order], owner[order]
         common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-        width = 4096
+        width = 2048
         for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
             a, b = np.searchsorted(column, [low, low + width])
             held = np.zeros((len(sets), width), dtype=np.float32)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20  # text bytes hashed together; one longer text is a chunk of its own
+CHUNK_BYTES = 1 << 18  # text bytes hashed together; one longer text is a chunk of its own
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
