@@ -15,7 +15,6 @@ from collections.abc import Iterator, Mapping
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeshore.session import parallelism
 
