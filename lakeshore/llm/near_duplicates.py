@@ -191,9 +191,13 @@ def similarity_join(docs: DataFrame, ngram: int = NGRAM, threshold: float = THRE
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents without all but the smallest id of each class; other columns pass through."""
+    """The documents without all but the smallest id of each class; other columns pass through.
+
+    Of repeated rows with the same id and text one stays.  An id stands for
+    one document: where it goes, all rows that carry it go.
+    """
     spare = similarity_join(docs, **options).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.hint("merge").join(spare, "doc_id", "left_anti").select(docs.columns)
+    return docs.hint("merge").join(spare, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

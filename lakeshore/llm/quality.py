@@ -129,7 +129,7 @@ def quality_score(strength, model: QualityModel):
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose quality reaches the cut, with all their columns and without a shuffle of texts."""
     model, _ = train_quality(docs, labels)
-    return docs.where(_strengths(docs, model) >= model.cut)
+    return docs.where(quality_score(_strengths(docs, model), model) >= THRESHOLD)
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
@@ -142,4 +142,4 @@ def run_quality(spark: SparkSession, root: str) -> DataFrame:
     model, strengths = train_quality(read_table(spark, root, "documents"), training_labels(read_table(spark, root, "labels")))
     scored = strengths.withColumn("score", quality_score(F.col("strength"), model))
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
-                         (F.col("strength") >= model.cut).cast("int").alias("predicted"))
+                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -8,7 +8,7 @@ import corpus_pipeline
 from made_up import SCHEMA, prose, rows
 from pyspark.sql import functions as F
 
-from lakeshore.llm.quality import keep_good, train_quality
+from lakeshore.llm.quality import keep_good, run_quality, train_quality
 from lakeshore.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -42,6 +42,12 @@ def test_quality_is_learned_from_preferences(spark, odd_docs, no_docs):
     assert strengths.count() == 0
 
 
+def test_quality_prediction_follows_the_score(spark, sf001):
+    scored = run_quality(spark, sf001)
+    assert scored.where("(score >= 0.3) != (predicted = 1)").count() == 0
+    assert scored.where("score NOT BETWEEN 0 AND 1").count() == 0
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     docs = corpus_pipeline.run(spark, sf001)
     ids = docs.select("doc_id").distinct().count()

@@ -43,7 +43,9 @@ def test_odd_rows(odd_docs, no_docs):
     got = sorted((r["doc_id"], r["class_id"], r["n_links"], r["n_copies"]) for r in similarity_join(odd_docs).where("doc_id IS NOT NULL").collect())
     assert got == [(0, 0, 0, 1), (1, 1, 0, 1), (2, 2, 0, 1), (3, 3, 0, 1), (4, 4, 0, 1), (5, 5, 1, 2), (6, 5, 1, 2), (7, 7, 0, 1),
                    (20, 20, 1, 2), (20, 20, 1, 2)]
-    assert drop_near_duplicates(odd_docs).count() == odd_docs.count() - 1
+    stays = sorted(r["doc_id"] for r in drop_near_duplicates(odd_docs).where("doc_id IS NOT NULL").collect())
+    assert stays == [0, 1, 2, 3, 4, 5, 7, 20]
+    assert drop_near_duplicates(odd_docs).where("doc_id IS NULL").count() == 1
     assert drop_near_duplicates(odd_docs).columns == odd_docs.columns
     assert similarity_join(no_docs).count() == 0
 
