@@ -1,8 +1,7 @@
 """Catalog listings and dated table-statistics snapshots.
 
-Statistics for all tables of a database are computed by two Spark jobs
-whatever the number of tables: one counts the rows of every table (a union
-of per-table counts), the other lists their data files in parallel.
+The tables of a database are counted many to a job, so that a plan never
+grows with the catalog; one more job lists all their data files in parallel.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.sources.listing import file_listings
 
+TABLES_PER_JOB = 50
 STATS_DDL = ("dataset_name STRING, table_name STRING, stats_collect_date DATE, record_count BIGINT, "
              "last_modified_time TIMESTAMP, size_in_gb DOUBLE")
 STATS_COLUMNS = ["dataset_name", "table_name", "stats_collect_date", "record_count",
@@ -39,23 +39,26 @@ def _location(spark: SparkSession, qualified: str) -> str:
 
 
 def table_stats(spark: SparkSession, dataset: str, as_of: dt.date) -> DataFrame:
-    """Per base table: row count, last change and size (decimal GB) of its data files."""
+    """Per base table: row count, last change and size (decimal GB) of its data files.
+
+    Everything is computed before this returns, so a table that cannot be
+    read fails here.  Only one row per table reaches the driver.
+    """
     tables = base_tables(spark, dataset)
-    if not tables:
-        return spark.createDataFrame([], STATS_DDL.lower())
-    counts = reduce(DataFrame.unionByName, [
-        spark.table(f"`{dataset}`.`{t}`").agg(F.count(F.lit(1)).alias("record_count")).select(
-            F.lit(dataset).alias("dataset_name"), F.lit(t).alias("table_name"), "record_count")
-        for t in tables])
-    files = file_listings(spark, {t: _location(spark, f"`{dataset}`.`{t}`") for t in tables}).withColumnRenamed(
-        "label", "table_name")
+    counts: dict[str, int] = {}
+    for at in range(0, len(tables), TABLES_PER_JOB):
+        counts |= dict(reduce(DataFrame.union, [
+            spark.table(f"`{dataset}`.`{t}`").agg(F.count("*").alias("n")).select(F.lit(t), "n")
+            for t in tables[at:at + TABLES_PER_JOB]]).collect())
+    files = file_listings(spark, {t: _location(spark, f"`{dataset}`.`{t}`") for t in tables})
     data_files = files.filter(~F.regexp_extract("path", r"([^/]*)$", 1).rlike(r"^[_.]"))
-    sizes = data_files.groupBy("table_name").agg(
-        F.max("modification_time").alias("last_modified_time"),
-        (F.sum("size") / F.lit(1_000_000_000.0)).alias("size_in_gb"))
-    return counts.join(sizes, "table_name", "left").select(
-        "dataset_name", "table_name", F.lit(as_of).cast("date").alias("stats_collect_date"),
-        "record_count", "last_modified_time", F.coalesce("size_in_gb", F.lit(0.0)).alias("size_in_gb"))
+    sizes = {table: (changed, size) for table, changed, size in data_files.groupBy("label").agg(
+        F.unix_micros(F.max("modification_time")), F.sum("size")).collect()}
+    rows = [(t, counts[t], *sizes.get(t, (None, 0))) for t in tables]
+    return spark.createDataFrame(rows, "table_name string, record_count long, changed long, size long").select(
+        F.lit(dataset).alias("dataset_name"), "table_name", F.lit(as_of).cast("date").alias("stats_collect_date"),
+        "record_count", F.timestamp_micros("changed").alias("last_modified_time"),
+        (F.col("size") / F.lit(1_000_000_000.0)).alias("size_in_gb"))
 
 
 def ensure_stats_table(spark: SparkSession, table: str) -> None:

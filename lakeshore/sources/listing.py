@@ -1,10 +1,9 @@
 """Listing stored files as a table, without reading their contents.
 
-The root's direct children are listed once on the driver; each
-sub-folder is then walked by its own task, so a store with many
-partition folders is listed in parallel.  Hidden and metadata files are
-included, unlike Spark's file sources, which skip names starting with
-``_`` or ``.``.
+A task lists the direct children of each root; the sub-folders are then
+dealt out and walked in parallel, so no listing passes through the driver.
+Hidden and metadata files are included, unlike Spark's file sources, which
+skip names starting with ``_`` or ``.``.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from collections.abc import Iterator, Mapping
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshore.session import parallelism
 
@@ -22,7 +22,9 @@ from lakeshore.session import parallelism
 # library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FILE_SCHEMA = "path string, size bigint, modification_time timestamp"
+BATCH_FILES = 100_000  # files handed to Spark together
+FOUND = ["label", "path", "size", "modified", "folder"]  # folder: where to look further; null for files
+FOUND_SCHEMA = "label string, path string, size bigint, modified bigint, folder string"
 
 
 def filesystem_of(root: str):
@@ -40,27 +42,39 @@ def _filesystem(root: str):
     return fs.LocalFileSystem(), root
 
 
-def _rows(infos) -> pd.DataFrame:
+def _files(label: str, infos) -> Iterator[pd.DataFrame]:
+    """Rows of the regular files among listed entries; modification times in microseconds."""
     from pyarrow import fs
 
-    files = [i for i in infos if i.type == fs.FileType.File]
-    return pd.DataFrame({
-        "path": pd.Series([i.path for i in files], dtype="object"),
-        "size": pd.Series([i.size for i in files], dtype="int64"),
-        "modification_time": pd.Series(
-            [pd.Timestamp(i.mtime_ns // 1000, unit="us", tz="UTC") for i in files], dtype="datetime64[ns, UTC]"),
-    })
+    files = [(label, i.path, i.size, i.mtime_ns // 1000, None) for i in infos if i.type == fs.FileType.File]
+    for at in range(0, len(files), BATCH_FILES):
+        yield pd.DataFrame(files[at:at + BATCH_FILES], columns=FOUND)
+
+
+def _children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Files and folders directly under each root; a root that is a file lists as itself."""
+    from pyarrow import fs
+
+    for batch in batches:
+        for label, root in zip(batch["label"], batch["root"], strict=True):
+            filesystem, path = _filesystem(root)
+            info = filesystem.get_file_info(path)
+            top = [info] if info.type == fs.FileType.File else filesystem.get_file_info(fs.FileSelector(path))
+            yield from _files(label, top)
+            folders = [(label, i.path, 0, 0, _prefix(root, path) + i.path) for i in top if i.type == fs.FileType.Directory]
+            yield pd.DataFrame(folders, columns=FOUND)
 
 
 def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pass files on and replace each folder by all files below it."""
     from pyarrow import fs
 
     for batch in batches:
-        for label, folder in zip(batch["label"], batch["folder"]):
+        yield batch[batch["folder"].isna()]
+        folders = batch[batch["folder"].notna()]
+        for label, folder in zip(folders["label"], folders["folder"], strict=True):
             filesystem, path = _filesystem(folder)
-            found = _rows(filesystem.get_file_info(fs.FileSelector(path, recursive=True)))
-            if len(found):
-                yield found.assign(label=label)
+            yield from _files(label, filesystem.get_file_info(fs.FileSelector(path, recursive=True)))
 
 
 def _prefix(root: str, path: str) -> str:
@@ -68,33 +82,11 @@ def _prefix(root: str, path: str) -> str:
 
 
 def file_listings(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
-    """Files under several roots at once: label, path, size, modification time.
-
-    Each root's direct children are listed on the driver (one call per
-    root; a root that is a single file lists as itself); every sub-folder
-    is then walked by a task, all in one Spark job.
-    """
-    from pyarrow import fs
-
-    top_rows, folders = [], []
-    for label, root in roots.items():
-        filesystem, path = _filesystem(root)
-        info = filesystem.get_file_info(path)
-        top = [info] if info.type == fs.FileType.File else filesystem.get_file_info(
-            fs.FileSelector(path, recursive=False))
-        top_rows.append(_rows(top).assign(label=label))
-        prefix = _prefix(root, path)
-        folders += [(label, prefix + i.path) for i in top if i.type == fs.FileType.Directory]
-    schema = "label string, " + FILE_SCHEMA
-    cols = ["label", "path", "size", "modification_time"]
-    listed = spark.createDataFrame(pd.concat(top_rows, ignore_index=True)[cols] if top_rows else
-                                   pd.DataFrame(columns=cols), schema)
-    if not folders:
-        return listed
-    folder_df = spark.createDataFrame(folders, "label string, folder string")
-    walked = folder_df.repartition(min(len(folders), parallelism(spark) * 2)).mapInPandas(
-        lambda it: (b[cols] for b in _walk(it)), schema)
-    return listed.unionByName(walked)
+    """Files under several roots at once: label, path, size, modification time."""
+    slots = parallelism(spark) * 2
+    named = spark.createDataFrame(list(roots.items()), "label string, root string").repartition(max(1, min(len(roots), slots)))
+    found = named.mapInPandas(_children, FOUND_SCHEMA).repartition(slots).mapInPandas(_walk, FOUND_SCHEMA)
+    return found.select("label", "path", "size", F.timestamp_micros("modified").alias("modification_time"))
 
 
 def file_listing(spark: SparkSession, root: str) -> DataFrame:

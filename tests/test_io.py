@@ -14,6 +14,7 @@ from lakeshore.operators.relational import filter_compare, semi_join_list
 from lakeshore.operators.tables import create_table, delete_where, insert_values, truncate_load
 from lakeshore.session import read_table, run_database, run_folder
 from lakeshore.sinks.files import avro_schema, avro_sink, csv_sink, json_lines_sink
+from lakeshore.sources import catalog
 from lakeshore.sources.catalog import stats_snapshot_selected
 from lakeshore.sources.files import avro_scan, csv_scan_typed, jsonl_scan, table_scan, text_scan
 from lakeshore.sources.jdbc import jdbc_catalog, jdbc_query, jdbc_sink
@@ -137,6 +138,18 @@ def test_file_listing_includes_hidden_files(spark, sf001):
     assert any(os.path.basename(r["path"]).startswith(("_", ".")) for r in listed)
 
 
+def test_stats_of_more_tables_than_one_job_counts(spark, sf001, monkeypatch):
+    monkeypatch.setattr(catalog, "TABLES_PER_JOB", 2)
+    db = run_database(spark, "many_tables")
+    for i in range(5):
+        spark.range(i).write.saveAsTable(f"{db}.t{i}")
+    spark.sql(f"CREATE TABLE {db}.bare (id INT) USING parquet")
+    stats = {r["table_name"]: r for r in catalog.table_stats(spark, db, dt.date(2024, 4, 1)).collect()}
+    assert {name: r["record_count"] for name, r in stats.items()} == {"bare": 0} | {f"t{i}": i for i in range(5)}
+    assert stats["bare"]["size_in_gb"] == 0 and stats["bare"]["last_modified_time"] is None
+    assert stats["t4"]["size_in_gb"] > 0 and stats["t4"]["last_modified_time"] is not None
+
+
 def test_stats_snapshot_rerun_adds_nothing(spark, sf001):
     probe = run_database(spark, "stats_probe")
     for name in ["questions", "answers"]:
