@@ -73,6 +73,10 @@ def test_jdbc_round_trip_and_catalog(spark, sf001):
     jdbc_sink(nation, url, "basic_dtls", "idn INT, name VARCHAR(200)")
     got = jdbc_query(spark, url, "select idn, name from basic_dtls where idn >= 10")
     assert got.columns == ["idn", "name"] and got.count() == 2 * nation.filter("idn >= 10").count()
+    split = jdbc_query(spark, url, "select idn, name from basic_dtls", split_by="idn", connections=3)
+    assert split.rdd.getNumPartitions() == 3
+    assert sorted(split.collect()) == sorted(jdbc_query(spark, url, "select idn, name from basic_dtls").collect())
+    assert jdbc_query(spark, url, "select idn from basic_dtls where idn < 0", split_by="idn").count() == 0
     cols = jdbc_catalog(spark, url, "basic_dtls").orderBy("ordinal_position").collect()
     assert [(r["column_name"].lower(), r["ordinal_position"]) for r in cols] == [("idn", 1), ("name", 2)]
 
