@@ -22,9 +22,9 @@ from lakeshore.session import read_table
 
 MAX_TOXIC = 4_000          # toxic examples used for fitting
 MAX_UNLABELLED = 8_000     # unlabelled texts used for fitting
-MAX_TERMS = 4_096
 PREFIXES = (4, 5, 6, 7, 8, 1 << 30)  # bytes of a word that make a term; the last takes whole words
-LEAST_DOCS, LEAST_SHARE, LEAST_LIFT = 3, 0.03, 2.5  # a term's toxic examples, and its excess over other text
+LEAST_DOCS, LEAST_LIFT = 3, 2.5  # a term's toxic examples, and its excess over other text
+LEAST_RATIO = 12.0         # of that excess as a log-likelihood ratio; chance reaches it for one term in 2,000
 COUNT_CAP = 4.0            # of the logarithm of a term's count
 PENALTY = 1.0              # on squared weights, for one example
 STEPS, STEP_SIZE = 600, 0.03
@@ -59,8 +59,9 @@ class ToxicityModel:
             known = self.terms[place] == hashes[at] if len(self.terms) else np.zeros(0, dtype=bool)
             rows.append(np.searchsorted(words.first, at[known], side="right") - 1)
             found.append(place[known])
-        pairs, n = np.unique(np.concatenate(rows) * MAX_TERMS + np.concatenate(found), return_counts=True)
-        return pairs // MAX_TERMS, pairs % MAX_TERMS, np.minimum(np.log2(1 + n), COUNT_CAP)
+        size = max(len(self.terms), 1)
+        pairs, n = np.unique(np.concatenate(rows) * size + np.concatenate(found), return_counts=True)
+        return pairs // size, pairs % size, np.minimum(np.log2(1 + n), COUNT_CAP)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         out = []
@@ -145,8 +146,11 @@ def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float) -> Toxic
 
     Fitting reads at most about MAX_TOXIC and MAX_UNLABELLED texts, chosen by
     a hash of their ids.  Near copies of a text count once, so that a text
-    copied many times cannot make its ordinary words look toxic.  Without
-    toxic examples every text scores the prior.
+    copied many times cannot make its ordinary words look toxic.  A term
+    needs only a few toxic examples if its excess over other text is no
+    accident, so words of a small group of toxic texts are learned too; the
+    penalty on weights restrains rare terms.  Without toxic examples every
+    text scores the prior.
     """
     work = Workspace(docs.sparkSession, "toxicity")
     chosen = about(toxic_ids.where("doc_id IS NOT NULL").select("doc_id").distinct(), MAX_TOXIC).withColumn("toxic", F.lit(True))
@@ -160,8 +164,12 @@ def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float) -> Toxic
     seen = sample.select("toxic", F.explode(F.arrow_udf(_distinct_terms, "array<long>")("text")).alias("term"))
     seen = seen.groupBy("term").agg(F.count_if("toxic").alias("known"), F.count_if(~F.col("toxic")).alias("others"))
     lift = F.col("known") / sizes[True] / ((F.col("others") + 2) / sizes[False])
-    terms = (seen.where((F.col("known") >= max(LEAST_DOCS, LEAST_SHARE * sizes[True])) & (lift > LEAST_LIFT))
-             .orderBy(F.desc(F.col("known") * F.log(lift)), "term").limit(MAX_TERMS).toArrow()["term"].to_numpy())
+    share = sizes[True] / (sizes[True] + sizes[False])
+    by_chance = (F.col("known") + F.col("others")) * share
+    ratio = 2 * (F.col("known") * F.log(F.col("known") / by_chance)
+                 + F.col("others") * F.log(F.greatest("others", F.lit(1)) / (by_chance * (1 / share - 1))))
+    terms = (seen.where((F.col("known") >= LEAST_DOCS) & (lift > LEAST_LIFT)).where(ratio >= LEAST_RATIO)
+             .select("term").toArrow()["term"].to_numpy())
     model = ToxicityModel(np.sort(terms.view(np.uint64)), np.zeros(len(terms)))
     texts = [sample.where(F.col("toxic") == flag).select("text").toArrow()["text"].combine_chunks() for flag in (True, False)]
     return fit_weights(model, *texts, prior)

@@ -30,6 +30,23 @@ def test_toxicity_is_learned_from_toxic_and_unlabelled_texts(spark, odd_docs, no
     assert score_toxicity(no_docs, train_toxicity(no_docs, no_docs, 0.0)).count() == 0
 
 
+def test_toxicity_of_a_small_group_is_learned(spark):
+    draw = random.Random(6)
+    texts = []
+    for i in range(5000):
+        words = prose(i, 20)
+        if i % 10 == 0:  # one toxic text in 50 is of a group with insults of its own
+            for _ in range(3):
+                words.insert(draw.randrange(len(words)), ("zounder" if i % 500 == 0 else "snark") + draw.choice(["led", "ish", "ton"]))
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    model = train_toxicity(docs, docs.where("doc_id % 10 = 0").select("doc_id"), 0.1)
+    unseen = [" ".join([*prose(9000 + i, 20), *["zounderish", "zounderton", "zounderled"][:2 + i % 2]]) for i in range(20)]
+    scored = score_toxicity(spark.createDataFrame(rows(unseen + [" ".join(prose(9100 + i, 20)) for i in range(200)]), SCHEMA), model)
+    assert scored.where("doc_id < 20 AND toxicity >= 0.3").count() == 20
+    assert scored.where("doc_id >= 20 AND toxicity >= 0.3").count() <= 2
+
+
 def test_quality_is_learned_from_preferences(spark, odd_docs, no_docs):
     texts = [" ".join(prose(i, 30)) if i % 4 else " ".join(w.upper() + "!!" for w in prose(i, 30)) for i in range(400)]
     docs = spark.createDataFrame(rows(texts), SCHEMA)
