@@ -115,7 +115,7 @@ def links_within(ngram: int, threshold: float):
             common += held @ held.T
         linked = common >= threshold * (sizes[:, None] + sizes - common) - 1e-6
         np.fill_diagonal(linked, False)
-        if block.min() != block.max():
+        if table["low"][0].as_py() != table["high"][0].as_py():  # even where one of the two blocks has no texts
             linked &= block[:, None] != block
         label = np.arange(len(ids))
         while True:

@@ -39,6 +39,13 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, monkeypatch, block_do
     assert [got[i]["class_id"] for i in range(len(texts))] == label
 
 
+def test_links_count_once_where_blocks_stay_empty(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NGRAMS", 40)
+    texts = [" ".join([*prose(i // 2, 100), f"end{i}"]) for i in range(12)]  # six pairs, each in a cluster of about five blocks
+    got = similarity_join(spark.createDataFrame(rows(texts), SCHEMA)).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in got) == [(i, i - i % 2, 1) for i in range(12)]
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = sorted((r["doc_id"], r["class_id"], r["n_links"], r["n_copies"]) for r in similarity_join(odd_docs).where("doc_id IS NOT NULL").collect())
     assert got == [(0, 0, 0, 1), (1, 1, 0, 1), (2, 2, 0, 1), (3, 3, 0, 1), (4, 4, 0, 1), (5, 5, 1, 2), (6, 5, 1, 2), (7, 7, 0, 1),
