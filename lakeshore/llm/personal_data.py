@@ -1,28 +1,34 @@
 """Personal data in documents, found by format and by context.
 
 Formats give the first entities: e-mail addresses, IP addresses, payment
-cards and telephone numbers.  Labels such as ``member no:`` that mostly stand
-before known entities become patterns; other values under trusted labels are
-identifiers whose format nobody listed, and in turn vouch for further labels.
+cards and telephone numbers.  Labels such as ``member no:`` and words of
+running text such as ``my member number is`` that mostly stand beside known
+entities become patterns; other values in their place are identifiers whose
+format nobody listed, and in turn vouch for further patterns.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.llm.contexts import MARK, Values, context_name, values_of
 from lakeshore.llm.spans import SPANS, span_array, span_report
 from lakeshore.llm.storage import Workspace
+from lakeshore.llm.words import chunks
 from lakeshore.session import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-FOUND = "context"   # the kind of spans found through their label
+FOUND = "context"   # the kind of spans found through their label or the words around them
 ROUNDS = 3          # of scoring labels by values and values by labels
 SUPPORT = 5.0       # known values a label needs
 CONFIDENCE = 0.8    # share of a label's distinct values that must be known
+DIGITS = 3          # an identifier of unlisted format has at least so many
 
 DIGIT = re.compile("[0-9]")
 LOCAL = re.compile("[A-Za-z0-9._%+-]*")
@@ -87,11 +93,48 @@ FIELDS = "array<struct<label:string,value:string,start:bigint,end:bigint,known:b
 FIELD = pa.struct([("label", pa.string()), ("value", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("known", pa.bool_())])
 
 
+def read_values(texts: list[str]) -> tuple[list, list[list[dict]], Values]:
+    """Known entities, labelled values and all values in running text of a chunk of texts."""
+    found = [entities(x) for x in texts]
+    fields = [labelled_values(x, y) for x, y in zip(texts, found, strict=True)]
+    spans = [[*((x["start"], x["end"], False) for x in labelled), *((start, end, True) for _, start, end in known)]
+             for labelled, known in zip(fields, found, strict=True)]
+    return found, fields, values_of(pa.array(texts, pa.string()), spans)
+
+
 def extract(texts: pa.Array) -> pa.Array:
-    """Known entities and labelled values of every text."""
-    found = [entities(x.as_py()) for x in texts]
-    fields = [labelled_values(x.as_py(), y) for x, y in zip(texts, found, strict=True)]
-    return pa.StructArray.from_arrays([span_array(found), pa.array(fields, pa.list_(FIELD))], ["entities", "fields"])
+    """Known entities of every text, and its values under labels and, where they may be identifiers, in contexts."""
+    all_found, all_fields = [], []
+    for _, part in chunks(texts):
+        plain = part.to_pylist()
+        found, fields, values = read_values(plain)
+        for i in np.flatnonzero(values.known | (values.digits >= DIGITS)):
+            row, start, end = int(values.text[i]), int(values.start[i]), int(values.end[i])
+            fields[row] += [{"label": context_name(x), "value": plain[row][start:end].lower(), "start": start, "end": end,
+                             "known": bool(values.known[i])} for x in values.contexts[i].tolist() if x]
+        all_found += found
+        all_fields += fields
+    return pa.StructArray.from_arrays([span_array(all_found), pa.array(all_fields, pa.list_(FIELD))], ["entities", "fields"])
+
+
+def ordinary_values(docs: DataFrame, contexts: np.ndarray) -> DataFrame:
+    """Distinct (label, value, known) rows of the other words that stand in some contexts."""
+    shared = docs.sparkSession.sparkContext.broadcast(contexts)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = set()
+            for _, part in chunks(batch["text"]):
+                plain = part.to_pylist()
+                values = read_values(plain)[2]
+                hit = np.isin(values.contexts, shared.value) & ~(values.known | (values.digits >= DIGITS))[:, None]
+                for i, shape in np.argwhere(hit):
+                    value = plain[values.text[i]][values.start[i]:values.end[i]].lower()
+                    pairs.add((context_name(int(values.contexts[i, shape])), value))
+            yield pa.record_batch({"label": pa.array([x for x, _ in pairs], pa.string()), "value": pa.array([x for _, x in pairs], pa.string())})
+
+    rows = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(read, "label string, value string")
+    return rows.distinct().withColumn("known", F.lit(False))
 
 
 def trusted_labels(fields: DataFrame, work: Workspace, rounds: int = ROUNDS, support: float = SUPPORT,
@@ -115,11 +158,26 @@ def trusted_labels(fields: DataFrame, work: Workspace, rounds: int = ROUNDS, sup
     return labels.select("label")
 
 
+def trusted_patterns(docs: DataFrame, fields: DataFrame, work: Workspace, **options) -> DataFrame:
+    """Labels and contexts whose values are mostly identifiers.
+
+    Contexts are scored twice: over values that may be identifiers, and those
+    that pass over all words that stand in them anywhere.
+    """
+    hopeful = trusted_labels(fields, work, **options)
+    contexts = [int(x["label"][len(MARK):], 16) for x in hopeful.where(F.col("label").startswith(MARK)).collect()]
+    if not contexts:
+        return hopeful
+    others = ordinary_values(docs, np.array(contexts, dtype=np.uint64))
+    seen = fields.select("label", "value", "known").join(hopeful, "label", "left_semi")
+    return trusted_labels(seen.union(others), work, **options)
+
+
 def find_personal_data(docs: DataFrame, **options) -> DataFrame:
     """Spans of personal data per row: (doc_id, personal), kinds as in KINDS and then ``context``.
 
-    A value under a trusted label counts as an identifier when it holds three
-    digits or more and is no known entity.  Positions count characters.  Null
+    A value under a trusted label or in a trusted context counts as an
+    identifier when it holds three digits or more and is no known entity.  Positions count characters.  Null
     and empty texts have none; repeated rows are reported each.  Columns
     other than doc_id and text are ignored.  ``options``: see
     ``trusted_labels``.
@@ -129,10 +187,10 @@ def find_personal_data(docs: DataFrame, **options) -> DataFrame:
     found = work.keep(docs.select("doc_id", read(F.coalesce("text", F.lit(""))).alias("x"))
                       .select("doc_id", "x.*", F.monotonically_increasing_id().alias("row")))
     fields = found.select("row", F.explode("fields").alias("field")).select("row", "field.*")
-    unseen = fields.where(~F.col("known") & (F.regexp_count("value", F.lit("[0-9]")) >= 3))
+    unseen = fields.where(~F.col("known") & (F.regexp_count("value", F.lit("[0-9]")) >= DIGITS))
     span = F.struct(F.lit(FOUND).alias("kind"), "start", "end")
-    more = (unseen.join(trusted_labels(fields, work, **options), "label", "left_semi")
-            .groupBy("row").agg(F.collect_list(span).alias("more")))
+    more = (unseen.join(trusted_patterns(docs, fields, work, **options), "label", "left_semi")
+            .groupBy("row").agg(F.collect_set(span).alias("more")))
     return found.join(more, "row", "left").select(
         "doc_id", F.concat("entities", F.coalesce("more", F.array().cast(SPANS))).alias("personal"))
 

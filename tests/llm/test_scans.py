@@ -62,3 +62,17 @@ def test_labels_of_known_entities_reveal_unknown_identifiers(spark, odd_docs, no
     assert all(x["kind"] == "email" for i in range(12) for x in found[i])
     assert find_personal_data(odd_docs).count() == odd_docs.count()
     assert find_personal_data(no_docs).count() == 0
+
+
+def test_words_around_known_entities_reveal_unknown_identifiers(spark):
+    # Numbers and addresses are made up for the test.
+    before = [f"{' '.join(prose(i, 4))} é my member number is +1 (555) 010-01{i:02} {' '.join(prose(50 + i, 4))}" for i in range(12)]
+    after = [f"{' '.join(prose(100 + i, 4))} user{i}@mail.example.com reaches my desk {' '.join(prose(150 + i, 4))}" for i in range(12)]
+    mixed = [f"{' '.join(prose(200 + i, 4))} come to us at {x}" for i, x in enumerate(
+        [f"10.0.0.{i}" for i in range(8)] + ["noon", "home", "night", "once", "dawn", "last", "sea"])]
+    unseen = ["hello, my member number is 12345678.", "Ask: QX-77-1234 reaches my desk", "do come to us at 20301", "the hall holds 12345678 people"]
+    texts = unseen + before + after + mixed
+    found = {r["doc_id"]: [(x["kind"], texts[r["doc_id"]][x["start"]:x["end"]]) for x in r["personal"]]
+             for r in find_personal_data(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
+    assert [found[i] for i in range(4)] == [[("context", "12345678")], [("context", "QX-77-1234")], [], []]
+    assert all(kind != "context" for i in range(4, len(texts)) for kind, _ in found[i])
