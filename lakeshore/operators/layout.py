@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.times import range_bucket
+from lakeshore.operators.tables import append_or_create, create_table_as
 from lakeshore.session import utc
 
 SOURCE = "lakeshore.partition.source"
@@ -34,10 +35,10 @@ class PartitionFilterRequired(Exception):
 def _save(df: DataFrame, name: str, partition_cols: Sequence[str],
           properties: Mapping[str, str] | None = None, mode: str = "overwrite") -> DataFrame:
     spark = df.sparkSession
-    writer = df.write.mode(mode).format("parquet")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.saveAsTable(name)
+    if mode == "append":
+        append_or_create(df, name, partition_cols)
+    else:
+        create_table_as(df, name, partition_cols)
     if properties:
         set_table_options(spark, name, properties)
     return spark.table(name)

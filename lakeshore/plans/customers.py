@@ -15,9 +15,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.operators.layout import set_table_options, table_options
 from lakeshore.operators.relational import case_when
-from lakeshore.operators.tables import append_or_create, create_table_as, table_exists
-from lakeshore.session import configure, read_table, run_database, staged
+from lakeshore.operators.tables import (
+    append_or_create,
+    create_table,
+    create_table_as,
+    delete_keys,
+    replacement,
+    restore_interrupted,
+    table_exists,
+)
+from lakeshore.session import configure, read_table, run_database
 from lakeshore.sources.files import csv_scan_inferred
 
 
@@ -62,16 +71,29 @@ def customer_daily_load(open_signups: Callable[[], DataFrame], run_date: dt.date
 
 
 PLATFORM = {"WEB": "Web"}
+LOADS = "lakeshore.loads"  # option holding the number of the last load
 MASTER_COLUMNS = ["customer_id", "email", "join_date", "platform", "first_day", "last_day", "day_count"]
 
 
+def merged_days(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
+    """The days that a master table holds, and the number of its last load.
+
+    The days of a load are recorded before its table takes the old one's
+    place, and count once it has: the table carries the load's number.
+    """
+    ledger = f"{table}_days"
+    create_table(spark, ledger, "day DATE, load INT", partitioned_by=["load"])
+    last = int(table_options(spark, table, [LOADS]).first()["option_value"]) if table_exists(spark, table) else 0
+    return spark.table(ledger).where(F.col("load") <= last), last
+
+
 def customer_master_load(open_signups: Callable[[], DataFrame], run_date: dt.date, table: str,
                          timeout_s: float = 86_400.0, poll_s: float = 300.0) -> DataFrame:
     """Merge customer files into one lasting table with a single row per customer.
 
     Waits for the file of ``run_date`` and leaves the table unchanged if it
-    never arrives.  Then every file after the last one merged, up to that
-    day, is taken in; a day that was merged before changes nothing.
+    never arrives.  Then every file up to that day that was not merged before
+    is taken in, however late it came; a merged day changes nothing any more.
 
     A customer's details come from the last file holding them; of several
     rows there, the one that sorts first by email, join date and platform
@@ -80,25 +102,29 @@ def customer_master_load(open_signups: Callable[[], DataFrame], run_date: dt.dat
     wait_for_rows(lambda: open_signups().where(F.col("source_file") == day_file(run_date)), timeout_s, poll_s)
     signups = open_signups()
     spark = signups.sparkSession
-    exists = table_exists(spark, table)
-    done = spark.table(table).agg(F.max("last_day")).first()[0] if exists else None
+    restore_interrupted(spark, table)
+    done, last = merged_days(spark, table)
     day = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})\.csv$", 1))
     new = signups.withColumn("day", day).where(F.col("day") <= F.lit(run_date))
-    new = new if done is None else new.where(F.col("day") > F.lit(done))
+    # One entry per file.  A file that arrives from here on waits for the next load.
+    days = new.select("day").distinct().join(done, "day", "left_anti").collect()
+    spark.sql(f"INSERT OVERWRITE TABLE {table}_days PARTITION (load = {last + 1}) SELECT day FROM {{days}}",
+              days=spark.createDataFrame(days, "day date"))
     platform = case_when("data_source", PLATFORM, "Mobile")
     details = F.struct(F.col("email").isNull().alias("no_email"), "email", F.col("join_date").isNull().alias("no_date"),
                        "join_date", platform.alias("platform"))
-    daily = new.groupBy("customer_id", "day").agg(F.min(details).alias("d"))
+    daily = new.where(F.col("day").isin([r["day"] for r in days])).groupBy("customer_id", "day").agg(F.min(details).alias("d"))
     states = daily.select("customer_id", "d.email", "d.join_date", "d.platform", F.col("day").alias("first_day"),
                           F.col("day").alias("last_day"), F.lit(1).cast("long").alias("day_count"))
-    if exists:
+    if table_exists(spark, table):
         states = spark.table(table).select(*MASTER_COLUMNS).union(states)
     latest = F.max_by(F.struct("email", "join_date", "platform"), "last_day")
     merged = states.groupBy("customer_id").agg(latest.alias("d"), F.min("first_day").alias("first_day"),
                                                F.max("last_day").alias("last_day"), F.sum("day_count").alias("day_count"))
-    # Staged, because a table cannot be replaced while it is being read.
-    with staged(merged.select("customer_id", "d.*", "first_day", "last_day", "day_count"), "customer_master") as rows:
-        return create_table_as(rows, table)
+    with replacement(spark, table) as fresh:
+        merged.select("customer_id", "d.*", "first_day", "last_day", "day_count").write.format("parquet").saveAsTable(fresh)
+        set_table_options(spark, fresh, {LOADS: last + 1})
+    return spark.table(table)
 
 
 def run_customer_master_load(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
@@ -121,6 +147,25 @@ s AS (SELECT customer_id, min(day) AS first_day, max(day) AS last_day, count(DIS
 SELECT customer_id, email, join_date, platform, first_day, last_day, day_count FROM f JOIN s USING (customer_id) WHERE n = 1"""
 
 
+def erase_customers(spark: SparkSession, requests: DataFrame, signups: str, customers: str) -> DataFrame:
+    """Remove every row of the customers in ``requests`` (customer_id) from the stored sign-ups and the customer table.
+
+    Sign-ups are stored by source_file; files without a requested customer
+    are not touched.  Returns and stores, per source_file, the rows removed
+    and kept, counted in the table before and after.  A run that failed can
+    be repeated, and a second run removes nothing.
+    """
+    report = f"{signups}_erasure"
+    asked = requests.select("customer_id").distinct()
+    create_table_as(spark.table(signups).groupBy("source_file").agg(F.count("*").alias("before")), report)
+    for table in (signups, customers):
+        delete_keys(spark, table, asked)
+    after = spark.table(signups).groupBy("source_file").agg(F.count("*").alias("after"))
+    kept = F.coalesce("after", F.lit(0))
+    return create_table_as(spark.table(report).join(after, "source_file", "left")
+                           .select("source_file", (F.col("before") - kept).alias("rows_removed"), kept.alias("rows_kept")), report)
+
+
 def sheet_append(spark: SparkSession, paths: str | list[str], table: str, as_text: bool = True) -> DataFrame:
     """Append spreadsheet CSV exports to ``table``, keeping its earlier rows.
 

@@ -1,4 +1,4 @@
-"""Row counts of tables per run, kept beside those of earlier runs, and how much each table grew."""
+"""Row counts of tables per run, kept beside those of earlier runs, how much each table grew, and growth out of the ordinary."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.tables import create_table
@@ -46,3 +46,61 @@ def run_table_growth(spark: SparkSession, root: str, database: str | None = None
     store = f"{database or run_database(spark, 'growth')}.table_counts"
     record_counts(spark, {name: read_table(spark, root, name) for name in names}, run_date or dt.datetime.now(dt.timezone.utc).date(), store)
     return table_growth(spark, store)
+
+
+TABLE = ["dataset_name", "table_name"]
+WEEKS = 8        # earlier weeks that show a table's usual growth
+LEAST_WEEKS = 4  # of them that must have statistics
+SPREADS = 8.0    # distance from the usual growth, in median distances,
+SHARE = 0.5      # and as a share of the usual growth, beyond which a run is reported
+
+
+def median_of(values: Column) -> Column:
+    """The median of an array without nulls."""
+    low, high = F.array_sort(values)[F.floor((F.size(values) - 1) / 2).cast("int")], F.array_sort(values)[F.floor(F.size(values) / 2).cast("int")]
+    return (low + high) / 2.0
+
+
+def growth_alerts(statistics: DataFrame, weeks: int = WEEKS, least_weeks: int = LEAST_WEEKS, spreads: float = SPREADS,
+                  share: float = SHARE) -> DataFrame:
+    """Runs in which a table grew unlike it usually does.
+
+    ``statistics`` has one row count per table and date (repeated rows count
+    once).  Growth is the change since the table's previous date.  What is
+    usual is the median change between the same two days of the week in
+    earlier weeks, so tables that load once a week or rest at weekends are
+    not reported for it.
+    """
+    counts = statistics.select(*TABLE, "stats_collect_date", "record_count").dropDuplicates([*TABLE, "stats_collect_date"])
+    order = Window.partitionBy(*TABLE).orderBy("stats_collect_date")
+    runs = (counts.withColumn("previous_date", F.lag("stats_collect_date").over(order))
+            .withColumn("growth", F.col("record_count") - F.lag("record_count").over(order)).where("previous_date IS NOT NULL"))
+    earlier = runs.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    for column, start in (("now", "stats_collect_date"), ("before", "previous_date")):
+        past = counts.select(*TABLE, F.col("stats_collect_date").alias("day"), F.col("record_count").alias(column))
+        earlier = earlier.withColumn("day", F.date_sub(start, F.col("week") * 7)).join(past, [*TABLE, "day"]).drop("day")
+    run = [*TABLE, "stats_collect_date", "previous_date", "record_count", "growth"]
+    return (earlier.groupBy(*run).agg(F.collect_list(F.col("now") - F.col("before")).alias("changes"))
+            .where(F.size("changes") >= least_weeks).withColumn("usual_growth", median_of(F.col("changes")))
+            .withColumn("spread", median_of(F.transform("changes", lambda x: F.abs(x - F.col("usual_growth")))))
+            .where((F.abs(F.col("growth") - F.col("usual_growth")) > spreads * F.col("spread"))
+                   & (F.abs(F.col("growth") - F.col("usual_growth")) > share * F.abs("usual_growth")))
+            .select(*run, "usual_growth"))
+
+
+def run_table_growth_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Runs in which a table's growth departed from its usual growth, over the stored table statistics."""
+    configure(spark)
+    return growth_alerts(read_table(spark, root, "stats_history"))
+
+
+GROWTH_ALERT_SQL = """
+WITH s AS (SELECT DISTINCT dataset_name, table_name, stats_collect_date AS d, record_count AS n FROM stats_history),
+r AS (SELECT *, lag(d) OVER w AS p, n - lag(n) OVER w AS growth FROM s WINDOW w AS (PARTITION BY dataset_name, table_name ORDER BY d)),
+c AS (SELECT r.*, a.n - b.n AS change FROM r, range(1, 9) AS k(k), s AS a, s AS b
+      WHERE a.dataset_name = r.dataset_name AND a.table_name = r.table_name AND a.d = r.d - CAST(7 * k AS INT)
+        AND b.dataset_name = r.dataset_name AND b.table_name = r.table_name AND b.d = r.p - CAST(7 * k AS INT)),
+u AS (SELECT dataset_name, table_name, d, p, n, growth, median(change) AS usual, list(change) AS changes FROM c GROUP BY ALL HAVING count(*) >= 4),
+v AS (SELECT u.*, (SELECT median(abs(x - usual)) FROM unnest(changes) AS t(x)) AS spread FROM u)
+SELECT dataset_name, table_name, d AS stats_collect_date, p AS previous_date, n AS record_count, growth, CAST(usual AS DOUBLE) AS usual_growth
+FROM v WHERE abs(growth - usual) > 8 * spread AND abs(growth - usual) > abs(usual) / 2"""

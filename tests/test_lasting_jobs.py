@@ -6,8 +6,10 @@ import base64
 import datetime as dt
 import json
 
+import pytest
+
 from lakeshore.__main__ import main
-from lakeshore.plans import growth
+from lakeshore.plans import customers, growth
 from lakeshore.session import run_database, run_folder
 from lakeshore.streaming import access
 
@@ -41,6 +43,37 @@ def test_access_state_survives_stops_late_and_repeated_messages(spark):
     assert sorted(r["reason"] for r in spark.table(f"{db}.rejects").collect()) == ["invalid_base64", "invalid_time"]
 
 
+def test_a_customer_file_that_arrives_late_is_merged_once(spark, monkeypatch):
+    table, arrived = f"{run_database(spark, 'late_files')}.master", [1, 3]
+    schema = "source_file string, customer_id long, email string, join_date date, data_source string"
+
+    def signups():
+        return spark.createDataFrame([(f"customer_data/2024-01-0{d}.csv", c, f"day{d}", None, "WEB") for d in arrived for c in (d, 9)], schema)
+
+    def load(day):
+        return {r["customer_id"]: (r["email"], r["first_day"].day, r["last_day"].day, r["day_count"])
+                for r in customers.customer_master_load(signups, dt.date(2024, 1, day), table, timeout_s=0).collect()}
+
+    assert load(3) == {1: ("day1", 1, 1, 1), 3: ("day3", 3, 3, 1), 9: ("day3", 1, 3, 2)}
+    arrived.append(2)
+    with monkeypatch.context() as patch:  # stops after recording the day, before the table is replaced
+        patch.setattr(customers, "set_table_options", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load(3)
+    expected = {1: ("day1", 1, 1, 1), 2: ("day2", 2, 2, 1), 3: ("day3", 3, 3, 1), 9: ("day3", 1, 3, 3)}
+    assert load(3) == expected
+    assert load(3) == load(2) == expected
+
+
+def test_growth_alerts_compare_with_earlier_weeks(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(70)]
+    weekly = [("d", "weekly", x, 1000 * (n // 7)) for n, x in enumerate(days)]
+    jump = [("d", "jump", x, 10 * n + (5000 if n >= 60 else 0)) for n, x in enumerate(days) if n != 59]
+    rows = spark.createDataFrame(weekly + jump + jump[:3], "dataset_name string, table_name string, stats_collect_date date, record_count long")
+    assert [(r["table_name"], r["stats_collect_date"], r["previous_date"], r["growth"], r["usual_growth"]) for r in growth.growth_alerts(rows).collect()] == [
+        ("jump", days[60], days[58], 5020, 20.0)]
+
+
 def test_growth_keeps_earlier_counts_and_replaces_a_days_own(spark):
     store = f"{run_database(spark, 'growth')}.counts"
     for day, n in ((1, 5), (2, 7), (2, 9)):
