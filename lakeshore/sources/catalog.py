@@ -38,18 +38,39 @@ def _location(spark: SparkSession, qualified: str) -> str:
     return rows.select("data_type").first()[0]
 
 
-def table_stats(spark: SparkSession, dataset: str, as_of: dt.date) -> DataFrame:
-    """Per base table: row count, last change and size (decimal GB) of its data files.
+class TablesNotRead(Exception):
+    """Some tables could not be read; the statistics of all others were recorded."""
 
-    Everything is computed before this returns, so a table that cannot be
-    read fails here.  Only one row per table reaches the driver.
-    """
-    tables = base_tables(spark, dataset)
+
+def row_counts(spark: SparkSession, dataset: str, tables: Sequence[str], unread: dict[str, Exception]) -> dict[str, int]:
+    """Rows per table.  Where a job over many tables fails, each is read by itself, and failures go to ``unread``."""
     counts: dict[str, int] = {}
     for at in range(0, len(tables), TABLES_PER_JOB):
-        counts |= dict(reduce(DataFrame.union, [
-            spark.table(f"`{dataset}`.`{t}`").agg(F.count("*").alias("n")).select(F.lit(t), "n")
-            for t in tables[at:at + TABLES_PER_JOB]]).collect())
+        group = tables[at:at + TABLES_PER_JOB]
+        try:
+            counts |= dict(reduce(DataFrame.union, [
+                spark.table(f"`{dataset}`.`{t}`").agg(F.count("*").alias("n")).select(F.lit(t), "n") for t in group]).collect())
+        except Exception as error:
+            if len(tables) == 1:
+                unread[f"{dataset}.{group[0]}"] = error
+            else:
+                for table in group:
+                    counts |= row_counts(spark, dataset, [table], unread)
+    return counts
+
+
+def table_stats(spark: SparkSession, dataset: str, as_of: dt.date, unread: dict[str, Exception] | None = None) -> DataFrame:
+    """Per base table: row count, last change and size (decimal GB) of its data files.
+
+    Everything is computed before this returns.  A table that cannot be read
+    fails here, or is left out and added to ``unread`` where that is given.
+    Only one row per table reaches the driver.
+    """
+    failed: dict[str, Exception] = {} if unread is None else unread
+    counts = row_counts(spark, dataset, base_tables(spark, dataset), failed)
+    if failed and unread is None:
+        raise next(iter(failed.values()))
+    tables = list(counts)
     files = file_listings(spark, {t: _location(spark, f"`{dataset}`.`{t}`") for t in tables})
     data_files = files.filter(~F.regexp_extract("path", r"([^/]*)$", 1).rlike(r"^[_.]"))
     sizes = {table: (changed, size) for table, changed, size in data_files.groupBy("label").agg(
@@ -86,17 +107,25 @@ def replace_snapshot(spark: SparkSession, stats: DataFrame, table: str, as_of: d
 
 def stats_snapshot(spark: SparkSession, datasets: Sequence[str], as_of: dt.date, table: str,
                    staging: str, skip_failures: bool) -> list[str]:
-    """Record the statistics of ``datasets``; returns the datasets recorded."""
-    parts, done = [], []
+    """Record the statistics of ``datasets``; returns the datasets recorded.
+
+    With ``skip_failures``, databases that cannot be listed are skipped.
+    Tables that cannot be read raise an error once all others are recorded.
+    """
+    parts, done, unread = [], [], {}
     for ds in datasets:
         try:
-            parts.append(table_stats(spark, ds, as_of))
-            done.append(ds)
+            base_tables(spark, ds)
         except Exception:
             if not skip_failures:
                 raise
+            continue
+        parts.append(table_stats(spark, ds, as_of, unread))
+        done.append(ds)
     if parts:
         replace_snapshot(spark, reduce(DataFrame.unionByName, parts), table, as_of, done, staging)
+    if unread:
+        raise TablesNotRead(f"not read: {', '.join(unread)}") from next(iter(unread.values()))
     return done
 
 

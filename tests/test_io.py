@@ -92,6 +92,29 @@ def test_sinks_write_what_readers_read(spark, sf001):
     assert sorted(spark.read.schema(df.schema).json(folder + "/json").collect()) == sorted(df.collect())
 
 
+def test_remote_ranges_hold_equally_many_rows_despite_gaps(spark):
+    url = f"jdbc:derby:{run_folder(spark, 'gaps')}/db;create=true"
+    ids = [*range(0, 400), *(10**12 + i for i in range(400)), 7 * 10**15, None]
+    jdbc_sink(spark.createDataFrame([(x,) for x in ids], "id long"), url, "gaps", partitions=1)
+    rows = jdbc_query(spark, url, "SELECT id FROM gaps", split_by="id", connections=4)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(ids) and len(sizes) == 4 and max(sizes) < 1.3 * len(ids) / 4
+    assert sorted(str(r["id"]) for r in rows.collect()) == sorted(map(str, ids))
+
+
+def test_statistics_name_the_tables_that_cannot_be_read(spark):
+    db, stats = run_database(spark, "broken_stats"), f"{run_database(spark, 'stats')}.s"
+    for name in ("a", "b", "c"):
+        spark.range(3).write.saveAsTable(f"{db}.{name}")
+    folder = spark.sql(f"DESCRIBE TABLE EXTENDED {db}.b").where("col_name = 'Location'").first()["data_type"].removeprefix("file:")
+    with open(f"{folder}/part-broken.parquet", "w") as file:
+        file.write("not a Parquet file")
+    day = dt.date(2024, 4, 1)
+    with pytest.raises(catalog.TablesNotRead, match=r"\.b$"):
+        catalog.stats_snapshot(spark, [db, "missing_database"], day, stats, run_folder(spark, "stats_staging"), skip_failures=True)
+    assert {(r["table_name"], r["record_count"]) for r in spark.table(stats).collect()} == {("a", 3), ("c", 3)}
+
+
 def test_table_changes(spark):
     db = run_database(spark, "tables_test")
     t = f"{db}.t"
