@@ -230,10 +230,31 @@ def expire_partitions(spark: SparkSession, name: str, as_of: dt.datetime, days:
 
 
 def require_partition_filter(spark: SparkSession, name: str, required: bool = True) -> None:
-    """Mark a table so that unbounded reads through ``scan_partitioned`` fail."""
+    """Mark a table so that unbounded reads through ``scan_partitioned`` and ``with_partition_filters`` fail."""
     set_table_options(spark, name, {REQUIRE_FILTER: required})
 
 
+def with_partition_filters(query: DataFrame) -> DataFrame:
+    """A query of any form, unless it reads all partitions of a table that requires a partition filter; then it fails here.
+
+    Looks at the optimised plan, subqueries included, before anything runs:
+    ``with_partition_filters(spark.sql("SELECT ..."))``.
+    """
+    plan = query._jdf.queryExecution().optimizedPlan()
+    nested = plan.subqueriesAll()
+    for part in [plan, *(nested.apply(i) for i in range(nested.size()))]:
+        leaves = part.collectLeaves()
+        for leaf in (leaves.apply(i) for i in range(leaves.size())):
+            if leaf.getClass().getSimpleName() != "LogicalRelation" or leaf.catalogTable().isEmpty():
+                continue
+            name = leaf.catalogTable().get().identifier().quotedString()
+            # Spark puts a list of files in the place of the whole catalogue once a filter picks partitions.
+            whole = leaf.relation().location().getClass().getSimpleName() == "CatalogFileIndex"
+            if whole and _properties(query.sparkSession, name).get(REQUIRE_FILTER, "false").lower() == "true":
+                raise PartitionFilterRequired(f"{name} requires a filter on its partition column")
+    return query
+
+
 def sweep_expired(spark: SparkSession, names: Sequence[str], as_of: dt.datetime) -> DataFrame:
     """Remove from each table the partitions its own setting no longer keeps, and report what went and what stayed.
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.operators.tables import create_table_as, table_exists, truncate_load
 from lakeshore.session import configure, run_database, run_folder
 from lakeshore.streaming.audit import CHANGE_COLUMNS, decode_audit_messages, policy_change_fields
 from lakeshore.streaming.jobs import table_file_stream
-from lakeshore.streaming.sinks import BATCH, create_output, read_output, run_to_tables
+from lakeshore.streaming.sinks import BATCH, run_to_tables
 
 DELTAS = "$.protoPayload.serviceData.policyDelta.bindingDeltas"
 DELTA_TYPE = "array<struct<action:string,role:string,member:string>>"
@@ -60,25 +61,28 @@ def access_change_job(messages: DataFrame, changes: str, rejects: str, checkpoin
                          checkpoint, "append", available_now)
 
 
-def access_state(changes: DataFrame) -> DataFrame:
-    """Grants whose latest change is an addition; at equal times a removal wins."""
-    latest = changes.groupBy(*GRANT).agg(F.max(F.struct("changed_at", "action")).alias("last"))  # 'REMOVE' sorts after 'ADD'
-    return latest.where("last.action = 'ADD'").select(*GRANT, F.col("last.changed_at").alias("granted_at"))
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The latest change of each grant; at equal times a removal wins.  Repeated and reordered changes make no difference."""
+    return (changes.groupBy(*GRANT).agg(F.max(F.struct("changed_at", "action")).alias("last"))  # 'REMOVE' sorts after 'ADD'
+            .select(*GRANT, "last.*"))
 
 
 def update_access_state(spark: SparkSession, changes: str, table: str) -> DataFrame:
-    """Bring the stored access state up to date with all changes stored so far.
+    """Bring the stored access state up to date and return the grants in force.
 
-    The new state is written beside the old one, which goes only afterwards.
+    ``table`` keeps the last change of every grant, removals too, so that a
+    late change finds what it came after.  Only partitions of ``changes``
+    that were not read before are merged into it; ``{table}_read`` names
+    those that were.  Reading one again, as after a stop, changes nothing.
     """
-    state = access_state(spark.table(changes))
-    create_output(spark, table, state.schema)
-    versions = [int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    version = max(versions, default=-1) + 1
-    state.withColumn(BATCH, F.lit(version).cast("bigint")).select(*spark.table(table).columns).write.insertInto(table)
-    for old in versions:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({BATCH} = {old})")
-    return read_output(spark, table)
+    stored = {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {changes}").collect()}
+    exists = table_exists(spark, table)
+    read = {r[0] for r in spark.table(f"{table}_read").collect()} if table_exists(spark, f"{table}_read") and exists else set()
+    if stored - read or not exists:
+        new = last_changes(spark.table(changes).where(F.col(BATCH).isin(list(stored - read))))
+        truncate_load(last_changes(spark.table(table).unionByName(new)) if exists else new, table)
+        create_table_as(spark.createDataFrame([(x,) for x in stored], f"{BATCH} bigint"), f"{table}_read")
+    return spark.table(table).where("action = 'ADD'").select(*GRANT, F.col("changed_at").alias("granted_at"))
 
 
 def changes_by_role(changes: DataFrame) -> DataFrame:

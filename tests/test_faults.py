@@ -65,6 +65,20 @@ def test_required_filter_accepts_only_the_partition_or_source_column(spark):
     assert layout.scan_partitioned(spark, name, lower=dt.datetime(2024, 1, 1)).count() == 1
 
 
+def test_a_required_filter_holds_for_any_query(spark):
+    name = f"{run_database(spark, 'any_query')}.t"
+    layout.partition_by_time(spark.range(3).select("id", F.expr("timestamp'2024-01-01' + make_dt_interval(int(id))").alias("at")), "at", "day", name)
+    unbounded = [f"SELECT * FROM {name}", f"SELECT count(*) FROM {name} WHERE id = 1", f"SELECT 1 WHERE 5 IN (SELECT id FROM {name})",
+                 f"SELECT * FROM {name} a JOIN (SELECT * FROM {name} WHERE bucket = '2024-01-01') b USING (id)"]
+    for query in unbounded:
+        layout.with_partition_filters(spark.sql(query))
+    layout.require_partition_filter(spark, name)
+    for query in unbounded:
+        with pytest.raises(layout.PartitionFilterRequired):
+            layout.with_partition_filters(spark.sql(query))
+    assert layout.with_partition_filters(spark.sql(f"SELECT * FROM {name} WHERE bucket >= '2024-01-02'")).count() == 2
+
+
 def test_times_do_not_depend_on_the_drivers_zone(spark, monkeypatch):
     name = f"{run_database(spark, 'zones')}.t"
     rows = spark.range(48).select("id", F.expr("timestamp'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, int(id))").alias("at"))

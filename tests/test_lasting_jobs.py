@@ -40,6 +40,10 @@ def test_access_state_survives_stops_late_and_repeated_messages(spark):
     assert [r["member"] for r in state.collect()] == ["u"]
     days = {(str(r["day"]), r["additions"], r["removals"]) for r in access.changes_by_role(spark.table(f"{db}.changes")).collect()}
     assert days == {("2024-01-01", 2, 1), ("2024-01-02", 1, 1)}
+    spark.sql(f"TRUNCATE TABLE {db}.changes")  # a later run needs only new changes
+    spark.createDataFrame([delivery(6, "2024-01-01T11:00:00Z", [change("ADD", "v"), change("ADD", "z")])], schema).write.mode("append").parquet(
+        f"{root}/policy_deliveries.parquet")  # late for v, whose removal was on the next day
+    assert sorted(r["member"] for r in access.run_policy_access_state(spark, root, db, checkpoint).collect()) == ["u", "z"]
     assert sorted(r["reason"] for r in spark.table(f"{db}.rejects").collect()) == ["invalid_base64", "invalid_time"]
 
 
