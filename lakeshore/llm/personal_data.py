@@ -28,6 +28,7 @@ FOUND = "context"   # the kind of spans found through their label or the words a
 ROUNDS = 3          # of scoring labels by values and values by labels
 SUPPORT = 5.0       # known values a label needs
 CONFIDENCE = 0.8    # share of a label's distinct values that must be known
+CONTEXT_SHARE = 1e-4  # of all values in contexts that one context needs
 DIGITS = 3          # an identifier of unlisted format has at least so many
 
 DIGIT = re.compile("[0-9]")
@@ -64,7 +65,7 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     """Spans of known formats: leftmost, not overlapping within a kind; invalid matches are passed over."""
     found = [("email", *x) for x in emails(text)] if "@" in text else []
     if DIGIT.search(text):
-        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(x) < 400 and int(x) < 256 for x in m[0].split("."))]
+        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(x) <= 3 and int(x or 0) < 256 for x in (y.lstrip("0") for y in m[0].split(".")))]
         for kind, pattern, least, most in (("card", CARD, 12, 19), ("phone", PHONE, 9, 15)):
             for m in pattern.finditer(text):
                 digits = "".join(DIGIT.findall(m[0]))
@@ -117,60 +118,82 @@ def extract(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([span_array(all_found), pa.array(all_fields, pa.list_(FIELD))], ["entities", "fields"])
 
 
-def ordinary_values(docs: DataFrame, contexts: np.ndarray) -> DataFrame:
-    """Distinct (label, value, known) rows of the other words that stand in some contexts."""
-    shared = docs.sparkSession.sparkContext.broadcast(contexts)
+def ordinary_values(docs: DataFrame, contexts: np.ndarray, limits: np.ndarray) -> DataFrame:
+    """The other words that stand in some contexts, as (label, value) rows.
+
+    ``contexts`` are sorted.  A context in which one task alone meets more
+    distinct words than its limit gets a null value instead: no further word
+    can make it trusted.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((contexts, limits))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, most = shared.value
+        words: dict[int, set[str]] = {}
+        hopeful = np.ones(len(keys), dtype=bool)
         for batch in batches:
-            pairs = set()
             for _, part in chunks(batch["text"]):
                 plain = part.to_pylist()
                 values = read_values(plain)[2]
-                hit = np.isin(values.contexts, shared.value) & ~(values.known | (values.digits >= DIGITS))[:, None]
-                for i, shape in np.argwhere(hit):
-                    value = plain[values.text[i]][values.start[i]:values.end[i]].lower()
-                    pairs.add((context_name(int(values.contexts[i, shape])), value))
-            yield pa.record_batch({"label": pa.array([x for x, _ in pairs], pa.string()), "value": pa.array([x for _, x in pairs], pa.string())})
-
-    rows = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(read, "label string, value string")
-    return rows.distinct().withColumn("known", F.lit(False))
+                place = np.searchsorted(keys, values.contexts).clip(max=len(keys) - 1)
+                ordinary = ~(values.known | (values.digits >= DIGITS))
+                for i, shape in np.argwhere((keys[place] == values.contexts) & hopeful[place] & ordinary[:, None]):
+                    at = int(place[i, shape])
+                    if hopeful[at]:
+                        found = words.setdefault(at, set())
+                        found.add(plain[values.text[i]][values.start[i]:values.end[i]].lower())
+                        if len(found) > most[at]:
+                            hopeful[at] = False
+                            del words[at]
+        pairs = [(at, x) for at, found in words.items() for x in found] + [(at, None) for at in np.flatnonzero(~hopeful)]
+        yield pa.record_batch({"label": pa.array([context_name(int(keys[at])) for at, _ in pairs], pa.string()),
+                               "value": pa.array([x for _, x in pairs], pa.string())})
+
+    return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(read, "label string, value string")
 
 
 def trusted_labels(fields: DataFrame, work: Workspace, rounds: int = ROUNDS, support: float = SUPPORT,
                    confidence: float = CONFIDENCE) -> DataFrame:
-    """Labels whose values are mostly identifiers, from (label, value, known) rows.
+    """Labels whose values are mostly identifiers, from (label, value, known) rows, with their number of values.
 
-    Each round scores labels by the mean score of their distinct values, then
+    A context also needs a share of all values in contexts.  In a large
+    corpus chance alone puts some known values into every frequent context,
+    and the share bounds how many contexts can pass, at any size.  Each round scores labels by the mean score of their distinct values, then
     values by the labels that hold them.  Known entities keep a score of 1.
     """
     pairs = work.keep(fields.groupBy("label", "value").agg(F.max("known").cast("double").alias("score")))
     first = pairs
+    in_context = F.col("label").startswith(MARK)
+    needed = F.when(in_context, max(support, CONTEXT_SHARE * pairs.where(in_context).count())).otherwise(support)
     for step in range(rounds):
-        labels = pairs.groupBy("label").agg(F.sum("score").alias("support"), F.avg("score").alias("confidence"))
-        labels = work.keep(labels.where((F.col("support") >= support) & (F.col("confidence") >= confidence)))
+        labels = pairs.groupBy("label").agg(F.sum("score").alias("support"), F.avg("score").alias("confidence"),
+                                             F.count("*").alias("n_values"))
+        labels = work.keep(labels.where((F.col("support") >= needed) & (F.col("confidence") >= confidence)))
         if step < rounds - 1:
             vouched = work.keep(  # so that the join below can split a value that stands under very many labels
                 first.join(labels, "label").groupBy("value")
                 .agg((1 - F.exp(F.sum(F.log(1.000001 - F.col("confidence"))))).alias("vouched")))
             pairs = first.join(vouched, "value", "left").select(
                 "label", "value", F.greatest("score", F.coalesce("vouched", F.lit(0.0))).alias("score"))
-    return labels.select("label")
+    return labels.select("label", "n_values")
 
 
-def trusted_patterns(docs: DataFrame, fields: DataFrame, work: Workspace, **options) -> DataFrame:
+def trusted_patterns(docs: DataFrame, fields: DataFrame, work: Workspace, confidence: float = CONFIDENCE, **options) -> DataFrame:
     """Labels and contexts whose values are mostly identifiers.
 
     Contexts are scored twice: over values that may be identifiers, and those
     that pass over all words that stand in them anywhere.
     """
-    hopeful = trusted_labels(fields, work, **options)
-    contexts = [int(x["label"][len(MARK):], 16) for x in hopeful.where(F.col("label").startswith(MARK)).collect()]
-    if not contexts:
+    hopeful = trusted_labels(fields, work, confidence=confidence, **options)
+    # At most 1 / CONTEXT_SHARE contexts.
+    found = sorted((int(x["label"][len(MARK):], 16), x["n_values"]) for x in hopeful.where(F.col("label").startswith(MARK)).collect())
+    if not found:
         return hopeful
-    others = ordinary_values(docs, np.array(contexts, dtype=np.uint64))
-    seen = fields.select("label", "value", "known").join(hopeful, "label", "left_semi")
-    return trusted_labels(seen.union(others), work, **options)
+    contexts, values = (np.array(x, dtype=np.uint64) for x in zip(*found, strict=True))
+    others = work.keep(ordinary_values(docs, contexts, values * (1 / confidence - 1) + 1e-6))
+    seen = (fields.select("label", "value", "known").join(hopeful, "label", "left_semi")
+            .union(others.where("value IS NOT NULL").withColumn("known", F.lit(False))))
+    return trusted_labels(seen.join(others.where("value IS NULL"), "label", "left_anti"), work, confidence=confidence, **options)
 
 
 def find_personal_data(docs: DataFrame, **options) -> DataFrame:

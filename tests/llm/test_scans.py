@@ -45,6 +45,8 @@ def test_entities():
     text = "a.b@mail.example.com, 10.0.0.256, 10.0.0.25, 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-0199"
     assert [(kind, text[a:b]) for kind, a, b in entities(text)] == [
         ("email", "a.b@mail.example.com"), ("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-0199")]
+    padded = f"10.0.0.{'0' * 5000}7"  # leading zeros don't make a part larger
+    assert entities(f"{padded} 1.2.3.{'0' * 500}256") == [("ip", 0, len(padded))]
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     draw = random.Random(3)
     for _ in range(5000):
