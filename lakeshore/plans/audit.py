@@ -8,14 +8,13 @@ rejected lines is one pass; both outputs are written from it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.payloads import is_json, read_fields
 from lakeshore.functions.strings import split_count, split_part, strip_trailing
 from lakeshore.operators.tables import truncate_load
-from lakeshore.session import configure, read_table, run_database, run_folder
+from lakeshore.session import configure, read_table, run_database, run_folder, staged
 from lakeshore.sinks.files import json_lines_sink, text_sink
 
 ENTRY_COLUMNS = ["user", "job_type", "info_type", "timestamp"]
@@ -83,12 +82,9 @@ def audit_log_load(lines: DataFrame, table: str, counts_path: str, rejects_path:
     counts (computed from the stored table, not by parsing again) to
     ``counts_path`` as one JSON object per line.
     """
-    classified = classify_audit_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with staged(classify_audit_lines(lines), "audit_lines") as classified:
         stored = truncate_load(audit_entries(classified), table)
         audit_rejects(classified).write.mode("errorifexists").parquet(rejects_path)
-    finally:
-        classified.unpersist()
     json_lines_sink(audit_job_counts(stored), counts_path)
     return stored
 

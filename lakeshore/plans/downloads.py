@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators import layout
 from lakeshore.operators.relational import count_by_time, min_max, top_k
 from lakeshore.operators.tables import delete_where
-from lakeshore.session import configure, read_table, run_database, run_folder
+from lakeshore.session import configure, read_table, run_database, run_folder, staged
 from lakeshore.sinks.files import avro_schema, avro_sink
 from lakeshore.sources.files import avro_scan
 from lakeshore.sources.jdbc import jdbc_sink
@@ -113,21 +112,17 @@ def downloads_etl(records: DataFrame, avro_path: str, rejects_path: str, jdbc_ur
     """One read of the records feeding two branches and their sinks.
 
     Only the rows either branch can use, and only the five fields they
-    read, are kept (memory, spilling to disk) for the two writes, so the
-    source is scanned once.  The by-country counts go to Avro files, rows
+    read, are staged in the shared folder for the two writes, so the source
+    is scanned once.  The by-country counts go to Avro files, rows
     with a null key to ``rejects_path``, and the by-OS counts are appended
     to a remote table.  Returns the by-country rows as written.
     """
     fields = download_fields(records)
-    shared = fields.filter(_python_rows(fields, prefix) | _system_rows(fields, os_name)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
+    with staged(fields.filter(_python_rows(fields, prefix) | _system_rows(fields, os_name)), "download_fields") as shared:
         by_country, rejects = by_country_from_fields(shared, prefix)
         avro_sink(by_country, avro_path, BY_COUNTRY_AVRO)
         rejects.write.mode("errorifexists").parquet(rejects_path)
         jdbc_sink(by_os_from_fields(shared, os_name), jdbc_url, jdbc_table, BY_OS_COLUMN_TYPES)
-    finally:
-        shared.unpersist()
     return avro_scan(records.sparkSession, avro_path)
 
 

@@ -7,14 +7,13 @@ matches are ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import has_any_token
 from lakeshore.functions.payloads import read_fields
 from lakeshore.operators.tables import truncate_load
-from lakeshore.session import configure, read_table, run_database, run_folder
+from lakeshore.session import configure, read_table, run_database, run_folder, staged
 
 NOT_PLAYED = ["NotBatted", "NotBowled"]
 MATCH_TYPE = "array<struct<MatchNo string, RunsScored string, Wickets string>>"
@@ -49,12 +48,9 @@ def player_rejects(parsed: DataFrame) -> DataFrame:
 
 def player_totals(lines: DataFrame, table: str, rejects_path: str) -> DataFrame:
     """The whole player job: parse once, quarantine bad lines, replace ``table``."""
-    parsed = parse_player_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with staged(parse_player_lines(lines), "player_lines") as parsed:
         player_rejects(parsed).write.mode("errorifexists").parquet(rejects_path)
         return truncate_load(player_totals_from(parsed), table)
-    finally:
-        parsed.unpersist()
 
 
 def run_player_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -8,13 +8,12 @@ only 'BUY' adds, everything else subtracts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.strings import split_count, split_part
 from lakeshore.operators.tables import truncate_load
-from lakeshore.session import configure, read_table, run_database, run_folder
+from lakeshore.session import configure, read_table, run_database, run_folder, staged
 
 
 def classify_trade_lines(lines: DataFrame) -> DataFrame:
@@ -47,12 +46,9 @@ def trade_rejects(classified: DataFrame) -> DataFrame:
 
 def trade_net_quantity(lines: DataFrame, table: str, rejects_path: str) -> DataFrame:
     """The whole trade job: classify once, quarantine rejects, replace ``table``."""
-    classified = classify_trade_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with staged(classify_trade_lines(lines), "trade_lines") as classified:
         trade_rejects(classified).write.mode("errorifexists").parquet(rejects_path)
         return truncate_load(net_quantity(classified), table)
-    finally:
-        classified.unpersist()
 
 
 def run_trade_net_quantity(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.operators.tables import create_table, truncate_load
 from lakeshore.sources.listing import file_listings
 
 TABLES_PER_JOB = 50
@@ -59,15 +60,52 @@ def row_counts(spark: SparkSession, dataset: str, tables: Sequence[str], unread:
     return counts
 
 
-def table_stats(spark: SparkSession, dataset: str, as_of: dt.date, unread: dict[str, Exception] | None = None) -> DataFrame:
+FILE_COUNTS_DDL = "table_name STRING, file_path STRING, changed TIMESTAMP, row_count BIGINT"
+
+
+def row_counts_by_file(spark: SparkSession, dataset: str, tables: Sequence[str], store: str) -> dict[str, int]:
+    """Rows per table, reading only files that are new or changed since the last count.
+
+    ``store`` keeps the rows of every data file; files that are gone drop out
+    of it.  Files are listed without being opened.
+    """
+    create_table(spark, store, FILE_COUNTS_DDL)
+    key = ["table_name", "file_path", "changed"]
+    names = {t: f"{dataset}.{t}" for t in tables}
+    of_file = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_modification_time").alias("changed")]
+    live = reduce(DataFrame.union, [
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_location(spark, f"`{dataset}`.`{t}`"))
+        .select(F.lit(name).alias("table_name"), *of_file) for t, name in names.items()])
+    new = live.join(spark.table(store), key, "left_anti")
+    since = {r[0]: r[1] for r in new.groupBy("table_name").agg(F.min("changed")).collect()}
+    counted = live.join(spark.table(store), key).select(*key, "row_count")
+    for table, name in names.items():
+        if name in since:
+            rows = spark.table(f"`{dataset}`.`{table}`").where(F.col("_metadata.file_modification_time") >= F.lit(since[name]))
+            found = rows.groupBy(*of_file).agg(F.count("*").alias("row_count"))
+            counted = counted.union(new.where(F.col("table_name") == name).join(found, key[1:], "left")
+                                    .select(*key, F.coalesce("row_count", F.lit(0))))
+    others = spark.table(store).where(~F.col("table_name").isin(list(names.values())))
+    truncate_load(counted.union(others), store)
+    held = dict(spark.table(store).groupBy("table_name").agg(F.sum("row_count")).collect())
+    return {t: held.get(name, 0) for t, name in names.items()}
+
+
+def table_stats(spark: SparkSession, dataset: str, as_of: dt.date, unread: dict[str, Exception] | None = None,
+                file_counts: str | None = None) -> DataFrame:
     """Per base table: row count, last change and size (decimal GB) of its data files.
 
     Everything is computed before this returns.  A table that cannot be read
     fails here, or is left out and added to ``unread`` where that is given.
-    Only one row per table reaches the driver.
+    Only one row per table reaches the driver.  With ``file_counts``, a table
+    that keeps the rows of every file, only changed files are read.
     """
     failed: dict[str, Exception] = {} if unread is None else unread
-    counts = row_counts(spark, dataset, base_tables(spark, dataset), failed)
+    names = base_tables(spark, dataset)
+    if file_counts and names:
+        counts = row_counts_by_file(spark, dataset, names, file_counts)
+    else:
+        counts = row_counts(spark, dataset, names, failed)
     if failed and unread is None:
         raise next(iter(failed.values()))
     tables = list(counts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,26 @@ def test_statistics_name_the_tables_that_cannot_be_read(spark):
     assert {(r["table_name"], r["record_count"]) for r in spark.table(stats).collect()} == {("a", 3), ("c", 3)}
 
 
+def test_a_second_count_reads_only_changed_files(spark):
+    db, store = run_database(spark, "file_counts"), f"{run_database(spark, 'stats')}.files"
+    create_table(spark, f"{db}.t", "id BIGINT, p INT", partitioned_by=["p"])
+    spark.range(0, 10, 1, 2).selectExpr("id", "cast(id % 2 AS int) AS p").write.insertInto(f"{db}.t")
+    spark.range(4).write.saveAsTable(f"{db}.u")
+    assert catalog.row_counts_by_file(spark, db, ["t", "u"], store) == {"t": 10, "u": 4}
+    folder = spark.sql(f"DESCRIBE TABLE EXTENDED {db}.t").where("col_name = 'Location'").first()["data_type"].removeprefix("file:")
+    for path, _, files in os.walk(folder):  # broken, but unchanged to the eye: reading one again would fail
+        for name in files:
+            if name.endswith(".parquet"):
+                stat = os.stat(f"{path}/{name}")
+                with open(f"{path}/{name}", "r+b") as file:
+                    file.truncate(3)
+                os.utime(f"{path}/{name}", ns=(stat.st_atime_ns, stat.st_mtime_ns))
+    time.sleep(1.1)
+    spark.range(3).selectExpr("id", "7 AS p").write.insertInto(f"{db}.t")
+    stats = catalog.table_stats(spark, db, dt.date(2024, 4, 1), file_counts=store)
+    assert {(r["table_name"], r["record_count"]) for r in stats.collect()} == {("t", 13), ("u", 4)}
+
+
 def test_table_changes(spark):
     db = run_database(spark, "tables_test")
     t = f"{db}.t"
