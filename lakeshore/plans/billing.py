@@ -15,7 +15,7 @@ independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.arrays import array_field_join, array_field_sum
@@ -229,6 +229,11 @@ GROUP BY 1, 2"""
 # ------------------------------------------------------------- daily spending
 
 
+def dollar_value() -> Column:
+    """A charge after credits in US dollars, at its own rate (units of its currency per dollar)."""
+    return (F.col("cost") + F.coalesce(array_field_sum("credits", "amount"), F.lit(0.0))) / F.col("currency_conversion_rate")
+
+
 def billing_daily_spend(billing: DataFrame) -> DataFrame:
     """Each project's cost after credits per UTC day in US dollars, and over the seven days to that day.
 
@@ -237,10 +242,9 @@ def billing_daily_spend(billing: DataFrame) -> DataFrame:
     no row and add nothing to the seven-day cost.  The window runs over daily
     sums, so a project with very many charges stays small.
     """
-    credits = F.coalesce(array_field_sum("credits", "amount"), F.lit(0.0))
     daily = (billing.where("currency_conversion_rate > 0")
              .groupBy(F.col("project.id").alias("project_id"), F.to_date("usage_start_time").alias("day"))
-             .agg(F.sum((F.col("cost") + credits) / F.col("currency_conversion_rate")).alias("cost_usd")))
+             .agg(F.sum(dollar_value()).alias("cost_usd")))
     week = Window.partitionBy("project_id").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return daily.withColumn("cost_usd_7d", F.sum("cost_usd").over(week))
 
@@ -258,3 +262,42 @@ WITH d AS (
 SELECT project_id, day, cost_usd, (SELECT sum(e.cost_usd) FROM d e
        WHERE e.project_id IS NOT DISTINCT FROM d.project_id AND e.day BETWEEN d.day - 6 AND d.day) AS cost_usd_7d
 FROM d"""
+
+
+def billing_chargeback(billing: DataFrame, key: str = "team") -> DataFrame:
+    """Each invoice month's full cost in US dollars, charged to the teams that its charges are labelled with.
+
+    Cost without a team is shared out in proportion to the teams' direct
+    cost.  In a month without direct cost it stays under a null team.
+    Charges without a positive conversion rate are left out.
+    """
+    label = F.get(F.filter("labels", lambda x: x["key"] == key), F.lit(0))["value"]
+    costs = (billing.where("currency_conversion_rate > 0")
+             .groupBy(F.col("invoice.month").alias("month"), F.nullif(label, F.lit("")).alias("team")).agg(F.sum(dollar_value()).alias("cost")))
+    month = Window.partitionBy("month")  # a handful of sums per month
+    owned = F.col("team").isNotNull()
+    costs = (costs.withColumn("direct", F.coalesce(F.sum(F.when(owned, F.col("cost"))).over(month), F.lit(0.0)))
+             .withColumn("unowned", F.coalesce(F.sum(F.when(~owned, F.col("cost"))).over(month), F.lit(0.0))))
+    direct = F.when(owned, F.col("cost")).otherwise(0.0)
+    shared = F.when(~owned, F.col("cost")).when(F.col("direct") == 0, 0.0).otherwise(F.col("unowned") * F.try_divide("cost", "direct"))
+    return costs.where(owned | (F.col("direct") == 0)).select(
+        "month", "team", direct.alias("direct_cost"), shared.alias("shared_cost"), (direct + shared).alias("total_cost"))
+
+
+def run_billing_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    """Direct, shared and total cost per invoice month and team in US dollars."""
+    return billing_chargeback(_billing(spark, root))
+
+
+BILLING_CHARGEBACK_SQL = """
+WITH c AS (
+  SELECT invoice.month AS month, nullif(list_filter(labels, lambda l: l.key = 'team')[1].value, '') AS team,
+         (cost + coalesce(list_sum(list_transform(credits, lambda c: c.amount)), 0)) / currency_conversion_rate AS usd
+  FROM billing_export WHERE currency_conversion_rate > 0),
+g AS (SELECT month, team, sum(usd) AS cost FROM c GROUP BY 1, 2),
+m AS (SELECT month, coalesce(sum(cost) FILTER (team IS NOT NULL), 0) AS direct, coalesce(sum(cost) FILTER (team IS NULL), 0) AS rest FROM g GROUP BY 1)
+SELECT month, team, cost AS direct_cost, CASE WHEN direct = 0 THEN 0 ELSE rest * cost / direct END AS shared_cost,
+       cost + CASE WHEN direct = 0 THEN 0 ELSE rest * cost / direct END AS total_cost
+FROM g JOIN m USING (month) WHERE team IS NOT NULL
+UNION ALL
+SELECT month, NULL, 0, cost, cost FROM g JOIN m USING (month) WHERE team IS NULL AND direct = 0"""

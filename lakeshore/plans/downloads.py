@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators import layout
@@ -398,3 +398,44 @@ def run_downloads_by_country_month(spark: SparkSession, root: str) -> DataFrame:
 BY_COUNTRY_MONTH_SQL = """
 SELECT CAST(date_trunc('month', timestamp AT TIME ZONE 'UTC') AS DATE) AS month, country_code, count(*) AS downloads
 FROM download_records GROUP BY 1, 2"""
+
+
+def version_key(version: Column) -> Column:
+    """Orders versions made of numbers and dots: group by group as whole numbers of any length, a missing group being 0."""
+    groups = F.split(F.regexp_replace(version, r"(\.0+)+$", ""), r"\.")
+    return F.transform(groups, lambda x: F.struct(F.length(F.ltrim(x, F.lit("0"))).alias("digits"), F.ltrim(x, F.lit("0")).alias("number")))
+
+
+def outdated_release_downloads(records: DataFrame) -> DataFrame:
+    """Downloads per project and week, and how many took a release older than the newest one seen by then.
+
+    Versions other than numbers joined by dots are left out.  Downloads are
+    counted per version first, so a very popular project is a few rows.
+    """
+    version = F.col("file.version")
+    counts = (records.where(version.rlike(r"^[0-9]+(\.[0-9]+)*$"))
+              .groupBy("project", F.to_date(F.date_trunc("week", "timestamp")).alias("week"), version.alias("version"))
+              .agg(F.count("*").alias("n")).withColumn("key", version_key(F.col("version"))))
+    # Of equal versions written differently, the text that sorts first ranks highest.
+    rank = F.dense_rank().over(Window.partitionBy("project").orderBy("key", F.desc("version")))
+    so_far = Window.partitionBy("project").orderBy("week").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = F.max(F.struct("rank", "version", "key")).over(so_far)
+    return (counts.withColumn("rank", rank).withColumn("newest", newest).groupBy("project", "week", F.col("newest.version").alias("newest_version"))
+            .agg(F.sum("n").alias("downloads"), F.sum(F.when(F.col("key") < F.col("newest.key"), F.col("n")).otherwise(0)).alias("outdated_downloads")))
+
+
+def run_outdated_release_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """How many downloads of each project still take an outdated release, week by week."""
+    return outdated_release_downloads(read_table(configure(spark), root, "download_records"))
+
+
+OUTDATED_RELEASES_SQL = """
+WITH r AS (
+  SELECT project, CAST(date_trunc('week', timestamp AT TIME ZONE 'UTC') AS DATE) AS week, file.version AS version, count(*) AS n
+  FROM download_records WHERE regexp_full_match(file.version, '[0-9]+(\\.[0-9]+)*') GROUP BY 1, 2, 3),
+k AS (SELECT *, list_transform(string_split(regexp_replace(version, '(\\.0+)+$', ''), '.'), lambda x: CAST(x AS HUGEINT)) AS key FROM r),
+w AS (SELECT a.project, a.week, max(b.key) AS newest FROM (SELECT DISTINCT project, week FROM k) a
+      JOIN k b ON a.project IS NOT DISTINCT FROM b.project AND b.week <= a.week GROUP BY 1, 2)
+SELECT w.project, w.week, (SELECT min(version) FROM k b WHERE b.project IS NOT DISTINCT FROM w.project AND b.week <= w.week AND b.key = w.newest) AS newest_version,
+       CAST(sum(n) AS BIGINT) AS downloads, CAST(coalesce(sum(n) FILTER (key < newest), 0) AS BIGINT) AS outdated_downloads
+FROM w JOIN k ON w.project IS NOT DISTINCT FROM k.project AND w.week = k.week GROUP BY w.project, w.week, w.newest"""

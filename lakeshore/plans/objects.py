@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.times import whole_days_between
@@ -169,3 +169,49 @@ def run_object_storage_by_class(spark: SparkSession, root: str) -> DataFrame:
 
 STORAGE_BY_CLASS_SQL = _HISTORY_SQL + """
 SELECT bucket, storage_class, count(*) AS objects, sum(size) AS bytes FROM h WHERE is_live GROUP BY 1, 2"""
+
+
+def storage_daily_usage(events: DataFrame) -> DataFrame:
+    """Generations and bytes that each bucket held per storage class at the end of every UTC day.
+
+    A generation is stored from its creation to its first delete event.
+    Changes are summed per day before they are added up, so the work after
+    the first grouping grows with days and buckets only.
+    """
+    final = F.when(F.col("event_type") == "OBJECT_FINALIZE", F.col("event_time"))
+    deleted = F.min(F.when(F.col("event_type") == "OBJECT_DELETE", F.to_date("event_time")))
+    stored = (events.groupBy("bucket", "name", "generation")
+              .agg(F.max_by(F.struct("storage_class", "size", F.to_date("time_created").alias("created")), final).alias("f"),
+                   F.max(final).alias("finalized"), deleted.alias("deleted"))
+              .where("finalized IS NOT NULL AND (deleted IS NULL OR deleted > f.created)"))
+    change = F.explode(F.array_compact(F.array(
+        F.struct(F.col("f.created").alias("day"), F.lit(1).alias("n"), F.col("f.size").alias("size")),
+        F.when(F.col("deleted").isNotNull(), F.struct(F.col("deleted").alias("day"), F.lit(-1).alias("n"), (-F.col("f.size")).alias("size"))))))
+    group = ["bucket", "storage_class"]
+    daily = (stored.select("bucket", "f.storage_class", change.alias("c")).groupBy(*group, "c.day")
+             .agg(F.sum("c.n").alias("n"), F.sum("c.size").alias("size")))
+    days = Window.partitionBy(*group).orderBy("day")
+    last = events.agg(F.to_date(F.max("event_time")).alias("last"))  # one row
+    until = F.coalesce(F.date_sub(F.lead("day").over(days), 1), F.col("last"))
+    return (daily.join(F.broadcast(last)).select(*group, "day", until.alias("until"), F.sum("n").over(days).alias("generations"),
+                                                 F.sum("size").over(days).alias("stored_bytes"))
+            .where("generations > 0 AND day <= until")
+            .select(F.explode(F.sequence("day", "until")).alias("day"), *group, "generations", "stored_bytes"))
+
+
+def run_storage_daily_usage(spark: SparkSession, root: str) -> DataFrame:
+    """What each bucket held per storage class at the end of every day, rebuilt from the notifications."""
+    return storage_daily_usage(read_table(configure(spark), root, "object_events"))
+
+
+STORAGE_DAILY_SQL = """
+WITH g AS (
+  SELECT bucket, name, generation, arg_max(storage_class, event_time) FILTER (event_type = 'OBJECT_FINALIZE') AS storage_class,
+         arg_max(size, event_time) FILTER (event_type = 'OBJECT_FINALIZE') AS size,
+         arg_max(time_created, event_time) FILTER (event_type = 'OBJECT_FINALIZE') AS created,
+         min(event_time) FILTER (event_type = 'OBJECT_DELETE') AS deleted
+  FROM object_events GROUP BY 1, 2, 3 HAVING count(*) FILTER (event_type = 'OBJECT_FINALIZE') > 0),
+d AS (SELECT CAST(unnest(generate_series((SELECT date_trunc('day', min(created AT TIME ZONE 'UTC')) FROM g),
+                                         (SELECT max(event_time) AT TIME ZONE 'UTC' FROM object_events), INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT day, bucket, storage_class, count(*) AS generations, CAST(sum(size) AS BIGINT) AS stored_bytes
+FROM d JOIN g ON created AT TIME ZONE 'UTC' < day + 1 AND (deleted IS NULL OR deleted AT TIME ZONE 'UTC' >= day + 1) GROUP BY 1, 2, 3"""

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.strings import split_count, split_part
-from lakeshore.operators.tables import truncate_load
-from lakeshore.session import configure, read_table, run_database, run_folder, staged
+from lakeshore.operators.tables import create_table, create_table_as, truncate_load
+from lakeshore.session import configure, read_table, run_database, run_folder, setting, staged
 
 
 def classify_trade_lines(lines: DataFrame) -> DataFrame:
@@ -63,6 +63,52 @@ def run_trade_lines_rejected(spark: SparkSession, root: str) -> DataFrame:
     return trade_rejects(classify_trade_lines(read_table(configure(spark), root, "trade_lines")))
 
 
+MOST_REJECTED = 0.025  # share of a delivery's lines that may be rejected
+FEED = ["feed", "file_name", "line_no", "symbol", "quantity"]
+
+
+def publish_feeds(lines: DataFrame, table: str, failures: str) -> DataFrame:
+    """Publish each delivered trade file whole or not at all.
+
+    A delivery passes with at least one accepted line and no more than
+    ``MOST_REJECTED`` of its lines rejected.  It replaces everything
+    published for its feed; ``X.resent.csv`` is a later delivery of
+    ``X.csv``.  Deliveries are checked before any of their rows are written,
+    feeds without a passing delivery keep what they have, and a failed run
+    leaves all published rows.  ``failures`` lists the deliveries that did
+    not pass, with their counts.
+    """
+    resent = F.col("file_name").endswith(".resent.csv")
+    with staged(classify_trade_lines(lines), "trade_feeds") as classified:
+        deliveries = classified.groupBy("file_name").agg(F.count_if(F.col("reason").isNull()).alias("accepted"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+        checked = deliveries.withColumn("feed", F.regexp_replace("file_name", r"\.resent\.csv$", ".csv")).withColumn(
+            "passes", (F.col("accepted") > 0) & (F.col("rejected") <= MOST_REJECTED * (F.col("accepted") + F.col("rejected"))))
+        create_table_as(checked.where("NOT passes").select("feed", "file_name", "accepted", "rejected"), failures)
+        last = checked.where("passes").groupBy("feed").agg(F.max_by("file_name", resent).alias("file_name"))
+        rows = (classified.where("reason IS NULL").join(last, "file_name").withColumn("quantity", F.col("signed_qty").cast("bigint")))
+        create_table(lines.sparkSession, table, "file_name STRING, line_no BIGINT, symbol STRING, quantity BIGINT, feed STRING", partitioned_by=["feed"])
+        with setting(lines.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            rows.select(*lines.sparkSession.table(table).columns).hint("rebalance", "feed").write.insertInto(table, overwrite=True)
+    return lines.sparkSession.table(table).select(*FEED)
+
+
+def run_trade_feed_publish(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Published trade lines per feed, from the last delivery of each that passed its check."""
+    configure(spark)
+    db = database or run_database(spark, "feeds")
+    return publish_feeds(read_table(spark, root, "trade_lines"), f"{db}.trade_feeds", f"{db}.failed_deliveries")
+
+
+FEED_PUBLISH_SQL = """
+WITH d AS (SELECT file_name, line_no, string_split(line, '"') AS p FROM trade_lines WHERE line_no <> 1),
+f AS (SELECT file_name, line_no, p[4] AS symbol, p[10] AS side, replace(p[12], ',', '') AS q, len(p) AS n FROM d),
+c AS (SELECT *, coalesce(n >= 12 AND (regexp_full_match(q, '[0-9]+') OR (side = 'BUY' AND regexp_full_match(q, '-[0-9]+'))), false) AS ok FROM f),
+k AS (SELECT file_name, regexp_replace(file_name, '\\.resent\\.csv$', '.csv') AS feed FROM c GROUP BY 1
+      HAVING count(*) FILTER (ok) > 0 AND 1000 * count(*) FILTER (NOT ok) <= 25 * count(*)),
+l AS (SELECT feed, arg_max(file_name, CAST(file_name LIKE '%.resent.csv' AS INT)) AS file_name FROM k GROUP BY 1)
+SELECT feed, file_name, line_no, symbol, CASE WHEN side = 'BUY' THEN CAST(q AS BIGINT) ELSE -CAST(q AS BIGINT) END AS quantity
+FROM c JOIN l USING (file_name) WHERE ok"""
+
 NET_QUANTITY_SQL = """
 WITH d AS (
   SELECT line, string_split(line, '"') AS p FROM trade_lines WHERE line_no <> 1),

@@ -8,11 +8,15 @@ repetition can alter.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.functions.payloads import read_fields
+from lakeshore.functions.strings import after_first
 from lakeshore.operators.tables import create_table_as, table_exists, truncate_load
-from lakeshore.session import configure, run_database, run_folder
+from lakeshore.session import configure, read_table, run_database, run_folder, utc
 from lakeshore.streaming.audit import CHANGE_COLUMNS, decode_audit_messages, policy_change_fields
 from lakeshore.streaming.jobs import table_file_stream
 from lakeshore.streaming.sinks import BATCH, run_to_tables
@@ -114,6 +118,36 @@ def run_policy_changes_by_role(spark: SparkSession, root: str, database: str | N
     return changes_by_role(spark.table(_stored_changes(spark, root, database, checkpoint)))
 
 
+UNUSED_DAYS = 30
+
+
+def unused_access(grants: DataFrame, log_lines: DataFrame, as_of: dt.datetime, days: int = UNUSED_DAYS) -> DataFrame:
+    """Grants older than ``days`` whose holder has not worked in their project for as long.
+
+    ``log_lines`` are JSON audit entries; a grant's project is the first two
+    parts of its resource name.  Groups are left out, as their members'
+    work cannot be told apart.  Only the last time of each person and project
+    is joined, so busy accounts cost one row.
+    """
+    entries = read_fields(log_lines, [], "line", lambda v: [
+        F.try_variant_get(v, "$.protoPayload.authenticationInfo.principalEmail", "string").alias("who"),
+        F.try_variant_get(v, "$.protoPayload.resourceName", "string").alias("used"), rfc_time(F.try_variant_get(v, "$.timestamp", "string")).alias("at")])
+    work = (entries.where("who IS NOT NULL AND used IS NOT NULL AND at IS NOT NULL")
+            .groupBy("who", F.substring_index("used", "/", 2).alias("project")).agg(F.max("at").alias("at")))
+    held = grants.where(~F.col("member").startswith("group:")).select(
+        "*", F.when(F.col("member").contains(":"), after_first("member", ":")).alias("who"), F.substring_index("resource", "/", 2).alias("project"))
+    since = F.lit(utc(as_of) - dt.timedelta(days=days))
+    last = F.when(F.col("at") >= F.col("granted_at"), F.col("at"))
+    return (held.join(work, ["who", "project"], "left").select(*GRANT, "granted_at", last.alias("last_used"))
+            .where((F.col("granted_at") < since) & (F.col("last_used").isNull() | (F.col("last_used") < since))))
+
+
+def run_unused_access_report(spark: SparkSession, root: str, database: str | None = None, checkpoint: str | None = None,
+                             as_of: dt.datetime = dt.datetime(2024, 4, 1)) -> DataFrame:
+    """Access grants still in force whose holder has not worked in that project for 30 days."""
+    return unused_access(run_policy_access_state(spark, root, database, checkpoint), read_table(spark, root, "audit_log_lines"), as_of)
+
+
 _CHANGES_SQL = """
 WITH m AS (SELECT DISTINCT message_id, data, try(decode(from_base64(data))) AS t FROM policy_deliveries WHERE data IS NOT NULL),
 j AS (SELECT message_id, data, CAST(t AS JSON) AS j FROM m WHERE json_valid(t) AND json_type(t) = 'OBJECT'),
@@ -134,3 +168,15 @@ WHERE n = 1 AND action = 'ADD'"""
 CHANGES_BY_ROLE_SQL = _CHANGES_SQL + """
 SELECT CAST(at_time AT TIME ZONE 'UTC' AS DATE) AS day, role, count(*) FILTER (action = 'ADD') AS additions,
        count(*) FILTER (action = 'REMOVE') AS removals FROM g GROUP BY 1, 2"""
+
+
+UNUSED_ACCESS_SQL = _CHANGES_SQL + """,
+s AS (SELECT resource, role, member, at_time AS granted_at
+      FROM (SELECT *, row_number() OVER (PARTITION BY resource, role, member ORDER BY at_time DESC, action DESC) AS n FROM g)
+      WHERE n = 1 AND action = 'ADD' AND member NOT LIKE 'group:%'),
+e AS (SELECT CAST(line AS JSON) AS j FROM audit_log_lines WHERE json_valid(line)),
+u AS (SELECT j->>'$.protoPayload.authenticationInfo.principalEmail' AS who, j->>'$.protoPayload.resourceName' AS used,
+             try_cast(j->>'$.timestamp' AS TIMESTAMPTZ) AS at FROM e),
+l AS (SELECT s.*, max(u.at) AS last_used FROM s LEFT JOIN u ON u.who = substr(member, strpos(member, ':') + 1) AND u.at >= granted_at
+        AND string_split(used, '/')[1:2] = string_split(resource, '/')[1:2] GROUP BY ALL)
+SELECT * FROM l WHERE granted_at < TIMESTAMPTZ '2024-03-02 00:00:00+00' AND (last_used IS NULL OR last_used < TIMESTAMPTZ '2024-03-02 00:00:00+00')"""
