@@ -14,8 +14,8 @@ import argparse
 import inspect
 import sys
 
-from lakeshore.plans import answers, audit, billing, census, customers, downloads, extensions, growth, objects, players, trades
-from lakeshore.streaming import access
+from lakeshore.plans import answers, audit, billing, census, customers, downloads, extensions, growth, objects, players, reports, sales, trades
+from lakeshore.streaming import access, archive
 from lakeshore.streaming import jobs as streams
 
 JOBS = {
@@ -75,6 +75,24 @@ JOBS = {
     "stream_policy_changes": streams.run_stream_policy_changes,
     "stream_triggered_export": streams.run_stream_triggered_export,
     "stream_file_ledger": streams.run_stream_file_ledger,
+    "stream_file_load": streams.run_stream_file_load,
+    "stream_window_counts": streams.run_stream_window_counts,
+    "stream_window_report": streams.run_stream_window_report,
+    "policy_message_archive": archive.run_policy_message_archive,
+    "unused_access_report": access.run_unused_access_report,
+    "sales_detail": sales.run_sales_detail,
+    "sales_by_customer": sales.run_sales_by_customer,
+    "sales_by_item": sales.run_sales_by_item,
+    "emissions_rollup": reports.run_emissions_rollup,
+    "yearly_country_totals": reports.run_yearly_country_totals,
+    "policy_snapshot": reports.run_policy_snapshot,
+    "sheet_append": customers.run_sheet_append,
+    "stats_snapshot": growth.run_stats_snapshot,
+    "table_growth_alert": growth.run_table_growth_alert,
+    "trade_feed_publish": trades.run_trade_feed_publish,
+    "billing_chargeback": billing.run_billing_chargeback,
+    "storage_daily_usage": objects.run_storage_daily_usage,
+    "outdated_release_downloads": downloads.run_outdated_release_downloads,
 }
 
 
@@ -99,6 +117,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--database", help="existing database whose tables earlier runs left and this run builds on")
     run.add_argument("--checkpoint", help="folder with a stream's progress; the same one resumes it")
+    run.add_argument("--state-partitions", type=int, help="partitions in which a stream keeps its state, fixed by its first run")
     args = parser.parse_args(argv)
     if args.command == "list":
         width = max(len(n) for n in JOBS)
@@ -107,9 +126,9 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"lakeshore {args.job}").getOrCreate()
-    lasting = {name: value for name in ("database", "checkpoint") if (value := getattr(args, name))}
+    lasting = {name: value for name in ("database", "checkpoint", "state_partitions") if (value := getattr(args, name))}
     if unknown := lasting.keys() - inspect.signature(JOBS[args.job]).parameters:
-        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
+        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown)).replace('_', '-')}")
     result = JOBS[args.job](spark, args.root, **lasting)
     writer = result.write.mode("errorifexists").format(args.format)
     if args.format == "csv":

@@ -179,6 +179,11 @@ def sheet_append(spark: SparkSession, paths: str | list[str], table: str, as_tex
     return spark.table(table)
 
 
+def run_sheet_append(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Append the spreadsheet CSV exports of a folder to one table, every field as text."""
+    return sheet_append(configure(spark), f"{root}/*.csv", f"{database or run_database(spark, 'sheets')}.sheets")
+
+
 RUN_DATE = dt.date(2024, 2, 15)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.tables import create_table
-from lakeshore.session import configure, read_table, run_database, setting, staged
+from lakeshore.session import configure, is_scratch, read_table, run_database, run_folder, setting, staged
+from lakeshore.sources import catalog
 
 SNAPSHOT_DDL = "table_name STRING, record_count BIGINT, stats_collect_date DATE"
 
@@ -48,6 +49,14 @@ def run_table_growth(spark: SparkSession, root: str, database: str | None = None
     return table_growth(spark, store)
 
 
+def run_stats_snapshot(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Record rows, last change and size of every table in every lasting database of the catalog; ``root`` is not read."""
+    configure(spark)
+    db = database or run_database(spark, "stats")
+    scratch = [r[0] for r in catalog.catalog_schemas(spark).collect() if is_scratch(spark, r[0])]
+    return catalog.stats_snapshot_all(spark, dt.datetime.now(dt.timezone.utc).date(), f"{db}.table_stats", run_folder(spark, "stats_staging"), exclude=scratch)
+
+
 TABLE = ["dataset_name", "table_name"]
 WEEKS = 8        # earlier weeks that show a table's usual growth
 LEAST_WEEKS = 4  # of them that must have statistics

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from lakeshore.operators.tables import append_or_create, create_table_as, truncate_load
 from lakeshore.sinks.files import csv_sink
 from lakeshore.sources.files import csv_scan_typed
-from lakeshore.session import utc
+from lakeshore.session import configure, read_table, run_database, run_folder, utc
 
 EMISSIONS_SCHEMA = StructType(
     [StructField(c, StringType(), True) for c in
@@ -75,3 +75,21 @@ def policy_snapshot(bindings: DataFrame, as_of: dt.datetime, table: str) -> Data
     rows = bindings.select("role", F.sort_array("members").alias("members"), stamp.alias("snapshot_time"))
     append_or_create(rows, table)
     return bindings.sparkSession.table(table).filter(F.col("snapshot_time") == stamp)
+
+
+def run_emissions_rollup(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Sum the values of emissions.csv per year, descriptor, variable and source."""
+    db = database or run_database(configure(spark), "emissions")
+    return emissions_rollup(spark, f"{root}/emissions.csv", f"{db}.emissions_staging", f"{db}.emissions")
+
+
+def run_yearly_country_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly sums of the daily measures in the table daily_cases per country, exported as sorted CSV."""
+    return export_yearly_country_totals(read_table(configure(spark), root, "daily_cases"), run_folder(spark, "yearly_totals"))
+
+
+def run_policy_snapshot(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Append the role bindings in the table policy_documents, stamped with the time of the run."""
+    documents = read_table(configure(spark), root, "policy_documents")
+    table = f"{database or run_database(spark, 'policies')}.policy_snapshots"
+    return policy_snapshot(policy_bindings(documents), dt.datetime.now(dt.timezone.utc), table)

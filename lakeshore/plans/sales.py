@@ -13,10 +13,11 @@ as stored (not quantity times price).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.tables import create_table_as
+from lakeshore.session import configure, read_table, run_database
 
 DETAIL_COLUMNS = ["customer_name", "itm_name", "qty", "price", "ord_date"]
 
@@ -63,3 +64,22 @@ def publish_summary(detail: DataFrame, by: str, table: str) -> DataFrame:
     """Replace the per-customer or per-item summary table."""
     fn = {"customer": sales_by_customer, "item": sales_by_item}[by]
     return create_table_as(fn(detail), table)
+
+
+def run_sales_detail(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Store one detail row per sale, from the tables customers, sales and items."""
+    configure(spark)
+    customers, sales, items = (read_table(spark, root, x) for x in ("customers", "sales", "items"))
+    return publish_sales_detail(customers, sales, items, f"{database or run_database(spark, 'sales')}.sales_detail")
+
+
+def run_sales_by_customer(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Quantity and price per customer name, from the stored sales detail."""
+    db = database or run_database(spark, "sales")
+    return publish_summary(run_sales_detail(spark, root, db), "customer", f"{db}.sales_by_customer")
+
+
+def run_sales_by_item(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Quantity and price per item name, from the stored sales detail."""
+    db = database or run_database(spark, "sales")
+    return publish_summary(run_sales_detail(spark, root, db), "item", f"{db}.sales_by_item")
