@@ -21,14 +21,9 @@ ACCURACY = 10_000  # of the approximate quantiles that bound the steps
 RUN_ROWS = 10_000  # documents of one cell that are numbered together
 
 
-def text_rank(text: Column) -> Column:
-    """A number that sorts like a string's first six UTF-8 bytes."""
-    return F.conv(F.rpad(F.hex(F.substring(F.encode(text, "utf-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
-
-
 def document_dimensions() -> dict[str, Column]:
     """The dimensions that readers of documents filter on: language, source and length."""
-    return {"lang": text_rank(F.col("lang")), "source": text_rank(F.col("source")), "n_chars": F.col("n_chars").cast("double")}
+    return {"lang": F.col("lang"), "source": F.col("source"), "n_chars": F.col("n_chars").cast("double")}
 
 
 def hilbert_index(steps: list[Column], bits: int) -> Column:
@@ -62,16 +57,48 @@ def hilbert_index(steps: list[Column], bits: int) -> Column:
     return F.transform(F.array(F.aggregate(turns, place, turn) if bits > 1 else place), interleave)[0]
 
 
-def steps_below(value: Column, bounds: list[float]) -> Column:
+def text_bounds(docs: DataFrame, text: Column, steps: int, work: Workspace) -> list[str]:
+    """The whole values that cut the rows, sorted by a text column, into equally full steps.
+
+    Rows are counted per value, and the counts added up within ranges of
+    values, so neither many rows of one value nor very many values gather in
+    one task.
+    """
+    counts = docs.select(text.alias("value")).where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("n"))
+    # Written, so that the ranges stay the same in what follows.
+    ranges = work.keep(counts.repartitionByRange("value").select("value", "n", F.spark_partition_id().alias("range")))
+    sums = ranges.groupBy("range").agg(F.sum("n").alias("sum"))
+    before = sums.select("range", (F.sum("sum").over(Window.orderBy("range")) - F.col("sum")).alias("before"))
+    total = sums.agg(F.sum("sum")).first()[0]
+    if not total:
+        return []
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    found = (ranges.join(F.broadcast(before), "range").withColumn("upto", upto)
+             .select("value", F.expr(f"(upto - n) * {steps} div {total} + 1").alias("low"), F.expr(f"least(upto * {steps} div {total}, {steps - 1})").alias("high"))
+             .where("low <= high").select("value", F.explode(F.sequence("low", "high")).alias("step")))
+    return [r["value"] for r in found.orderBy("step").collect()]
+
+
+def steps_below(value: Column, bounds: list) -> Column:
     """How many bounds lie below a value; none below a missing one."""
-    return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]).cast("array<double>"), lambda bound: bound < value))
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: F.coalesce(bound < value, F.lit(False))))
+
 
+def curve_cells(docs: DataFrame, dimensions: Mapping[str, Column], work: Workspace, bits: int = BITS) -> Column:
+    """The Hilbert index of each document's cell; a missing value counts as the smallest.
 
-def curve_cells(docs: DataFrame, dimensions: Mapping[str, Column], bits: int = BITS) -> Column:
-    """The Hilbert index of each document's cell; a missing value counts as the smallest."""
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = docs.agg(*[F.percentile_approx(x, shares, ACCURACY) for x in dimensions.values()]).first()
-    return hilbert_index([steps_below(x, found or []) for x, found in zip(dimensions.values(), bounds, strict=True)], bits)
+    Texts are compared as a whole, all other dimensions as numbers.
+    """
+    steps, bounds = 1 << bits, {}
+    kinds = dict(docs.select(*[x.alias(name) for name, x in dimensions.items()]).dtypes)
+    numbers = {name: x for name, x in dimensions.items() if kinds[name] != "string"}
+    if numbers:
+        shares = [i / steps for i in range(1, steps)]
+        bounds = docs.agg(*[F.percentile_approx(x, shares, ACCURACY).alias(name) for name, x in numbers.items()]).first().asDict()
+    bounds |= {name: text_bounds(docs, x, steps, work) for name, x in dimensions.items() if kinds[name] == "string"}
+    return hilbert_index([steps_below(x, bounds[name] or []) for name, x in dimensions.items()], bits)
 
 
 def shard_along_curve(docs: DataFrame, shards: int, dimensions: Mapping[str, Column] | None = None,
@@ -90,7 +117,7 @@ def shard_along_curve(docs: DataFrame, shards: int, dimensions: Mapping[str, Col
     work = Workspace(docs.sparkSession, "sharding")
     docs = docs.drop("shard", "slot", *[c for c in docs.columns if c.startswith("curve_")])
     placed = docs.withColumns({
-        "curve_cell": curve_cells(docs, dimensions or document_dimensions(), bits),
+        "curve_cell": curve_cells(docs, dimensions or document_dimensions(), work, bits),
         "curve_place": F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(2**53)})
     cells = placed.groupBy("curve_cell").agg(F.count("*").alias("n"))
     cells = work.keep(cells.select(  # one row per cell of the grid at most

@@ -2,7 +2,8 @@
 
 White-space separated pieces are looked up in two tiers: a broadcast table of
 frequent pieces and their token counts, then a cache that each Python worker
-fills by encoding the pieces it misses.  Pieces are never shuffled.
+fills by encoding the pieces it misses.  The pieces of texts are never
+shuffled, only a short list of common ones from each task.
 """
 
 from __future__ import annotations
@@ -18,9 +19,8 @@ from pyspark.sql import functions as F
 
 from lakeshore.session import read_table
 
-SAMPLE_DOCS = 20_000      # documents read to choose the frequent pieces; only speed depends on it
-SAMPLE_TASKS = 8
-FREQUENT_PIECES = 50_000  # size of the broadcast table, and of each sampling task's answer
+FREQUENT_PIECES = 50_000   # size of the broadcast table; only speed depends on it
+TASK_PIECES = 5_000        # common pieces that each task names for it
 CACHED_PIECES = 1_000_000  # a worker's cache starts anew beyond this
 
 
@@ -83,22 +83,19 @@ def _most_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen.update(pieces(text.as_py()))
             if len(seen) > CACHED_PIECES:
                 seen = Counter(dict(seen.most_common(FREQUENT_PIECES)))
-    common = seen.most_common(FREQUENT_PIECES)
+    common = seen.most_common(TASK_PIECES)
     yield pa.record_batch({"piece": pa.array([x for x, _ in common], pa.string()), "n": pa.array([n for _, n in common], pa.int64())})
 
 
 def frequent_pieces(docs: DataFrame, path: str) -> dict[str, int]:
-    """Token counts of the most common pieces in a bounded sample of documents.
+    """Token counts of the most common pieces of all documents.
 
-    Each of a fixed number of tasks returns its own most common pieces, so
-    what reaches the driver has a fixed bound whatever the corpus size.
+    Every task returns its own most common pieces, a list of bounded length,
+    and Spark adds the lists up; only the first of the sums reach the driver.
     """
-    share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
-    sample = docs.where("text IS NOT NULL").where(F.expr("pmod(xxhash64(doc_id), 1000000000)") < int(share * 10**9))
-    seen: Counter[str] = Counter()
-    for piece, n in sample.select("text").coalesce(SAMPLE_TASKS).mapInArrow(_most_common, "piece string, n long").collect():
-        seen[piece] += n
-    common = [x for x, _ in seen.most_common(FREQUENT_PIECES)]
+    seen = docs.where("text IS NOT NULL").select("text").mapInArrow(_most_common, "piece string, n long")
+    sums = seen.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(FREQUENT_PIECES)
+    common = [r["piece"] for r in sums.collect()]
     found = tokenizer(path).encode_batch(common, add_special_tokens=False)
     return {piece: len(x.ids) for piece, x in zip(common, found, strict=True)}
 

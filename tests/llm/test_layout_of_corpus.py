@@ -9,7 +9,8 @@ from made_up import SCHEMA, prose
 from pyspark.sql import functions as F
 
 from lakeshore.llm.mixing import mix_sources, source_weights
-from lakeshore.llm.sharding import hilbert_index, in_shard_order, shard_along_curve
+from lakeshore.llm.sharding import hilbert_index, in_shard_order, shard_along_curve, text_bounds
+from lakeshore.llm.storage import Workspace
 
 
 def sized_docs(spark, sizes: dict):
@@ -72,6 +73,22 @@ def test_shards_are_even_gapless_and_narrow(spark, monkeypatch):
     assert in_shard_order(docs).count() == 1003
 
 
+def test_names_with_a_long_common_start_are_kept_apart(spark):
+    names = [f"https://example.com/crawl/{i:03}" for i in range(64)]
+    data = [(i, "t", "en", names[i % 64] if i % 2 else names[5], 7) for i in range(4096)]
+    docs = shard_along_curve(spark.createDataFrame(data, SCHEMA).repartition(7), 8)
+    sources = [r[1] for r in docs.groupBy("shard").agg(F.count_distinct("source")).collect()]
+    assert len(sources) == 8 and max(sources) <= 24  # of the 33 sources
+
+
+@pytest.mark.parametrize("shares", [{"a": 1}, {"a": 50, "b": 1, "é": 30, "z": 19}, {f"{i:04}": 1 + i % 3 for i in range(500)}])
+def test_text_bounds_are_quantiles(spark, shares):
+    values = sorted(x for x, n in shares.items() for _ in range(n))
+    docs = spark.createDataFrame([(x,) for x in [*values, None]], "t string").repartition(3)
+    expected = [values[-(-k * len(values) // 16) - 1] for k in range(1, 16)]
+    assert text_bounds(docs, F.col("t"), 16, Workspace(spark, "bounds")) == expected
+
+
 def test_sharding_odd_rows(odd_docs, no_docs):
     docs = shard_along_curve(odd_docs, 40)
     assert docs.count() == docs.select("shard", "slot").distinct().count() == odd_docs.count()
