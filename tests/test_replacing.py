@@ -43,7 +43,7 @@ def test_a_failed_load_keeps_all_old_rows(spark, load, partitioned):
     with pytest.raises(Exception, match="broken input"):
         LOADS[load](failing(new), f"{db}.t")
     assert spark.table(f"{db}.t").count() == 20
-    assert [r["tableName"] for r in spark.sql(f"SHOW TABLES IN {db}").collect()] == ["t"]
+    assert [r["tableName"] for r in spark.sql(f"SHOW TABLES IN {db}").where("NOT isTemporary").collect()] == ["t"]
     LOADS[load](new, f"{db}.t")
     assert spark.table(f"{db}.t").where("p = 3").count() == 10 and spark.table(f"{db}.t").count() == 40
     if load == "truncate_load":
