@@ -158,7 +158,9 @@ def trusted_labels(fields: DataFrame, work: Workspace, rounds: int = ROUNDS, sup
 
     A context also needs a share of all values in contexts.  In a large
     corpus chance alone puts some known values into every frequent context,
-    and the share bounds how many contexts can pass, at any size.  Each round scores labels by the mean score of their distinct values, then
+    and the share bounds how many contexts can pass, at any size.
+
+    Each round scores labels by the mean score of their distinct values, then
     values by the labels that hold them.  Known entities keep a score of 1.
     """
     pairs = work.keep(fields.groupBy("label", "value").agg(F.max("known").cast("double").alias("score")))
