@@ -1,8 +1,11 @@
 """Benchmark passages inside training documents, found by winnowing.
 
-Both sides keep the smallest k-gram hash of every sliding window.  Any span
-of at least ``window`` shared words then has a fingerprint in common; each
-common fingerprint is extended word by word to the whole shared span.
+Every window of words has a fingerprint: the smallest hash of its k-grams.
+Neighbouring windows mostly share theirs, so few fingerprints stand for a
+text.  Where a document has a fingerprint of the benchmark, the hit is
+extended to the whole windows around it; these are joined with the windows of
+the benchmark, and those that overlap are put together to whole shared spans.
+Any span of at least ``window`` shared words is found.
 """
 
 from __future__ import annotations
@@ -11,168 +14,169 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.words import SpanHasher, Words, chunks, words_of
+from lakeshore.llm.storage import Workspace
+from lakeshore.llm.words import SpanHasher, Words, chunks, mix, words_of
 from lakeshore.session import read_table
 
-WINDOW = 10              # shared words that count as a leak
-KGRAM = 5                # words per fingerprint
-BLOCK_BYTES = 16 << 20   # benchmark text matched in one pass; a larger benchmark takes more passes
-PAIRS = 1 << 18          # fingerprint meetings extended together
-
-
-def fingerprints(words: Words, window: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of each k-gram that is the smallest of some window of words."""
-    if len(words.hashes) < window:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    starts = np.arange(len(words.hashes) - k + 1)
-    hashes = SpanHasher(words.hashes)(starts, starts + k)
-    steps = window - k + 1  # k-grams in a window
-    begins = len(hashes) - steps + 1
-    least = hashes[:begins].copy()
-    for step in range(1, steps):
-        np.minimum(least, hashes[step:begins + step], out=least)
-    rows = words.rows
-    whole = rows[:begins] == rows[window - 1:window - 1 + begins]
-    chosen = np.zeros(len(hashes), dtype=bool)
-    for step in range(steps):
-        chosen[step:begins + step] |= whole & (hashes[step:begins + step] == least)
-    at = np.flatnonzero(chosen)
-    return hashes[at], at
-
-
-class Passages:
-    """The fingerprints of a block of benchmark items, ready for matching."""
-
-    def __init__(self, ids: list, texts: list, window: int, k: int) -> None:
-        self.ids, self.window, self.k = np.array(ids, dtype=np.int64), window, k
-        self.words = words_of(pa.array(texts, pa.string()))
-        self.rows = self.words.rows
-        hashes, at = fingerprints(self.words, window, k)
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.at = hashes[order], at[order]
-        self.short = {}  # items below the window length: their whole word run, by length
-        counts = self.words.counts
-        for n in np.unique(counts[(counts > 0) & (counts < window)]):
-            items = np.flatnonzero(counts == n)
-            runs = SpanHasher(self.words.hashes)(self.words.first[items], self.words.first[items] + n)
-            order = np.argsort(runs, kind="stable")
-            self.short[int(n)] = runs[order], items[order]
-
-    def _meetings(self, hashes: np.ndarray, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions (in hashes, in the sorted known hashes) of equal values, a bounded number at a time."""
-        low, high = np.searchsorted(known, hashes, "left"), np.searchsorted(known, hashes, "right")
-        met = np.flatnonzero(high > low)
-        counts = (high - low)[met]
-        ends = np.cumsum(counts)
-        a = 0
-        while a < len(met):
-            b = max(a + 1, int(np.searchsorted(ends, (ends[a - 1] if a else 0) + PAIRS, side="right")))
-            n = counts[a:b]
-            steps = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            yield np.repeat(met[a:b], n), np.repeat(low[met[a:b]], n) + steps
-            a = b
-
-    def _extend(self, words: Words, rows: np.ndarray, here: np.ndarray, there: np.ndarray, step: int) -> np.ndarray:
-        """How many further words agree from each pair of positions in one direction."""
-        agreed = np.zeros(len(here), dtype=np.int64)
-        alive = np.arange(len(here))
-        while len(alive):
-            a, b = here[alive] + step * (agreed[alive] + 1), there[alive] + step * (agreed[alive] + 1)
-            fits = (a >= 0) & (a < len(rows)) & (b >= 0) & (b < len(self.rows))
-            alive, a, b = alive[fits], a[fits], b[fits]
-            alive = alive[(rows[a] == rows[here[alive]]) & (self.rows[b] == self.rows[there[alive]])
-                          & (words.hashes[a] == self.words.hashes[b])]
-            agreed[alive] += 1
-        return agreed
-
-    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Shared spans as (first word, end word, item) triples, with the text each lies in."""
-        rows, spans = words.rows, [np.zeros((0, 3), dtype=np.int64)]
-        hashes, at = fingerprints(words, self.window, self.k)
-        for i, j in self._meetings(hashes, self.hashes):
-            here, there = at[i], self.at[j]
-            before = self._extend(words, rows, here, there, -1)
-            after = self._extend(words, rows, here, there, 1)
-            long = before + after + 1 >= self.window
-            spans.append(np.stack([here - before, here + after + 1, self.rows[there]], axis=1)[long])
-        hasher = SpanHasher(words.hashes)
-        for n, (runs, items) in self.short.items():
-            starts = np.arange(len(rows) - n + 1)
-            starts = starts[rows[starts] == rows[starts + n - 1]] if len(starts) else starts
-            for i, j in self._meetings(hasher(starts, starts + n), runs):
-                spans.append(np.stack([starts[i], starts[i] + n, items[j]], axis=1))
-        found = np.unique(np.concatenate(spans), axis=0)
-        found[:, 2] = self.ids[found[:, 2]]
-        return found, rows[found[:, 0]]
-
-
-LEAK_TYPE = "array<struct<first:bigint,end:bigint,item_id:bigint>>"
-
-
-def _shared_spans(texts: pa.Array, passages: Passages) -> pa.Array:
-    """Number of words and spans shared with the passages, per text."""
-    leaks, counts = [], []
-    for _, part in chunks(texts):
-        words = words_of(part)
-        found, rows = passages.find(words)
-        by_row: dict[int, list] = {}
-        for (first, end, item), row in zip(found.tolist(), rows.tolist(), strict=True):
-            base = int(words.first[row])
-            by_row.setdefault(row, []).append({"first": first - base, "end": end - base, "item_id": item})
-        leaks += [by_row.get(row, []) for row in range(len(part))]
-        counts += words.counts.tolist()
-    kind = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64()), ("item_id", pa.int64())]))
-    return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(leaks, kind)], ["n_words", "leaks"])
-
-
-def _matcher(spark: SparkSession, passages: Passages):
-    """A column function that matches texts with one broadcast block of passages."""
-    shared = spark.sparkContext.broadcast(passages)
-
-    @F.arrow_udf(f"struct<n_words:bigint,leaks:{LEAK_TYPE}>")
-    def match(texts: pa.Array) -> pa.Array:
-        return _shared_spans(texts, shared.value)
-
-    return match
-
-
-def benchmark_blocks(benchmark: DataFrame, window: int, k: int, block_bytes: int) -> Iterator[Passages]:
-    """The benchmark in blocks of about ``block_bytes`` of text, one at a time on the driver."""
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, -(-size // block_bytes))
-    items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", "text")
-    for block in range(blocks):
-        rows = items.where(F.expr(f"pmod(xxhash64(item_id, text), {blocks})") == block).collect()
-        yield Passages([x[0] for x in rows], [x[1] for x in rows], window, k)
-
-
-def with_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, k: int = KGRAM,
-               block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Add ``n_words`` and ``leaks`` to documents: every span of words shared with a benchmark item.
-
-    A leak is (first word, end word, item_id) of at least ``window`` words,
-    or a whole item that is shorter.  Documents keep their other columns and
-    are never shuffled.  The benchmark is broadcast in blocks of bounded
-    size; each further block is one more pass over the documents.
+WINDOW = 10            # shared words that count as a leak
+KGRAM = 5              # words per hash that can become a fingerprint
+FILTER_BITS = 1 << 26  # bits of each broadcast filter (8 MB), whatever the size of the benchmark
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+TEXT_KEY = "unhex(sha2(coalesce(text, ''), 256))"
+
+
+def runs_of(words: Words, n: int) -> np.ndarray:
+    """First words of all runs of n words that lie in one text."""
+    starts, rows = np.arange(max(0, len(words.hashes) - n + 1)), words.rows
+    return starts[rows[starts] == rows[starts + n - 1]]
+
+
+def fingerprints(words: Words, starts: np.ndarray, window: int, k: int) -> np.ndarray:
+    """The smallest k-gram hash of the window of words at each start."""
+    hasher = SpanHasher(words.hashes)
+    grams = np.arange(max(0, len(words.hashes) - k + 1))
+    hashes = hasher(grams, grams + k)
+    least = hashes[starts]
+    for step in range(1, window - k + 1):
+        np.minimum(least, hashes[starts + step], out=least)
+    return least
+
+
+def run_hashes(words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of runs of words, 128 bits in all."""
+    return SpanHasher(words.hashes)(starts, ends), SpanHasher(mix(~words.hashes))(starts, ends)
+
+
+def benchmark_windows(benchmark: DataFrame, window: int, k: int) -> DataFrame:
+    """All windows of the items: item_id, length in words, fingerprint and two hashes.
+
+    An item of fewer words than a window, but not none, is one window; its
+    fingerprint is the hash of all its words.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in chunks(batch["text"]):
+                words = words_of(texts)
+                short = np.flatnonzero((words.counts > 0) & (words.counts < window))
+                full = runs_of(words, window)
+                starts = np.concatenate([full, words.first[short]])
+                ends = np.concatenate([full + window, words.first[short + 1]])
+                one, two = run_hashes(words, starts, ends)
+                prints = np.concatenate([fingerprints(words, full, window, k), one[len(full):]])
+                yield pa.record_batch({
+                    "item_id": batch["item_id"].take(pa.array(at + words.rows[starts])),
+                    "length": pa.array(ends - starts),
+                    "fingerprint": pa.array(prints.view(np.int64)),
+                    "run_a": pa.array(one.view(np.int64)), "run_b": pa.array(two.view(np.int64))})
+
+    return (benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
+            .mapInArrow(cut, "item_id long, length long, fingerprint long, run_a long, run_b long").distinct())
+
+
+class HashFilter:
+    """Tells which hashes a column may hold: never misses one, and errs seldom while few bits are set.
+
+    Each hash sets two bits.  They are set by a grouped aggregate, so the
+    session gets ``bits`` bits at most, however many hashes there are.
+    """
+
+    def __init__(self, rows: DataFrame, column: str, bits: int) -> None:
+        self.last = np.uint64(bits - 1)
+        places = F.explode(F.expr(f"array({column} & {bits - 1}L, shiftrightunsigned({column}, 32) & {bits - 1}L)"))
+        found = (rows.select(places.alias("place")).groupBy(F.expr("shiftright(place, 6)").alias("slot"))
+                 .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 AS int)))").alias("bits")).toArrow())
+        self.slots = np.zeros(max(1, bits // 64), dtype=np.int64)
+        self.slots[found["slot"].to_numpy()] = found["bits"].to_numpy()
+        self.slots = self.slots.view(np.uint64)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        first, second = hashes & self.last, (hashes >> np.uint64(32)) & self.last
+        is_set = [self.slots[x >> np.uint64(6)] >> (x & np.uint64(63)) for x in (first, second)]
+        return (is_set[0] & is_set[1] & np.uint64(1)).astype(bool)
+
+
+def candidate_windows(docs: DataFrame, known: DataFrame, window: int, k: int, filter_bits: int) -> DataFrame:
+    """Windows of distinct texts that the benchmark probably holds: text_key, first and end word, and two hashes."""
+    lengths = sorted(x[0] for x in known.select("length").distinct().collect())  # at most one per word of a window
+    filters = docs.sparkSession.sparkContext.broadcast(
+        [HashFilter(known, column, filter_bits) for column in ("fingerprint", "run_a")])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_print, is_run = filters.value
+        for batch in batches:
+            for at, texts in chunks(batch["text"]):
+                words = words_of(texts)
+                for length in lengths:
+                    starts = runs_of(words, length)
+                    if length == window and len(starts):
+                        prints = fingerprints(words, starts, window, k)
+                        changes = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
+                        starts = starts[np.repeat(is_print(prints[changes]), np.diff(np.append(changes, len(prints))))]
+                    starts = starts[is_run(SpanHasher(words.hashes)(starts, starts + length))]
+                    if len(starts):
+                        one, two = run_hashes(words, starts, starts + length)
+                        rows = words.rows[starts]
+                        yield pa.record_batch({
+                            "text_key": batch["text_key"].take(pa.array(at + rows)),
+                            "first": pa.array(starts - words.first[rows]),
+                            "end": pa.array(starts - words.first[rows] + length),
+                            "run_a": pa.array(one.view(np.int64)), "run_b": pa.array(two.view(np.int64))})
+
+    return (docs.where("text IS NOT NULL").select(F.expr(TEXT_KEY).alias("text_key"), "text")
+            .mapInArrow(search, "text_key binary, first long, end long, run_a long, run_b long").distinct())
+
+
+def leaked_texts(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, k: int = KGRAM,
+                 filter_bits: int = FILTER_BITS) -> DataFrame:
+    """One row per distinct text that shares words with the benchmark: text_key and its leaks.
+
+    ``text_key`` is the binary SHA-256 of the text.  The result is written to
+    the shared folder, so a later join knows its size.
+    """
+    work = Workspace(docs.sparkSession, "decontamination")
+    known = work.keep(benchmark_windows(benchmark, window, k))
+    shared = (candidate_windows(docs, known, window, k, filter_bits)
+              .join(known.select("item_id", "run_a", "run_b"), ["run_a", "run_b"])
+              .select("text_key", "item_id", "first", "end"))
+    in_order = Window.partitionBy("text_key", "item_id").orderBy("first", "end")
+    apart = F.coalesce(F.col("first") > F.lag("end").over(in_order), F.lit(True))
+    spans = (shared.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(in_order))
+             .groupBy("text_key", "item_id", "span").agg(F.min("first").alias("first"), F.max("end").alias("end")))
+    return work.keep(spans.groupBy("text_key").agg(
+        F.sort_array(F.collect_list(F.struct("first", "end", "item_id"))).alias("leaks")))
+
+
+def with_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """Add ``n_words`` and ``leaks`` to documents: the runs of words that each benchmark item shares with them.
+
+    A leak is (first word, end word, item_id) and covers at least ``window``
+    words, or a whole item that is shorter; windows of one item that overlap
+    or touch make one leak.  Columns of these two names are replaced, others
+    pass through.
 
     Null and empty texts have no words and no leaks.  Items without an id or
     words match nothing; repeated items count once.  An empty benchmark finds
     nothing.
     """
-    found = [_matcher(docs.sparkSession, passages)(F.coalesce("text", F.lit("")))
-             for passages in benchmark_blocks(benchmark, window, k, block_bytes)]
-    columns = [f"__match_{i}" for i in range(len(found))]
-    matched = docs.withColumns(dict(zip(columns, found, strict=True)))
-    return matched.withColumns({
-        "n_words": F.col(f"{columns[0]}.n_words"),
-        "leaks": F.flatten(F.array(*[F.col(f"{name}.leaks") for name in columns])),
-    }).drop(*columns)
+    found = leaked_texts(docs, benchmark, **options).toDF("__text_key", "__leaks")
+    none = F.array().cast("array<struct<first:bigint,end:bigint,item_id:bigint>>")
+    return (docs.join(found, F.expr(TEXT_KEY) == F.col("__text_key"), "left")
+            .withColumns({"n_words": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
+                          "leaks": F.coalesce("__leaks", none)})
+            .drop("__text_key", "__leaks"))
+
+
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The documents that share no window of words with the benchmark, with all their columns."""
+    found = leaked_texts(docs, benchmark, **options).select(F.col("text_key").alias("__text_key"))
+    return docs.join(found, F.expr(TEXT_KEY) == F.col("__text_key"), "left_anti")
 
 
-def hit_words(leaks: str) -> F.Column:
+def hit_words(leaks: str) -> Column:
     """Number of words covered by at least one span of a column of leaks."""
     return F.expr(f"""aggregate(array_sort({leaks}), struct(0L AS upto, 0L AS hit),
         (s, x) -> struct(greatest(s.upto, x.end) AS upto,

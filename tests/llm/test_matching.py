@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from made_up import SCHEMA, prose, rows
 
-from lakeshore.llm.decontamination import hit_words, with_leaks
+from lakeshore.llm.decontamination import drop_leaked, hit_words, run_decontamination, with_leaks
 from lakeshore.llm.exact_dedup import create_index, deduplicate
 from lakeshore.llm.token_counts import count_tokens, tokenizer
 from lakeshore.llm.words import words_of
@@ -66,8 +66,8 @@ def test_exact_dedup_over_loads_and_runs(spark, odd_docs, no_docs):
     assert deduplicate(no_docs, table, buckets=4).count() == 0
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 24, 200])
-def test_leaks_equal_a_comparison_of_all_windows(spark, odd_docs, no_docs, block_bytes):
+@pytest.mark.parametrize("filter_bits", [1 << 20, 64])  # with 64 bits, nearly every window passes the filters
+def test_leaks_equal_a_comparison_of_all_windows(spark, tmp_path, filter_bits):
     draw = random.Random(5)
     items = [prose(500 + i, n) for i, n in enumerate([30, 12, 10, 9, 3, 1, 40, 25])] + [["echo"] * 14]
     texts = []
@@ -94,10 +94,29 @@ def test_leaks_equal_a_comparison_of_all_windows(spark, odd_docs, no_docs, block
         expected[i] = (len(words), len(hit), found)
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)] + [(50, None), (51, "?!"), (0, " ".join(items[0]))],
                                       "item_id long, text string")
-    found = with_leaks(spark.createDataFrame(rows(texts), SCHEMA), benchmark, block_bytes=block_bytes)
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    found = with_leaks(docs, benchmark, filter_bits=filter_bits)
     got = {r["doc_id"]: (r["n_words"], r["n_hit"], {x["item_id"] for x in r["leaks"]})
            for r in found.withColumn("n_hit", hit_words("leaks")).collect()}
     assert got == expected
-    assert with_leaks(odd_docs, benchmark.where("item_id < 3")).where("size(leaks) > 0").count() == 0
+    clean = drop_leaked(docs, benchmark, filter_bits=filter_bits)
+    assert clean.columns == docs.columns
+    assert {r["doc_id"] for r in clean.collect()} == {i for i, (_, hit, _) in expected.items() if not hit}
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    digest = lambda ids: hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+    assert sorted(map(tuple, run_decontamination(spark, str(tmp_path)).collect())) == [
+        (i, n, hit, len(ids), digest(ids), hit > 0) for i, (n, hit, ids) in expected.items()]
+
+
+def test_leaks_of_odd_tables(spark, odd_docs, no_docs):
+    items = [(1, " ".join(prose(2, 40)[5:30])), (2, "one"), (None, "a b c d"), (3, None), (4, "")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = with_leaks(odd_docs, benchmark)
+    leaks = {r["doc_id"]: [tuple(x) for x in r["leaks"]] for r in found.where("size(leaks) > 0").collect()}
+    assert leaks == {3: [(0, 1, 2)], 5: [(5, 30, 1)], 6: [(5, 30, 1)]}
+    assert found.count() == odd_docs.count()
+    assert drop_leaked(odd_docs, benchmark).count() == odd_docs.count() - 3
     assert with_leaks(no_docs, benchmark).count() == 0
-    assert with_leaks(odd_docs, benchmark.where("false")).count() == odd_docs.count()
+    assert with_leaks(odd_docs, benchmark.where("false")).where("size(leaks) = 0").count() == odd_docs.count()
