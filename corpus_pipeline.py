@@ -8,9 +8,8 @@ result is laid out in shards along its metadata.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakeshore.llm.decontamination import with_leaks
+from lakeshore.llm.decontamination import drop_leaked
 from lakeshore.llm.mixing import mix_sources
 from lakeshore.llm.near_duplicates import drop_near_duplicates
 from lakeshore.llm.quality import keep_good, training_labels
@@ -34,7 +33,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    return with_leaks(docs, read_table(spark, sf_dir, "benchmark")).where(F.size("leaks") == 0).select(docs.columns)
+    return drop_leaked(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
