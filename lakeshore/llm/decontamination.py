@@ -24,7 +24,6 @@ from lakeshore.session import read_table
 WINDOW = 10            # shared words that count as a leak
 KGRAM = 5              # words per hash that can become a fingerprint
 FILTER_BITS = 1 << 26  # bits of each broadcast filter (8 MB), whatever the size of the benchmark
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 TEXT_KEY = "unhex(sha2(coalesce(text, ''), 256))"
 
 
@@ -163,9 +162,14 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     nothing.
     """
     found = leaked_texts(docs, benchmark, **options).toDF("__text_key", "__leaks")
+
+    @F.arrow_udf("long")
+    def count_words(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([words_of(part).counts for _, part in chunks(texts)] or [[]]), pa.int64())
+
     none = F.array().cast("array<struct<first:bigint,end:bigint,item_id:bigint>>")
     return (docs.join(found, F.expr(TEXT_KEY) == F.col("__text_key"), "left")
-            .withColumns({"n_words": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
+            .withColumns({"n_words": count_words("text"),
                           "leaks": F.coalesce("__leaks", none)})
             .drop("__text_key", "__leaks"))
 
