@@ -3,7 +3,7 @@
 The expressions become a nondeterministic automaton, subset construction
 makes it deterministic, and partition refinement merges equivalent states.
 The result is a flat transition array over bytes that finds, in one pass,
-which expressions occur anywhere in a text.
+where matches of all expressions lie in a text.
 """
 
 from __future__ import annotations
@@ -82,8 +82,11 @@ class _Nfa:
 
 
 def _merge(steps: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge states that no text can tell apart (steps: states x bytes)."""
-    group = np.unique(accepts, return_inverse=True)[1]
+    """Merge states that no text can tell apart (steps: states x bytes).
+
+    The start state stays apart: only there is no match under way.
+    """
+    group = np.unique(np.where(np.arange(len(accepts)) == 0, -1, accepts), return_inverse=True)[1]
     while True:
         _, first, finer = np.unique(np.column_stack([group, group[steps]]), axis=0, return_index=True, return_inverse=True)
         if finer.max() == group.max():
@@ -101,14 +104,30 @@ class Automaton:
     steps: list[int]
     found: dict[int, int]
 
-    def scan(self, data: bytes) -> int:
-        """Bit mask of the rules that occur in the data."""
-        steps, found, at, mask = self.steps, self.found, 0, 0
-        for byte in data:
+    def scan(self, data: bytes) -> list[tuple[int, int, int]]:
+        """Places of matches in text order, as (low, end, rules).
+
+        A shortest match of each rule in the bit mask starts at ``low`` or
+        later and ends at ``end``.
+        """
+        steps, found, at, low, places = self.steps, self.found, 0, 0, []
+        for place, byte in enumerate(data, 1):
             at = steps[at + byte]
-            if at in found:
-                mask |= found[at]
-        return mask
+            if not at:
+                low = place
+            elif at in found:
+                places.append((low, place, found[at]))
+        return places
+
+
+def shortest(tree) -> list:
+    """A parsed expression whose last repetition stops at its least count, where a match is certain."""
+    *head, (kind, value) = tree
+    if kind is kinds.MAX_REPEAT and value[0]:
+        value = (value[0], value[0], value[2])
+    elif kind is kinds.SUBPATTERN:
+        value = (*value[:3], shortest(value[3]))
+    return [*head, (kind, value)]
 
 
 def compile_rules(patterns: Sequence[tuple[str, bool]]) -> Automaton:
@@ -123,7 +142,7 @@ def compile_rules(patterns: Sequence[tuple[str, bool]]) -> Automaton:
     for i, (pattern, fold) in enumerate(patterns):
         start = nfa.state()
         nfa.free[root].append(start)
-        ends[nfa.add(parser.parse(pattern), start, fold)] = 1 << i
+        ends[nfa.add(shortest(parser.parse(pattern)), start, fold)] = 1 << i
     begin = nfa.closure({root})  # every byte may begin a match
     states, rows = {begin: 0}, []
     for now in states_in_order(states):

@@ -1,8 +1,8 @@
 """Credentials in documents.
 
 All rules are compiled into one automaton that reads each text once, byte by
-byte, and tells which kinds occur.  The exact spans of those kinds are then
-taken from their own expressions.
+byte, and tells where matches of which kinds lie.  Only at these places does
+a rule's own expression run, to find how far the match extends.
 """
 
 from __future__ import annotations
@@ -30,32 +30,31 @@ class Rule:
     group: int = 0
     least: int = 1
     ignore_case: bool = False
-    screen: str = ""  # a part that every match holds, which keeps the automaton small; the pattern itself where empty
 
 
 # Assignments to credential names, cloud access keys and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, True,
-         screen=r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]"""),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 20, screen="AKIA"),
-    Rule("hex", r"[0-9a-f]+", 0, 24, screen=r"[0-9a-f]{24}"),
+    Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, True),
+    Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
+    Rule("hex", r"[0-9a-f]{24,}"),
 )
 # Published prefixes of code-host, chat, web-API and payment keys, signed web tokens and key files.
 FORMAT_RULES = (
-    Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 0, 40, screen="gh[pousr]_"),
-    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20, screen="xox[abprs]-"),
-    Rule("web_api", r"AIza[A-Za-z0-9_-]+", 0, 39, screen="AIza"),
-    Rule("payment", r"[sr]k_live_[A-Za-z0-9]+", 0, 24, screen="[sr]k_live_"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30, screen=r"\.eyJ"),
-    Rule("key_file", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", screen="PRIVATE KEY-----"),
+    Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
+    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
+    Rule("web_api", r"AIza[A-Za-z0-9_-]+", 0, 39),
+    Rule("payment", r"[sr]k_live_[A-Za-z0-9]+", 0, 24),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
+    Rule("key_file", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
+
 @cache
 def _compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, list[re.Pattern]]:
     """The automaton and the expressions of a rule set, built once per process."""
-    return (compile_rules([(x.screen or x.pattern, x.ignore_case) for x in rules]),
-            [re.compile(x.pattern, re.IGNORECASE | re.ASCII if x.ignore_case else re.ASCII) for x in rules])
+    return (compile_rules([(x.pattern, x.ignore_case) for x in rules]),
+            [re.compile(x.pattern.encode(), re.IGNORECASE if x.ignore_case else 0) for x in rules])
 
 
 def scan_text(text: str, rules: tuple[Rule, ...] = RULES) -> list[tuple[str, int, int]]:
@@ -64,9 +63,22 @@ def scan_text(text: str, rules: tuple[Rule, ...] = RULES) -> list[tuple[str, int
     A match whose secret is too short is passed over as a whole.
     """
     automaton, expressions = _compiled(rules)
-    seen = automaton.scan(text.encode())
-    return [(rule.kind, *found.span()) for i, rule in enumerate(rules) if seen >> i & 1
-            for found in expressions[i].finditer(text) if len(found[rule.group]) >= rule.least]
+    data = text.encode()
+    done = [0] * len(rules)  # where the last match of each rule ended
+    spans: list[list[tuple[int, int]]] = [[] for _ in rules]
+    for low, end, mask in automaton.scan(data):
+        for i, rule in enumerate(rules):
+            if mask >> i & 1 and end > done[i]:
+                found = expressions[i].search(data, max(low, done[i]))
+                done[i] = found.end() if found else len(data)
+                if found and len(found[rule.group]) >= rule.least:
+                    spans[i].append(found.span())
+    borders = sorted({x for found in spans for span in found for x in span})
+    place, characters = 0, {0: 0}
+    for border in borders:
+        characters[border] = characters[place] + len(data[place:border].decode())
+        place = border
+    return [(rule.kind, characters[a], characters[b]) for rule, found in zip(rules, spans, strict=True) for a, b in found]
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

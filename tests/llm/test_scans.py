@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 import random
 import re
 
@@ -20,7 +22,13 @@ def test_automaton_finds_what_the_expressions_find():
     for _ in range(3000):
         text = "".join(draw.choices("abcdxyzqQ0189é", k=draw.randrange(12)))
         expected = sum(1 << i for i, (p, fold) in enumerate(patterns) if re.search(p, text, re.IGNORECASE if fold else 0))
-        assert automaton.scan(text.encode()) == expected, text
+        places = automaton.scan(text.encode())
+        assert functools.reduce(operator.or_, (rules for _, _, rules in places), 0) == expected, text
+        for low, end, rules in places:
+            part = text.encode()[low:end].decode()
+            for i, (p, fold) in enumerate(patterns):
+                if rules >> i & 1:
+                    assert re.search(f"({p})$", part, re.IGNORECASE if fold else 0), (text, low, end)
 
 
 def test_secret_spans_equal_plain_matches():
@@ -31,6 +39,8 @@ def test_secret_spans_equal_plain_matches():
         expected = [(r.kind, *m.span()) for r in RULES for m in re.finditer(r.pattern, text, re.ASCII | (re.IGNORECASE if r.ignore_case else 0))
                     if len(m[r.group]) >= r.least]
         assert scan_text(text) == expected, text
+        runs = [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        assert [x[1:] for x in scan_text(text) if x[0] == "hex"] == runs, text
 
 
 def test_secret_report(spark, odd_docs, no_docs):
