Read earlier weeks' counts from window frames (table_growth_alert)

Symptom: table_growth_alert shuffled many times the data it reads, 169 MB written for an input of about 0.01 GB.
Evidence: each run was copied once per earlier week, and the copies went through two joins with the full history and a grouping, each with a shuffle of its own (7 exchanges, 2 sort-merge joins).
Fix: window frames of exactly 7, 14, ... days pick the earlier counts, so rows are shuffled only to drop repeated ones and to bring a table's history together (one row per day and table at most). Medians sort with sort_array and no longer work out the usual growth again for every value.
Effect: at 1 GB of input CPU 516 -> 201 s, shuffle 2.02 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.02 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 394 -> 50 MB; at 6 GB of input CPU 1948 -> 487 s, shuffle 12.99 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 394 -> 268 MB; with hot keys, at 1 GB of input CPU 476 -> 192 s, shuffle 2.02 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.02 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 394 -> 50 MB.

@@ -65,8 +65,8 @@ SHARE = 0.5      # and as a share of the usual growth, beyond which a run is rep
 
 
 def median_of(values: Column) -> Column:
-    """The median of an array without nulls."""
-    low, high = F.array_sort(values)[F.floor((F.size(values) - 1) / 2).cast("int")], F.array_sort(values)[F.floor(F.size(values) / 2).cast("int")]
+    """The median of an array without nulls; null for an empty one."""
+    low, high = [F.get(F.sort_array(values), F.floor(middle / 2).cast("int")) for middle in (F.size(values) - 1, F.size(values))]
     return (low + high) / 2.0
 
 
@@ -78,20 +78,23 @@ def growth_alerts(statistics: DataFrame, weeks: int = WEEKS, least_weeks: int =
     once).  Growth is the change since the table's previous date.  What is
     usual is the median change between the same two days of the week in
     earlier weeks, so tables that load once a week or rest at weekends are
-    not reported for it.
+    not reported for it.  Rows without a table name or date are left out.
+
+    The counts of earlier weeks come from window frames, so a table's rows
+    are brought together once and never multiplied by the number of weeks.
     """
-    counts = statistics.select(*TABLE, "stats_collect_date", "record_count").dropDuplicates([*TABLE, "stats_collect_date"])
-    order = Window.partitionBy(*TABLE).orderBy("stats_collect_date")
-    runs = (counts.withColumn("previous_date", F.lag("stats_collect_date").over(order))
-            .withColumn("growth", F.col("record_count") - F.lag("record_count").over(order)).where("previous_date IS NOT NULL"))
-    earlier = runs.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
-    for column, start in (("now", "stats_collect_date"), ("before", "previous_date")):
-        past = counts.select(*TABLE, F.col("stats_collect_date").alias("day"), F.col("record_count").alias(column))
-        earlier = earlier.withColumn("day", F.date_sub(start, F.col("week") * 7)).join(past, [*TABLE, "day"]).drop("day")
+    counts = (statistics.select(*TABLE, "stats_collect_date", "record_count").dropna(subset=[*TABLE, "stats_collect_date"])
+              .dropDuplicates([*TABLE, "stats_collect_date"]).withColumn("day", F.unix_date("stats_collect_date")))
+    order = Window.partitionBy(*TABLE).orderBy("day")
+    past = [F.max("record_count").over(order.rangeBetween(-7 * week, -7 * week)) for week in range(1, weeks + 1)]
+    runs = (counts.withColumns({"past": F.array(*past), "previous_date": F.lag("stats_collect_date").over(order),
+                                "growth": F.col("record_count") - F.lag("record_count").over(order)})
+            .withColumn("past_before", F.lag("past").over(order)).where("previous_date IS NOT NULL"))
+    changes = F.array_compact(F.zip_with("past", "past_before", lambda now, before: now - before))
     run = [*TABLE, "stats_collect_date", "previous_date", "record_count", "growth"]
-    return (earlier.groupBy(*run).agg(F.collect_list(F.col("now") - F.col("before")).alias("changes"))
+    return (runs.select(*run, changes.alias("changes"))
             .where(F.size("changes") >= least_weeks).withColumn("usual_growth", median_of(F.col("changes")))
-            .withColumn("spread", median_of(F.transform("changes", lambda x: F.abs(x - F.col("usual_growth")))))
+            .withColumn("spread", median_of(F.zip_with("changes", F.array_repeat("usual_growth", F.size("changes")), lambda x, usual: F.abs(x - usual))))
             .where((F.abs(F.col("growth") - F.col("usual_growth")) > spreads * F.col("spread"))
                    & (F.abs(F.col("growth") - F.col("usual_growth")) > share * F.abs("usual_growth")))
             .select(*run, "usual_growth"))

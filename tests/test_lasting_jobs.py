@@ -78,6 +78,20 @@ def test_growth_alerts_compare_with_earlier_weeks(spark):
         ("jump", days[60], days[58], 5020, 20.0)]
 
 
+def test_growth_alerts_bring_rows_together_once_and_pass_over_nulls(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(70)]
+    jump = [(n, 10 * n + (5000 if n >= 60 else 0)) for n in range(70)]
+    named = [("d", "t", days[n], None if n in (52, 63) else count) for n, count in jump]  # 52 is a day looked back on
+    unnamed = [(dataset, table, days[n], count) for dataset, table in ((None, "t"), ("d", None), (None, None)) for n, count in jump]
+    rows = spark.createDataFrame([*named, *unnamed, ("d", "t", None, 7), ("d", "u", None, None)],
+                                 "dataset_name string, table_name string, stats_collect_date date, record_count long")
+    alerts = growth.growth_alerts(rows)
+    assert [tuple(r) for r in alerts.collect()] == [("d", "t", days[60], days[59], 5600, 5010, 10.0)]
+    assert growth.growth_alerts(rows.where("dataset_name IS NULL OR stats_collect_date IS NULL")).count() == growth.growth_alerts(rows.limit(0)).count() == 0
+    plan = alerts._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "Join" not in plan and "Generate" not in plan and plan.count("Exchange hashpartitioning") <= 2
+
+
 def test_growth_keeps_earlier_counts_and_replaces_a_days_own(spark):
     store = f"{run_database(spark, 'growth')}.counts"
     for day, n in ((1, 5), (2, 7), (2, 9)):
