@@ -67,6 +67,20 @@ MOST_REJECTED = 0.025  # share of a delivery's lines that may be rejected
 FEED = ["feed", "file_name", "line_no", "symbol", "quantity"]
 
 
+def published_lines(classified: DataFrame, checked: DataFrame) -> DataFrame:
+    """Accepted lines of the last delivery of each feed that passed its check.
+
+    A feed publishes one file, so the join's shuffle by file also brings the
+    feed's rows together for the write.  That is the only shuffle of the
+    lines, however many deliveries there are; a broadcast of the deliveries
+    would leave the rows scattered and need another.
+    """
+    resent = F.col("file_name").endswith(".resent.csv")
+    last = checked.where("passes").groupBy("feed").agg(F.max_by("file_name", resent).alias("file_name"))
+    return (classified.where("reason IS NULL").join(last.hint("shuffle_hash"), "file_name")
+            .withColumn("quantity", F.col("signed_qty").cast("bigint")))
+
+
 def publish_feeds(lines: DataFrame, table: str, failures: str) -> DataFrame:
     """Publish each delivered trade file whole or not at all.
 
@@ -78,17 +92,14 @@ def publish_feeds(lines: DataFrame, table: str, failures: str) -> DataFrame:
     leaves all published rows.  ``failures`` lists the deliveries that did
     not pass, with their counts.
     """
-    resent = F.col("file_name").endswith(".resent.csv")
     with staged(classify_trade_lines(lines), "trade_feeds") as classified:
         deliveries = classified.groupBy("file_name").agg(F.count_if(F.col("reason").isNull()).alias("accepted"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
         checked = deliveries.withColumn("feed", F.regexp_replace("file_name", r"\.resent\.csv$", ".csv")).withColumn(
             "passes", (F.col("accepted") > 0) & (F.col("rejected") <= MOST_REJECTED * (F.col("accepted") + F.col("rejected"))))
         create_table_as(checked.where("NOT passes").select("feed", "file_name", "accepted", "rejected"), failures)
-        last = checked.where("passes").groupBy("feed").agg(F.max_by("file_name", resent).alias("file_name"))
-        rows = (classified.where("reason IS NULL").join(last, "file_name").withColumn("quantity", F.col("signed_qty").cast("bigint")))
         create_table(lines.sparkSession, table, "file_name STRING, line_no BIGINT, symbol STRING, quantity BIGINT, feed STRING", partitioned_by=["feed"])
         with setting(lines.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            rows.select(*lines.sparkSession.table(table).columns).hint("rebalance", "feed").write.insertInto(table, overwrite=True)
+            published_lines(classified, checked).select(*lines.sparkSession.table(table).columns).write.insertInto(table, overwrite=True)
     return lines.sparkSession.table(table).select(*FEED)
 
 

@@ -27,6 +27,21 @@ def test_a_trade_file_is_published_whole_or_not_at_all(spark):
     assert publish("a.resent.csv", 5, 0, "Y") == publish("a.resent.csv", 5, 0, "Y") == {("a.csv", "a.resent.csv", "Y", 5)}
 
 
+def test_published_lines_are_shuffled_once_and_kept_together(spark):
+    names = ["a.csv", "a.resent.csv", "b.csv", None]
+    lines = spark.createDataFrame([(name, i, f'"d","S{i}","n","c","BUY","{i}","1"') for i in range(2, 90) for name in names] + [("b.csv", 90, None)],
+                                  "file_name string, line_no long, line string").repartition(6)
+    db = run_database(spark, "feeds")
+    rows = trades.publish_feeds(lines, f"{db}.t", f"{db}.failed")
+    assert {tuple(r) for r in rows.groupBy("feed", "file_name").agg(F.count("*")).collect()} == {("a.csv", "a.resent.csv", 88), ("b.csv", "b.csv", 88)}
+    assert len(spark.table(f"{db}.t").inputFiles()) == 2  # one file per feed
+    deliveries = spark.createDataFrame([(name, name, True) for name in names], "file_name string, feed string, passes boolean")
+    published = trades.published_lines(trades.classify_trade_lines(lines), deliveries)
+    published.collect()
+    plan = published._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "Broadcast" not in plan and "REBALANCE" not in plan and plan.count("Exchange hashpartitioning(file_name") == 2  # lines and deliveries
+
+
 def test_cost_without_a_team_is_shared_or_stays(spark):
     def charge(month, cost, *labels, rate=1.0):
         return month, float(cost), list(labels) or None, rate
