@@ -92,7 +92,7 @@ def publish_feeds(lines: DataFrame, table: str, failures: str) -> DataFrame:
     leaves all published rows.  ``failures`` lists the deliveries that did
     not pass, with their counts.
     """
-    with staged(classify_trade_lines(lines), "trade_feeds") as classified:
+    with staged(classify_trade_lines(lines).drop("line"), "trade_feeds") as classified:
         deliveries = classified.groupBy("file_name").agg(F.count_if(F.col("reason").isNull()).alias("accepted"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
         checked = deliveries.withColumn("feed", F.regexp_replace("file_name", r"\.resent\.csv$", ".csv")).withColumn(
             "passes", (F.col("accepted") > 0) & (F.col("rejected") <= MOST_REJECTED * (F.col("accepted") + F.col("rejected"))))

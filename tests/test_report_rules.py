@@ -42,6 +42,15 @@ def test_published_lines_are_shuffled_once_and_kept_together(spark):
     assert "Broadcast" not in plan and "REBALANCE" not in plan and plan.count("Exchange hashpartitioning(file_name") == 2  # lines and deliveries
 
 
+def test_published_feeds_stage_only_the_columns_they_need(spark, monkeypatch):
+    columns, staged = [], trades.staged
+    monkeypatch.setattr(trades, "staged", lambda rows, label: columns.append(rows.columns) or staged(rows, label))
+    db = run_database(spark, "feeds")
+    lines = spark.createDataFrame([("a.csv", 2, '"d","X","n","c","BUY","1,000","1"')], "file_name string, line_no long, line string")
+    assert [tuple(r) for r in trades.publish_feeds(lines, f"{db}.t", f"{db}.failed").collect()] == [("a.csv", "a.csv", 2, "X", 1000)]
+    assert columns == [["file_name", "line_no", "symbol", "signed_qty", "reason"]]
+
+
 def test_cost_without_a_team_is_shared_or_stays(spark):
     def charge(month, cost, *labels, rate=1.0):
         return month, float(cost), list(labels) or None, rate
